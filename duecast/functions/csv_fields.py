@@ -66,11 +66,11 @@ def read_whole_number(text: Column) -> Column:
     )
 
 
-def read_number(text: Column, data_type: str) -> Column:
-    """``text`` as a ``double``, ``bigint`` or ``int``; null if it is not one."""
+def read_numbers(texts: Column, data_type: str) -> Column:
+    """An array of texts as ``double``, ``bigint`` or ``int``, with null for those that are not."""
     if data_type == "double":
-        return read_double(text)
-    return read_whole_number(text).try_cast(data_type)
+        return F.transform(texts, read_double)
+    return F.transform(texts, lambda text: read_whole_number(text).try_cast(data_type))
 
 
 def _significant_digits(number: Column) -> Column:

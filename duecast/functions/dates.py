@@ -28,3 +28,8 @@ def pack_date(year: str, *parts: str) -> Column:
     for part in parts:
         packed = packed * 100 + F.col(part)
     return packed
+
+
+def is_calendar_date(date: Column) -> Column:
+    """Whether a ``YYYYMMDD`` is a day that exists; null for null."""
+    return F.when(date.isNotNull(), F.try_to_date(date.cast("string"), "yyyyMMdd").isNotNull())

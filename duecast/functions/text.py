@@ -18,3 +18,9 @@ def canonical_spelling(name: str, spellings: Mapping[str, str]) -> Column:
 def composite_id(*names: str) -> Column:
     """Join id columns with ``#``, writing a missing one as ``nan`` so that places are kept."""
     return F.concat_ws("#", *(F.coalesce(F.col(n).cast("string"), F.lit("nan")) for n in names))
+
+
+def plain_spelling(text: Column) -> Column:
+    """Upper case without Spanish accents, composed or not, and without surplus spaces."""
+    unaccented = F.regexp_replace(F.translate(F.upper(text), "ÁÉÍÓÚÜÑ", "AEIOUUN"), r"\p{M}", "")
+    return F.trim(F.regexp_replace(unaccented, r"\s+", " "))

@@ -41,7 +41,7 @@ def write_report(portfolio: Portfolio, output_dir: str, report: str) -> DataFram
 def run_exploration(portfolio: Portfolio, output_dir: str) -> DataFrame:
     """Write every report and return how many rows each one holds. A failed report fails the run."""
     portfolio.check_schemas()
-    spark = portfolio.scoring.sparkSession
+    spark = portfolio.spark
 
     def write_and_count(report: str) -> int:
         n_rows = write_report(portfolio, output_dir, report).count()

@@ -77,7 +77,7 @@ class ExtractWarehouse:
         def open_table(name: str) -> DataFrame:
             return self._tables[name].read(loads).drop(COMMIT).withColumnRenamed("line_id", "seq")
 
-        return Portfolio(open_table)
+        return Portfolio(self._spark, open_table)
 
 
 def log_load(files: DataFrame) -> None:

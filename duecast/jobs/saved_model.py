@@ -23,4 +23,4 @@ def load_model(spark: SparkSession, model_dir: str) -> Scorecard:
 
 def score_with_saved_model(portfolio: Portfolio, model_dir: str) -> DataFrame:
     """Score the loans to classify from the stored model alone; nothing is fitted."""
-    return score_loans(portfolio, load_model(portfolio.scoring.sparkSession, model_dir))
+    return score_loans(portfolio, load_model(portfolio.spark, model_dir))

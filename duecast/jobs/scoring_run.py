@@ -77,4 +77,4 @@ def run_scoring_from_files(
         FEED_TABLES[feed.feed]: feed.accepted().withColumnRenamed("line_id", "seq")
         for feed in parsed
     }
-    return run_scoring(Portfolio(tables.get), output_dir, run_date, validation)
+    return run_scoring(Portfolio(spark, tables.get), output_dir, run_date, validation)

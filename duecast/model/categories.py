@@ -3,6 +3,7 @@
 A category is a feature's value as text. Null is a category of its own.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -63,35 +64,39 @@ class CategoryLookup:
         value: str,
         max_inline: int = MAX_INLINE_CATEGORIES,
     ):
-        self._table = table.where(F.col("feature").isin(*features)).select(
+        self._features = list(features)
+        self._table = table.where(F.col("feature").isin(self._features)).select(
             "feature", "category", F.col(value).alias("value")
         )
-        self._type = dict(self._table.dtypes)["value"]
-        self._max_inline = max_inline
-        self._heads: dict[str, dict] = {name: {} for name in features}
         null_first = Window.partitionBy("feature").orderBy(F.asc_nulls_first("category"))
-        heads = self._table.withColumn("place", F.row_number().over(null_first))
-        for entry in heads.where(F.col("place") <= max_inline + 1).collect():
-            self._heads[entry.feature][entry.category] = entry.value
+        ranked = self._table.withColumn("place", F.row_number().over(null_first))
+        heads = {name: {} for name in features}
+        for entry in ranked.where(F.col("place") <= max_inline + 1).collect():
+            heads[entry.feature][entry.category] = entry.value
+
+        self._joined = [name for name, head in heads.items() if len(head) > max_inline]
+        inline = [{"if_null": head.pop(None, None), "named": head} for head in heads.values()]
+        kind = dict(self._table.dtypes)["value"]
+        schema = f"array<struct<if_null: {kind}, named: map<string, {kind}>>>"
+        self._inline = F.from_json(F.lit(json.dumps(inline)), schema)
 
     def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the array ``name``: one value per feature, null where the table has none."""
-        joined, values = rows, []
-        for feature, head in self._heads.items():
-            category = F.col(feature).cast("string")
-            if len(head) <= self._max_inline:
-                found = F.try_element_at(self._literal_map(head), category)
-            else:
-                entries = self._table.where(F.col("feature") == feature).drop("feature")
-                entries = entries.toDF("_category", f"_{feature}")
-                joined = joined.withColumn("_category", category)
-                joined, found = lookup_join(joined, entries, ["_category"]), F.col(f"_{feature}")
-            values.append(F.when(category.isNull(), head.get(None)).otherwise(found))
-        return joined.select(*rows.columns, F.array(values).alias(name))
-
-    def _literal_map(self, head: dict) -> Column:
-        entries = [F.lit(part) for entry in head.items() if entry[0] is not None for part in entry]
-        return F.create_map(entries).cast(f"map<string, {self._type}>")
+
+        def find(category: Column, known: Column) -> Column:
+            return F.when(category.isNull(), known.if_null).otherwise(known.named[category])
+
+        columns = rows.columns
+        categories = {feature: F.col(feature).cast("string") for feature in self._features}
+        values = F.zip_with(F.array(*categories.values()), self._inline, find)
+        for feature in self._joined:
+            entries = self._table.where(F.col("feature") == feature).drop("feature")
+            rows = rows.withColumn("_category", categories[feature])
+            rows = lookup_join(rows, entries.toDF("_category", f"_{feature}"), ["_category"])
+        if self._joined:
+            joined = [f"_{f}" if f in self._joined else F.lit(None) for f in self._features]
+            values = F.zip_with(values, F.array(joined), lambda a, b: F.coalesce(a, b))
+        return rows.select(*columns, values.alias(name))
 
 
 def one_hot_slots(rows: DataFrame, vocabulary: DataFrame, features: Sequence[str]) -> DataFrame:

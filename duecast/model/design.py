@@ -94,11 +94,13 @@ class Design:
             shares = [np.frombuffer(share.as_py()) for batch in batches for share in batch["total"]]
             yield from pack(sum(shares) if shares else None)
 
-        totals, remaining = self.patterns.mapInArrow(sum_patterns, "total binary"), self.n_partitions
+        totals = self.patterns.mapInArrow(sum_patterns, "total binary")
+        remaining = self.n_partitions
         while remaining > MERGE_FAN_IN:
             remaining = math.ceil(remaining / MERGE_FAN_IN)
             totals = totals.repartition(remaining).mapInArrow(merge, "total binary")
-        return sum(np.frombuffer(row.total) for row in totals.collect()).reshape(len(weights), -1)
+        shares = (np.frombuffer(share.as_py()) for share in totals.toArrow()["total"])
+        return sum(shares).reshape(len(weights), -1)
 
 
 @contextmanager

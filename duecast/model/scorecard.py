@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.metrics import sigmoid
@@ -31,32 +31,34 @@ class Scorecard:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``logit``, ``probability`` and ``prediction``, which is 1 only above even odds."""
-        terms = (F.coalesce(F.get("terms", i), F.lit(0.0)) for i in range(len(self._features) + 1))
+        total = F.aggregate(F.array_compact("terms"), F.lit(0.0), lambda so_far, x: so_far + x)
         logit = F.col("logit")
         return (
             self._with_terms(rows)
-            .select(*rows.columns, sum(terms).alias("logit"))
+            .select(*rows.columns, total.alias("logit"))
             .withColumns({"probability": sigmoid(logit), "prediction": (logit > 0).cast("int")})
         )
 
     def reasons(self, rows: DataFrame, n_reasons: int) -> DataFrame:
         """For each ``seq``, the features with the largest absolute contributions, ties by name."""
-        candidates = [
-            F.struct(
-                (-F.abs(F.get("terms", i))).alias("strength"),
-                F.lit(name).alias("feature"),
-                F.col(name).cast("string").alias("category"),
-                F.get("terms", i).alias("contribution"),
+
+        def reason(feature: Column, place: Column) -> Column:
+            contribution = F.col("terms")[place]
+            return F.struct(
+                (-F.abs(contribution)).alias("weakness"),
+                feature.alias("feature"),
+                F.col("categories")[place].alias("category"),
+                contribution.alias("contribution"),
             )
-            for i, name in enumerate(self._features)
-        ]
-        contributing = F.filter(F.array(candidates), lambda reason: reason.contribution != 0)
-        strongest = F.slice(F.sort_array(contributing), 1, n_reasons)
+
+        categories = F.array([F.col(name).cast("string") for name in self._features])
+        candidates = F.transform(F.lit(self._features), reason)
+        ranked = F.sort_array(F.filter(candidates, lambda found: found.contribution != 0))
         return (
-            self._with_terms(rows)
-            .select("seq", F.posexplode(strongest).alias("place", "reason"))
+            self._with_terms(rows.withColumn("categories", categories))
+            .select("seq", F.posexplode(F.slice(ranked, 1, n_reasons)).alias("place", "reason"))
             .select("seq", (F.col("place") + 1).alias("reason_no"), "reason.*")
-            .drop("strength")
+            .drop("weakness")
         )
 
     def _with_terms(self, rows: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def follow_parents(parents: DataFrame) -> DataFrame:
     )
     finished = []
     while True:
-        walks = materialize(walks, "walks")
+        walks = materialize(walks.hint("rebalance", "node"), "walks")
         finished.append(walks.where("at_root"))
         unfinished = walks.where(~F.col("at_root"))
         any_ended, all_ended = walks.agg(F.bool_or("at_root"), F.bool_and("at_root")).first()

@@ -64,10 +64,15 @@ def numeric_columns(table: DataFrame) -> list[str]:
     return [name for name, kind in table.dtypes if kind in NUMERIC_TYPES]
 
 
-def finite_values(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row of ``column_name`` and ``value`` per finite value of the given columns."""
-    as_doubles = [F.col(name).cast("double").alias(name) for name in columns]
-    return table.unpivot([], as_doubles, "column_name", "value").where(is_finite("value"))
+def finite_values(table: DataFrame, numbered_columns: Mapping[str, int]) -> DataFrame:
+    """One row of ``column_no`` and ``value`` per finite value of the given columns."""
+    doubles = F.array([F.col(name).cast("double") for name in numbered_columns])
+    column_no = F.lit(list(numbered_columns.values()))[F.col("place")]
+    return (
+        table.select(F.posexplode(doubles).alias("place", "value"))
+        .where(is_finite("value"))
+        .select(column_no.alias("column_no"), "value")
+    )
 
 
 def _items(table: DataFrame, items: Mapping[str, Column], kept: list[str]) -> DataFrame:

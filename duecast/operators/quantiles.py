@@ -48,7 +48,8 @@ def summarize(
     )
     ranked = running_totals(counts, keys, ["value"], ["copies"])
     exact = ranked.groupBy(keys).agg(*(_interpolate(p).alias(q) for q, p in quantiles.items()))
-    return moments.drop("edges").join(exact, keys)
+    summary = moments.join(exact, keys)
+    return summary.select(*keys, "n", "mean", "std_dev", "min_value", *quantiles, "max_value")
 
 
 def _onto_brackets(n_brackets: int) -> Column:

@@ -1,18 +1,21 @@
 """Checks of the assumptions that the cleaning rules and joins rest on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.bands import PAID_EXACTLY
-from duecast.functions.dates import month_of
+from duecast.functions.dates import is_calendar_date, month_of, pack_date
 from duecast.functions.numbers import finite_or_null
+from duecast.functions.text import plain_spelling
+from duecast.model.categories import category_totals
 from duecast.operators.joins import lookup_join, union_all
 from duecast.operators.ordering import number_rows
 from duecast.operators.profiling import key_conflicts
 from duecast.operators.records import latest_per_key
-from duecast.plans.cleaning import active_payments, all_present
+from duecast.plans.cleaning import active_payments, all_present, clean_outcomes
 from duecast.sources.portfolio import Portfolio
-from duecast.sources.schemas import LOAN, SNAPSHOT_DATE, content_columns
+from duecast.sources.schemas import LOAN, PROBABILITIES, SNAPSHOT_DATE, content_columns
+from duecast.sources.scratch import materialize
 
 # What identifies one record in each table.
 RECORD_KEYS = {
@@ -24,6 +27,7 @@ RECORD_KEYS = {
 }
 
 HALF_A_CENT = 0.005
+OLDEST_AGE = 120
 
 
 def duplicate_audit(portfolio: Portfolio) -> DataFrame:
@@ -113,3 +117,63 @@ def score_id_match(portfolio: Portfolio) -> DataFrame:
         )
 
     return match("loan_outcomes").unionByName(match("scoring_loans"))
+
+
+def impossible_values(portfolio: Portfolio) -> DataFrame:
+    """Per rule, the rows with a value that cannot be true, and the first of them to look at.
+
+    The cleaning lets all of these through, so a jump here is the only sign of a broken extract.
+    """
+    rules: dict[str, dict[str, Column]] = {
+        "loan_outcomes": {
+            "period_not_a_month": ~(F.col("period") % 100).between(1, 12),
+            "label_not_0_or_1": ~F.col("label").isin(0, 1),
+        },
+        "loan_payments": {
+            "cutoff_not_a_date": ~is_calendar_date(F.col("cutoff")),
+            "negative_installment": F.col("installment") < 0,
+            "negative_payment": F.col("total_paid") < 0,
+            "payment_dates_reversed": F.col("first_paid_on") > F.col("last_paid_on"),
+        },
+        "customer_profiles": {
+            "load_not_a_date": ~is_calendar_date(pack_date(*SNAPSHOT_DATE)),
+            "age_out_of_range": ~F.col("age").between(0, OLDEST_AGE),
+        },
+        "loan_scores": {f"{p}_out_of_range": ~F.col(p).between(0, 1) for p in PROBABILITIES},
+    }
+
+    def findings(table: str) -> list[Column]:
+        return [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(rule).alias("rule"),
+                F.count_if(is_broken).alias("n_rows"),
+                F.try_divide(F.count_if(is_broken), F.count("*")).alias("share"),
+                F.min(F.when(is_broken, F.col("seq"))).alias("first_seq"),
+            )
+            for rule, is_broken in rules[table].items()
+        ]
+
+    return union_all(
+        rows.agg(F.array(findings(table)).alias("findings")).select(F.inline("findings"))
+        for table, rows in portfolio.tables(list(rules)).items()
+    )
+
+
+def spelling_variants(outcomes: DataFrame) -> DataFrame:
+    """Cleaned categories that differ from a more common one only in accents or spaces.
+
+    The model gives each such variant an indicator of its own, and a scorecard ignores it.
+    """
+    columns = ["product", "division", "segment"]
+    counts = category_totals(clean_outcomes(outcomes), columns, n_rows=F.lit(1)).dropna()
+    counts = materialize(counts.withColumn("plain", plain_spelling(F.col("category"))), "spellings")
+    usual = counts.groupBy("feature", "plain").agg(
+        F.min_by("category", F.struct(-F.col("n_rows"), "category")).alias("usual_spelling"),
+        F.max("n_rows").alias("usual_rows"),
+    )
+    return (
+        lookup_join(counts, usual, ["feature", "plain"], "inner")
+        .where(F.col("category") != F.col("usual_spelling"))
+        .drop("plain")
+    )

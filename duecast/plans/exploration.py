@@ -1,6 +1,7 @@
 """A first look at the five tables: sizes, frequencies, missing values and distributions."""
 
 import datetime
+from itertools import count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,21 +140,20 @@ def preview_rows(portfolio: Portfolio, n_rows: int = PREVIEW_ROWS) -> DataFrame:
 
 def describe_numeric(portfolio: Portfolio) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of every numeric column."""
-    tables = {name: rows.drop("seq") for name, rows in portfolio.tables().items()}
-    numeric = {name: profiling.numeric_columns(rows) for name, rows in tables.items()}
-    values = union_all(
-        profiling.finite_values(rows, numeric[name]).withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
-    )
+    listed, values = [], []
+    for table, rows in portfolio.tables().items():
+        numbered = dict(zip(profiling.numeric_columns(rows.drop("seq")), count(len(listed))))
+        values.append(profiling.finite_values(rows, numbered))
+        listed += [(table, name) for name in numbered]
     columns = small_table(
-        values.sparkSession,
-        "table_name string, column_name string",
-        table_name=[table for table, names in numeric.items() for _ in names],
-        column_name=[name for names in numeric.values() for name in names],
+        portfolio.spark,
+        "column_no int, table_name string, column_name string",
+        column_no=range(len(listed)),
+        table_name=[table for table, _ in listed],
+        column_name=[name for _, name in listed],
     )
-    keys = columns.columns
-    summary = columns.join(summarize(values, keys, QUARTILES), keys, "left").fillna(0, ["n"])
-    return summary.select(*keys, "n", "mean", "std_dev", "min_value", *QUARTILES, "max_value")
+    summary = summarize(union_all(values), ["column_no"], QUARTILES)
+    return columns.join(summary, "column_no", "left").fillna(0, ["n"]).drop("column_no")
 
 
 def null_ranking(portfolio: Portfolio) -> DataFrame:

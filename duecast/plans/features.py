@@ -23,6 +23,7 @@ from duecast.sources.portfolio import Portfolio
 from duecast.sources.schemas import LOAN, PROBABILITIES
 from duecast.sources.scratch import materialize
 
+HISTORY_TABLES = ["loan_outcomes", "loan_payments", "loan_scores", "customer_profiles"]
 IDS = ["customer_id", "original_id", "obligation_id"]
 PROFILE_FEATURES = ["doc_type", "customer_type", "party_status", "subsegment", "office_region"]
 BANDED_PROBABILITIES = {"pay_band": "p_pay", "arrears_band": "p_arrears", "cure_band": "p_cure"}
@@ -51,6 +52,7 @@ class LatestRecords:
 
     @classmethod
     def of(cls, portfolio: Portfolio) -> "LatestRecords":
+        portfolio.check_schemas(HISTORY_TABLES)
         return cls(
             outcomes=cleaning.latest_outcomes(portfolio.outcomes).drop("seq"),
             payments=monthly_loans(portfolio.payments).drop("seq"),
@@ -126,6 +128,7 @@ def scoring_features(scoring: DataFrame, latest: LatestRecords, *also: str) -> D
 
 def point_in_time_features(portfolio: Portfolio) -> DataFrame:
     """Features per loan and outcome month, from records dated before that month only."""
+    portfolio.check_schemas(HISTORY_TABLES)
     outcomes = cleaning.clean_outcomes(portfolio.outcomes).where(all_present(*LOAN, "period"))
     rows = first_per_key(outcomes, [*LOAN, "period"], ["seq"])
     rows = rows.select("seq", *LOAN, "period", "label", *OUTCOME_ATTRIBUTES)

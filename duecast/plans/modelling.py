@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions import metrics
+from duecast.functions.numbers import sum_or_zero
 from duecast.model import training
 from duecast.model.categories import build_vocabulary, one_hot_slots
 from duecast.model.forest import fit_forest
 from duecast.model.scorecard import Scorecard
 from duecast.model.training import SEED, CrossValidation
+from duecast.operators.joins import union_all
 from duecast.operators.splits import split_off_test
 from duecast.plans import features
 from duecast.plans.cleaning import is_labelled
@@ -40,6 +42,29 @@ def split_by_row(labelled: DataFrame, seed: int = SEED) -> DataFrame:
     return split_off_test(materialize(labelled, "training"), ["seq"], TEST_SHARE, seed)
 
 
+def split_leakage(portfolio: Portfolio, seed: int = SEED) -> DataFrame:
+    """How many held-out rows have their loan, or their customer, among the training rows too."""
+    labelled = features.training_table(portfolio).where(is_labelled())
+    is_test = F.col("split") == "test"
+    loans = (
+        split_by_row(labelled.select("seq", *LOAN), seed)
+        .groupBy(LOAN)
+        .agg(F.count_if(is_test).alias("n_test"), F.bool_or(~is_test).alias("is_trained_on"))
+    )
+    customers = loans.groupBy("customer_id").agg(
+        F.sum("n_test").alias("n_test"), F.bool_or("is_trained_on").alias("is_trained_on")
+    )
+    leakage = union_all(
+        units.agg(
+            F.lit(name).alias("shared"),
+            sum_or_zero("n_test").alias("test_rows"),
+            sum_or_zero(F.when(F.col("is_trained_on"), F.col("n_test"))).alias("leaked_rows"),
+        )
+        for name, units in {"loan": loans, "customer": customers}.items()
+    )
+    return leakage.withColumn("leaked_share", F.try_divide("leaked_rows", "test_rows"))
+
+
 def train_and_validate(
     labelled: DataFrame, validation: CrossValidation = CrossValidation()
 ) -> ValidatedModel:

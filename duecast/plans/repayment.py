@@ -12,8 +12,8 @@ from duecast.functions.dates import month_number, month_of
 from duecast.functions.numbers import finite_or_zero
 from duecast.operators.joins import lookup_join
 from duecast.operators.ordering import number_rows
-from duecast.operators.records import latest_per_key
-from duecast.plans.cleaning import active_payments, all_present
+from duecast.operators.records import first_per_key, latest_per_key
+from duecast.plans.cleaning import active_payments, all_present, is_labelled
 from duecast.sources.schemas import LOAN
 
 MIN_STREAK_MONTHS = 3
@@ -107,5 +107,23 @@ def share_of_customer(payments: DataFrame) -> DataFrame:
     )
 
 
+def option_follow_up(outcomes: DataFrame, payments: DataFrame) -> DataFrame:
+    """How loans paid the next month's bill, by outcome month and whether they took an option."""
+    labelled = outcomes.where(all_present(*LOAN, "period") & is_labelled())
+    decisions = first_per_key(labelled, [*LOAN, "period"], ["seq"]).select(
+        *LOAN, "period", "label", (month_number(F.col("period")) + 1).alias("month")
+    )
+    return (
+        decisions.join(monthly_bills(payments), [*LOAN, "month"], "left")
+        .groupBy("period", "label")
+        .agg(
+            F.count("*").alias("n_loans"),
+            F.count("cutoff").alias("n_billed"),
+            F.count_if(is_short(F.col("paid_pct"))).alias("n_short"),
+            F.try_divide(F.sum("paid"), F.sum("due")).alias("paid_ratio"),
+        )
+    )
+
+
 def _loan_history() -> WindowSpec:
     return Window.partitionBy(LOAN).orderBy("month")

@@ -93,3 +93,15 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
         .withColumn("f1", metrics.f1())
         .withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("f1"), pct)) == 1)
     )
+
+
+def calibration(scored: DataFrame) -> DataFrame:
+    """Predicted against observed take-up in each tenth of the probability range."""
+    probability = F.col("probability")
+    from_pct = F.least(F.floor(probability * 10), F.lit(9)).cast("int") * 10
+    return scored.groupBy(from_pct.alias("from_pct")).agg(
+        F.count("*").alias("n_rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg("label").alias("acceptance_rate"),
+        F.avg((probability - F.col("label")) ** 2).alias("brier_score"),
+    )

@@ -68,6 +68,16 @@ def duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.duplicate_audit(Portfolio.from_folder(spark, data_dir))
 
 
+def impossible_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates that do not exist, negative amounts, absurd ages and probabilities out of range."""
+    return audits.impossible_values(Portfolio.from_folder(spark, data_dir))
+
+
+def category_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that cleaning leaves apart although they name the same category."""
+    return audits.spelling_variants(read_table(spark, data_dir, "loan_outcomes"))
+
+
 def customer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that one table has and another lacks."""
     return coverage.customer_coverage(Portfolio.from_folder(spark, data_dir))

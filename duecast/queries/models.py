@@ -14,6 +14,11 @@ def train_test_split(spark: SparkSession, data_dir: str, seed: int = training.SE
     return modelling.split_by_row(_labelled(spark, data_dir).select("seq", "id", "label"), seed)
 
 
+def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test rows share a loan or a customer with training, which flatters the test F1."""
+    return modelling.split_leakage(Portfolio.from_folder(spark, data_dir))
+
+
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's indicators: one for every category seen in training."""
     return build_vocabulary(_labelled(spark, data_dir), FEATURES).rows

@@ -18,6 +18,11 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.threshold_sweep(_scored_training_rows(spark, data_dir))
 
 
+def scorecard_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the scorecard's probabilities can be taken at face value."""
+    return scoring.calibration(_scored_training_rows(spark, data_dir))
+
+
 def earlier_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each earlier model separates the loans that accepted from those that did not."""
     portfolio = Portfolio.from_folder(spark, data_dir)

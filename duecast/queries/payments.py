@@ -45,6 +45,12 @@ def loan_share_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return repayment.share_of_customer(_payments(spark, data_dir))
 
 
+def option_follow_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether loans that took up a payment option pay the next bill better than the others."""
+    outcomes = read_table(spark, data_dir, "loan_outcomes")
+    return repayment.option_follow_up(outcomes, _payments(spark, data_dir))
+
+
 def collections_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers, contacts, overdue money and take-up by month and category, with subtotals."""
     return customers.collections_rollup(read_table(spark, data_dir, "loan_outcomes"))

@@ -7,6 +7,7 @@ is joined to its file's header.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -185,39 +186,45 @@ def _parse(
     columns: Mapping[str, str],
     header_names: Mapping[str, str],
 ) -> DataFrame:
-    wanted = F.lit([header_names.get(name, name) for name in columns])
+    names = sorted(columns, key=columns.get)
+    wanted = F.lit([header_names.get(name, name) for name in names])
     layouts = headers.select(
         "file",
         "header_id",
         F.size("names").alias("width"),
         F.array_except(wanted, "names").alias("missing"),
-        F.transform(wanted, lambda name: F.array_position("names", name) - 1).alias("places"),
+        F.transform(wanted, lambda name: F.array_position("names", name) - 1)
+        .cast("array<int>")
+        .alias("places"),
     )
-    bound = F.transform("places", lambda place: F.get("fields", place.cast("int")))
     rows = (
         lookup_join(lines, layouts, ["file"])
         .withColumn("missing", F.coalesce("missing", wanted))
         .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
-        .withColumn("texts", _values(bound))
+        .withColumn("texts", _values(F.transform("places", lambda place: F.get("fields", place))))
     )
 
-    values, unreadable = {}, []
-    for place, (name, kind) in enumerate(columns.items()):
-        text = F.col("texts")[place]
-        values[name] = text if kind == "string" else csv_fields.read_number(text, kind)
-        unreadable.append(F.when(text.isNotNull() & F.col(name).isNull(), name))
-    rows = rows.withColumns(values).withColumn("unreadable", F.array_compact(F.array(unreadable)))
+    # All columns of one type are read in one loop. Spelled out column by column, the generated
+    # code outgrows what the JVM compiles and runs several times slower.
+    typed, values, unreadable = {}, {}, []
+    for kind, same_kind in groupby(names, key=columns.get):
+        group = list(same_kind)
+        texts, parsed = F.slice("texts", len(values) + 1, len(group)), f"as_{kind}"
+        typed[parsed] = texts if kind == "string" else csv_fields.read_numbers(texts, kind)
+        values |= {name: F.col(parsed)[place] for place, name in enumerate(group)}
+        unreadable.append(F.zip_with(texts, parsed, lambda x, y: x.isNotNull() & y.isNull()))
+    rows = rows.withColumns(typed).withColumn("is_unreadable", F.concat(*unreadable))
 
     status = (
         F.when(F.col("line_id") == F.col("header_id"), "header")
         .when(F.col("line_text") == "", "blank")
         .when(F.size("missing") > 0, "missing_column")
         .when(F.col("fields").isNull() | (F.size("fields") > F.col("width")), "malformed")
-        .when(F.size("unreadable") > 0, "bad_number")
+        .when(F.array_contains("is_unreadable", True), "bad_number")
         .otherwise("accepted")
     )
     at_fault = F.when(F.col("status").isin("header", "missing_column"), F.col("missing")).when(
-        F.col("status") == "bad_number", F.col("unreadable")
+        F.col("status") == "bad_number", F.filter(wanted, lambda _, i: F.col("is_unreadable")[i])
     )
     return rows.withColumn("status", status).select(
         *FILE,
@@ -226,5 +233,5 @@ def _parse(
         "status",
         F.when(F.col("status") != "accepted", F.col("line_text")).alias("line_text"),
         F.nullif(F.array_join(at_fault, ", "), F.lit("")).alias("at_fault"),
-        *columns,
+        *(values[name].alias(name) for name in columns),
     )

@@ -1,11 +1,12 @@
 """The five tables that describe a loan portfolio."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.sources.schemas import FEED_TABLES, MissingColumnsError, conform
+from duecast.concurrency import map_concurrently
+from duecast.sources.schemas import FEED_TABLES, conform, require_columns
 
 TABLE_NAMES = tuple(FEED_TABLES.values())
 
@@ -18,39 +19,34 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 class Portfolio:
     """Opens each table on first use and conforms it to its declared schema.
 
-    ``open_table`` maps a table name to its rows, so ``Portfolio(spark.table)`` reads from a
-    catalog and ``Portfolio(frames.get)`` from a dict of DataFrames.
+    Tables come from the session's catalog, unless ``open_table`` maps their names to rows in
+    another way, as the ``get`` of a dict of DataFrames does.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame]):
-        self._open_table = open_table
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame] | None = None):
+        self.spark = spark
+        self._open_table = open_table or spark.table
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Portfolio":
         """The portfolio stored as ``<data_dir>/<table>.parquet``."""
-        return cls(partial(_read_parquet, spark, data_dir))
+        return cls(spark, partial(_read_parquet, spark, data_dir))
+
+    def tables(self, names: Sequence[str] = TABLE_NAMES) -> dict[str, DataFrame]:
+        """Tables by name, by default all five."""
+        self.check_schemas(names)
+        return {name: self._opened[name] for name in names}
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = conform(self._open_table(name), name)
-        return self._opened[name]
-
-    def tables(self) -> dict[str, DataFrame]:
-        """All five tables by name."""
-        self.check_schemas()
-        return {name: self.table(name) for name in TABLE_NAMES}
-
-    def check_schemas(self) -> None:
-        """Raise one error that names every missing column of all five tables."""
-        missing = {}
-        for name in TABLE_NAMES:
-            try:
-                self.table(name)
-            except MissingColumnsError as error:
-                missing |= error.missing
-        if missing:
-            raise MissingColumnsError(missing)
+        return self.tables([name])[name]
+
+    def check_schemas(self, names: Sequence[str] = TABLE_NAMES) -> None:
+        """Open the tables, or raise one error that names every column that any of them lacks."""
+        unopened = [name for name in names if name not in self._opened]
+        stored = dict(zip(unopened, map_concurrently(self.spark, self._open_table, unopened)))
+        require_columns(stored)
+        self._opened |= {name: conform(rows, name) for name, rows in stored.items()}
 
     @property
     def scoring(self) -> DataFrame:

@@ -4,7 +4,7 @@
 repeated row equals another in every column but ``seq``.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -74,11 +74,14 @@ def content_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name != "seq"]
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], table: str) -> None:
-    present = set(rows.columns)
-    missing = [name for name in names if name not in present]
-    if missing:
-        raise MissingColumnsError({table: missing})
+def require_columns(tables: Mapping[str, DataFrame]) -> None:
+    """Raise ``MissingColumnsError`` unless every table has all its declared columns."""
+    missing = {
+        table: [name for name in column_types(table) if name not in rows.columns]
+        for table, rows in tables.items()
+    }
+    if any(missing.values()):
+        raise MissingColumnsError({table: names for table, names in missing.items() if names})
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
@@ -86,8 +89,8 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 
     Extra columns are kept. Everything in ``duecast.plans`` expects conformed tables.
     """
+    require_columns({table: rows})
     declared = column_types(table)
-    require_columns(rows, declared, table)
     changes = {}
     for name, stored in rows.dtypes:
         wanted = declared.get(name, stored)

@@ -5,12 +5,14 @@ Spark's state store. What grows with every row lives in Parquet tables organised
 delivery is joined to it as a batch and Spark can split any key that is too large for one task.
 """
 
+from duecast.streaming.deliveries import DeliveryStream
 from duecast.streaming.payments import CadenceTracker, MonthlyCollections, PaymentIngest
 from duecast.streaming.profiles import ProfileUpsert
 from duecast.streaming.scores import OutcomeScoreMatch, RequestScoring
 
 __all__ = [
     "CadenceTracker",
+    "DeliveryStream",
     "MonthlyCollections",
     "OutcomeScoreMatch",
     "PaymentIngest",

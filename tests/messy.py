@@ -15,7 +15,7 @@ CHOICES = {
     "bigint": [0, 1, 2, 10, -3],
     "int": [0, 1],
     "double": [0.0, 0.0, -0.0, 50.0, 100.0, 100.0, 100.00390625, 250.5, -100.0, NAN, INF],
-    "string": ["a", "A", " a", "", "ñ", "ñ", "～", "🙂", 'x,"y"\\\n', "IGUAL", "null"],
+    "string": ["a", "A", " a", "", "ñ", "n\u0303", "～", "🙂", 'x,"y"\\\n', "IGUAL", "null"],
     "product": ["Tarjetas de Credito", "tarjeta de crédito", "TARJETA DE CREDITO", "casa ", ""],
     "label": [0, 0, 0, 1, 1, 1, 2],
     "age": [-1, 17, 18, 40, 41, 300],
@@ -105,7 +105,7 @@ def _extract_lines(rng: random.Random) -> list[dict]:
             names = [name for name in column_types(table) if name != "seq"]
             rng.shuffle(names)
             header = {
-                0: "﻿" + ",".join(f'"{name}"' for name in names),
+                0: "\ufeff" + ",".join(f'"{name}"' for name in names),
                 1: ",".join([*names, "NA", names[0], ""]),
                 2: ",".join(names[1:]),
                 3: '"' + ",".join(names),

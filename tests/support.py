@@ -47,7 +47,7 @@ def table(spark: SparkSession, name: str, rows: list[dict]) -> DataFrame:
 
 
 def portfolio(spark: SparkSession, **tables: list[dict]) -> Portfolio:
-    return Portfolio(lambda name: spark.createDataFrame(arrow_table(name, tables.get(name, []))))
+    return Portfolio(spark, lambda name: table(spark, name, tables.get(name, [])))
 
 
 def write_tables(folder: Path, **tables: list[dict]) -> str:
