@@ -17,6 +17,7 @@ NULL_SPELLINGS = (
 # Possessive quantifiers keep matching linear, and off the stack, on very long notes.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
 _DIGITS = r"\A[+-]?\d++\z"
+_PLAINLY_WHOLE = r"\A[+-]?\d++(?:\.0*+)?\z"
 _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
@@ -52,14 +53,14 @@ def read_digits(text: Column) -> Column:
 def read_whole_number(text: Column) -> Column:
     """A whole number in any decimal notation, such as ``3.0`` or ``1.2E+06``; otherwise null.
 
-    The value goes through a decimal, as a double would corrupt long ids. That cast drops
-    fractions, which shows as a change in the significant digits.
+    Exponents go through a decimal, as a double would corrupt long ids. That cast drops fractions,
+    which shows as a change in the significant digits.
     """
     digits = _significant_digits(text)
     nearest = text.try_cast("decimal(20,0)").try_cast("bigint")
     exact = F.when(_significant_digits(nearest.cast("string")) == digits, nearest)
     return (
-        F.when(text.rlike(_DIGITS), text.try_cast("bigint"))
+        F.when(text.rlike(_PLAINLY_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
         .when(~text.rlike(_DECIMAL), None)
         .when(digits == "", 0)
         .when(F.abs(text.try_cast("double")).between(1, 1e19), exact)

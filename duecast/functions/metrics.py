@@ -1,9 +1,9 @@
 """Binary classification measures, with class 1 as the positive class."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.numbers import ratio_or_zero
+from duecast.functions.numbers import count_copies, ratio_or_zero
 
 # The cells of the confusion matrix as (label, prediction).
 CONFUSION_CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
@@ -13,11 +13,12 @@ def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
-def confusion_counts() -> list[Column]:
-    """Aggregates ``tp``, ``fp``, ``fn`` and ``tn`` over ``label`` and ``prediction``."""
+def confusion_counts(rows: DataFrame) -> list[Column]:
+    """Aggregates ``tp``, ``fp``, ``fn`` and ``tn`` over the rows' ``label`` and ``prediction``."""
+    label, prediction = F.col("label"), F.col("prediction")
     return [
-        F.count_if((F.col("label") == label) & (F.col("prediction") == prediction)).alias(cell)
-        for cell, (label, prediction) in CONFUSION_CELLS.items()
+        count_copies(rows, (label == actual) & (prediction == predicted)).alias(cell)
+        for cell, (actual, predicted) in CONFUSION_CELLS.items()
     ]
 
 

@@ -1,6 +1,6 @@
 """Arithmetic that stays defined on missing, infinite and empty input."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,5 +27,15 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each row stands for: its ``copies`` if it was counted, otherwise 1."""
+    return F.col("copies") if "copies" in rows.columns else F.lit(1)
+
+
+def count_copies(rows: DataFrame, condition: Column) -> Column:
+    """Aggregate ``count_if`` that honours ``copies_of``."""
+    return sum_or_zero(F.when(condition, copies_of(rows)))
+
+
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

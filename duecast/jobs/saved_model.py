@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duecast.model.scorecard import Scorecard
 from duecast.model.training import fit_classifier
-from duecast.plans.features import FEATURES, labelled_features
+from duecast.plans.features import FEATURES, counted_training_features
 from duecast.plans.scoring import score_loans
 from duecast.sources.exports import export_table
 from duecast.sources.portfolio import Portfolio, read_table
@@ -12,7 +12,7 @@ from duecast.sources.portfolio import Portfolio, read_table
 
 def train_and_save(portfolio: Portfolio, model_dir: str, c: float = 1.0) -> None:
     """Fit on all labelled rows and store the categories and weights as a scorecard table."""
-    weights = fit_classifier(labelled_features(portfolio), FEATURES, c)
+    weights = fit_classifier(counted_training_features(portfolio), FEATURES, c)
     export_table(weights, model_dir, "scorecard.parquet")
 
 

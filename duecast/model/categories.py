@@ -9,32 +9,31 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from duecast.functions.numbers import copies_of
 from duecast.operators.joins import lookup_join
 from duecast.operators.ordering import Numbered, number_rows
 
 MAX_INLINE_CATEGORIES = 256
 
 
-def category_totals(rows: DataFrame, features: Sequence[str], /, **amounts: Column) -> DataFrame:
-    """Per ``feature`` and ``category``, the sum of each named amount, all in one scan."""
+def category_counts(rows: DataFrame, features: Sequence[str], /, **counts: Column) -> DataFrame:
+    """Per ``feature`` and ``category``, the rows that meet each named condition, in one scan."""
     texts = rows.select(
         *(F.col(name).cast("string") for name in features),
-        *(amount.cast("bigint").alias(name) for name, amount in amounts.items()),
+        *(F.when(met, copies_of(rows)).otherwise(0).alias(name) for name, met in counts.items()),
     )
     return (
-        texts.unpivot(list(amounts), list(features), "feature", "category")
+        texts.unpivot(list(counts), list(features), "feature", "category")
         .groupBy("feature", "category")
-        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 
-def build_vocabulary(
-    rows: DataFrame, features: Sequence[str], copies: Column | None = None
-) -> Numbered:
+def build_vocabulary(rows: DataFrame, features: Sequence[str]) -> Numbered:
     """Give every category in ``rows`` an indicator ``slot`` and count its ``n_rows``.
 
     Slots follow the order of ``features`` and then of the categories: integers by value, text by
-    code point, null last. ``copies`` says how many rows each one stands for.
+    code point, null last.
     """
     integers = [name for name, kind in rows.dtypes if kind in ("int", "bigint")]
     category = F.col("category")
@@ -44,7 +43,7 @@ def build_vocabulary(
         F.when(F.col("feature").isin(integers), category.cast("bigint")),
         category,
     ]
-    counts = category_totals(rows, features, n_rows=F.lit(1) if copies is None else copies)
+    counts = category_counts(rows, features, n_rows=F.lit(True))
     numbered, size = number_rows(counts, order, "slot")
     return Numbered(numbered.select(F.col("slot").cast("int"), *counts.columns), size)
 

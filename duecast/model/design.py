@@ -16,7 +16,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from duecast.functions.numbers import sum_or_zero
+from duecast.functions.numbers import copies_of, count_copies, sum_or_zero
 from duecast.model.categories import build_vocabulary, one_hot_slots
 from duecast.sources.scratch import materialize
 
@@ -114,9 +114,9 @@ def open_design(
     groups = groups or [F.lit(True)]
     is_positive = F.col("label") == 1
     counted = rows.groupBy(*features).agg(
-        F.array([F.count_if(group) for group in groups]).alias("rows"),
-        F.array([F.count_if(group & is_positive) for group in groups]).alias("positives"),
-        F.count("*").alias("copies"),
+        F.array([count_copies(rows, group) for group in groups]).alias("rows"),
+        F.array([count_copies(rows, group & is_positive) for group in groups]).alias("positives"),
+        F.sum(copies_of(rows)).alias("copies"),
     )
     counted = materialize(counted, "patterns")
     n_patterns, group_rows, group_positives = counted.agg(
@@ -125,7 +125,7 @@ def open_design(
         F.array([sum_or_zero(F.col("positives")[i]) for i in range(len(groups))]),
     ).first()
 
-    vocabulary, n_slots = build_vocabulary(counted, features, F.col("copies"))
+    vocabulary, n_slots = build_vocabulary(counted, features)
     n_partitions = _partitions_for(n_patterns, rows.sparkSession.sparkContext.defaultParallelism)
     patterns = one_hot_slots(counted, vocabulary, features).select("slots", "rows", "positives")
     patterns = patterns.repartition(n_partitions, "slots").persist()

@@ -56,7 +56,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("parent"))
         roots = follow_parents(hooks).select("node", "root")
         contractions.append(roots)
-        edges = _distinct_edges(_to_root(_to_root(edges, "a", roots), "b", roots))
+        edges = _distinct_edges(_to_root(_to_root(edges, "a", roots).distinct(), "b", roots))
 
     labelled = nodes.withColumn("component", F.col("node"))
     if not contractions:

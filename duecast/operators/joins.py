@@ -17,7 +17,8 @@ def lookup_join(
     and nothing downstream relies on it, and a lookup just grouped by ``keys`` has no such
     shuffle. Joining on the keys' hash as well gives the join a partitioning of its own.
 
-    A null key matches nothing.
+    Partitions are measured in compressed bytes, where identical rows take almost no room, so
+    count such rows before the join. A null key matches nothing.
     """
     row_types, lookup_types = dict(rows.dtypes), dict(lookup.dtypes)
     if any(row_types[key] != lookup_types[key] for key in keys):

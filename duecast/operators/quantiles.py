@@ -12,24 +12,21 @@ SKETCH_ACCURACY = 2_000
 
 
 def summarize(
-    values: DataFrame,
-    keys: Sequence[str],
-    quantiles: Mapping[str, float],
-    accuracy: int = SKETCH_ACCURACY,
+    values: DataFrame, quantiles: Mapping[str, float], accuracy: int = SKETCH_ACCURACY
 ) -> DataFrame:
-    """Per key: ``n``, ``mean``, ``std_dev``, ``min_value``, ``max_value`` and exact quantiles.
+    """Per column: ``n``, ``mean``, ``std_dev``, ``min_value``, exact quantiles and ``max_value``.
 
-    ``values`` has non-null ``keys`` and a finite ``value``. ``quantiles`` names ascending
-    fractions, each interpolated linearly at position ``fraction * (n - 1)``.
+    ``values`` is the columns of some tables stacked as ``column_no`` and a finite ``value``.
+    ``quantiles`` names ascending fractions, each interpolated at position ``fraction * (n - 1)``.
 
     The first pass brackets each quantile with a sketch. The second counts rows per value, with
     everything outside the brackets moved onto their edges, so only about ``6 / accuracy`` of the
-    distinct values per quantile are ever shuffled and ranked.
+    values per quantile are ever shuffled and ranked. The brackets are one row per column, which
+    bounds their broadcast by the schema.
     """
-    keys = list(keys)
     margin = 3 / accuracy
     edges = [min(max(p + side, 0.0), 1.0) for p in quantiles.values() for side in (-margin, margin)]
-    moments = values.groupBy(keys).agg(
+    moments = values.groupBy("column_no").agg(
         F.count("*").alias("n"),
         F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std_dev"),
@@ -42,14 +39,17 @@ def summarize(
     # In a short column the margin is too few rows to cover both neighbours of a position.
     bracketed = F.when(F.col("n") >= 2 * accuracy, _onto_brackets(len(quantiles)))
     counts = (
-        values.join(moments.select(*keys, "n", "edges"), keys)
-        .groupBy(*keys, bracketed.otherwise(F.col("value")).alias("value"))
+        values.join(F.broadcast(moments), "column_no")
+        .groupBy("column_no", bracketed.otherwise(F.col("value")).alias("value"))
         .agg(F.count("*").alias("copies"))
     )
-    ranked = running_totals(counts, keys, ["value"], ["copies"])
-    exact = ranked.groupBy(keys).agg(*(_interpolate(p).alias(q) for q, p in quantiles.items()))
-    summary = moments.join(exact, keys)
-    return summary.select(*keys, "n", "mean", "std_dev", "min_value", *quantiles, "max_value")
+    exact = (
+        running_totals(counts, ["column_no"], ["value"], ["copies"])
+        .groupBy("column_no")
+        .agg(*(_interpolate(fraction).alias(name) for name, fraction in quantiles.items()))
+    )
+    summary = moments.join(exact, "column_no")
+    return summary.select("column_no", "n", "mean", "std_dev", "min_value", *quantiles, "max_value")
 
 
 def _onto_brackets(n_brackets: int) -> Column:

@@ -11,8 +11,6 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 16
-
 
 def split_off_test(
     rows: DataFrame, keys: Sequence[str], test_share: Fraction, seed: int, unique: bool = True
@@ -59,10 +57,12 @@ def random_part(
 def _draws_at_cuts(draws: DataFrame, cuts: Sequence[Fraction]) -> DataFrame:
     """The draw of rank ``ceil(cut * n)``, for each cut and stratum.
 
-    A histogram of the leading hash bits shows which bucket holds each rank. Only those buckets,
-    each one 65,536th of a stratum, are then ranked.
+    A histogram of the leading hash bits shows which bucket holds each rank, and only those
+    buckets, one per cut and stratum, are ranked. The histogram and each bucket both have about
+    the square root of n rows, which is a million for a trillion units.
     """
-    draws = draws.withColumn("bucket", F.shiftright("draw.hash", 64 - BUCKET_BITS))
+    bucket_bits = draws.count().bit_length() // 2 + 1
+    draws = draws.withColumn("bucket", F.shiftright("draw.hash", 64 - bucket_bits))
     all_buckets = Window.partitionBy("stratum")
     histogram = (
         draws.groupBy("stratum", "bucket")

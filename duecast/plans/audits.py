@@ -7,7 +7,7 @@ from duecast.functions.bands import PAID_EXACTLY
 from duecast.functions.dates import is_calendar_date, month_of, pack_date
 from duecast.functions.numbers import finite_or_null
 from duecast.functions.text import plain_spelling
-from duecast.model.categories import category_totals
+from duecast.model.categories import category_counts
 from duecast.operators.joins import lookup_join, union_all
 from duecast.operators.ordering import number_rows
 from duecast.operators.profiling import key_conflicts
@@ -166,7 +166,7 @@ def spelling_variants(outcomes: DataFrame) -> DataFrame:
     The model gives each such variant an indicator of its own, and a scorecard ignores it.
     """
     columns = ["product", "division", "segment"]
-    counts = category_totals(clean_outcomes(outcomes), columns, n_rows=F.lit(1)).dropna()
+    counts = category_counts(clean_outcomes(outcomes), columns, n_rows=F.lit(True)).dropna()
     counts = materialize(counts.withColumn("plain", plain_spelling(F.col("category"))), "spellings")
     usual = counts.groupBy("feature", "plain").agg(
         F.min_by("category", F.struct(-F.col("n_rows"), "category")).alias("usual_spelling"),

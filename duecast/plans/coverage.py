@@ -1,10 +1,13 @@
 """What each cleaning rule and join keeps, loses or borrows from the future."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.dates import month_of, pack_date
-from duecast.functions.numbers import sum_or_zero
+from duecast.functions.numbers import count_copies, sum_or_zero
 from duecast.operators.joins import lookup_join, union_all
 from duecast.plans.billing import monthly_loans, payment_cadence
 from duecast.plans.cleaning import active_payments, all_present, is_complete_outcome
@@ -108,8 +111,8 @@ def training_funnel(portfolio: Portfolio) -> DataFrame:
 
 def scoring_coverage(portfolio: Portfolio) -> DataFrame:
     """The loans to classify, counted by which of the four sources know them."""
-    requests = portfolio.scoring.select(LOAN)
-    loans = requests.distinct()
+    portfolio.check_schemas()
+    loans = portfolio.scoring.groupBy(LOAN).agg(F.count("*").alias("copies"))
     for flag, rows in {
         "has_outcome": portfolio.outcomes.where(is_complete_outcome()),
         "has_payment": monthly_loans(portfolio.payments),
@@ -118,10 +121,10 @@ def scoring_coverage(portfolio: Portfolio) -> DataFrame:
         loans = loans.join(_presence(rows, LOAN, flag), LOAN, "left")
     profiled = _presence(portfolio.profiles, ["customer_id"], "has_profile")
     return (
-        lookup_join(lookup_join(requests, loans, LOAN), profiled, ["customer_id"])
+        lookup_join(loans, profiled, ["customer_id"])
         .fillna(False)
         .groupBy("has_outcome", "has_payment", "has_profile", "has_score")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("customer_id").alias("n_customers"))
+        .agg(F.sum("copies").alias("n_rows"), F.count_distinct("customer_id").alias("n_customers"))
     )
 
 
@@ -129,20 +132,21 @@ def future_data_audit(portfolio: Portfolio) -> DataFrame:
     """Per label month, the training rows that use a record from that month or later."""
     period = F.col("period")
     loans = training_loans(LatestRecords.of(portfolio)).where(period.isNotNull())
-    payments = active_payments(portfolio.payments).select(*LOAN, "cutoff")
-    payment = month_of(F.col("cutoff")) >= period
-    score = F.col("score_cutoff") >= period
-    profile = pack_date("ingestion_year", "ingestion_month") >= period
+    bills = (
+        active_payments(portfolio.payments)
+        .groupBy(*LOAN, month_of(F.col("cutoff")).alias("bill_month"))
+        .agg(F.count("*").alias("copies"))
+    )
+    is_future = {
+        "future_payments": F.col("bill_month") >= period,
+        "future_scores": F.col("score_cutoff") >= period,
+        "future_profiles": pack_date("ingestion_year", "ingestion_month") >= period,
+    }
+    counted = {"n_rows": F.lit(True), **is_future, "future_any": reduce(or_, is_future.values())}
     return (
-        lookup_join(payments, loans, LOAN, "inner")
+        lookup_join(bills, loans, LOAN, "inner")
         .groupBy("period")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(payment).alias("future_payments"),
-            F.count_if(score).alias("future_scores"),
-            F.count_if(profile).alias("future_profiles"),
-            F.count_if(payment | score | profile).alias("future_any"),
-        )
+        .agg(*(count_copies(bills, condition).alias(name) for name, condition in counted.items()))
     )
 
 

@@ -152,7 +152,7 @@ def describe_numeric(portfolio: Portfolio) -> DataFrame:
         table_name=[table for table, _ in listed],
         column_name=[name for _, name in listed],
     )
-    summary = summarize(union_all(values), ["column_no"], QUARTILES)
+    summary = summarize(union_all(values), QUARTILES)
     return columns.join(summary, "column_no", "left").fillna(0, ["n"]).drop("column_no")
 
 

@@ -91,12 +91,7 @@ def training_table(portfolio: Portfolio, latest: LatestRecords | None = None) ->
 
 def scoring_table(scoring: DataFrame, latest: LatestRecords) -> DataFrame:
     """Every row of ``scoring`` with whatever is known of its loan and customer."""
-    outcomes = latest.outcomes.select(
-        *LOAN, F.col("period").alias("outcome_period"), *OUTCOME_ATTRIBUTES
-    )
-    loans = scoring.select(LOAN).distinct()
-    for known in (outcomes, latest.payments, latest.scores):
-        loans = loans.join(known, LOAN, "left")
+    loans = _with_loan_records(scoring.select(LOAN).distinct(), latest)
     rows = lookup_join(scoring.select("seq", *IDS, "period"), loans, LOAN)
     rows = lookup_join(rows, latest.profiles, ["customer_id"])
     return rows.select("seq", *IDS, "period", "outcome_period", *_ATTRIBUTES)
@@ -126,6 +121,25 @@ def scoring_features(scoring: DataFrame, latest: LatestRecords, *also: str) -> D
     return rows.select("seq", composite_id(*IDS).alias("id"), *feature_columns(), *also)
 
 
+def counted_training_features(
+    portfolio: Portfolio, latest: LatestRecords | None = None
+) -> DataFrame:
+    """``labelled_features`` for aggregating: a loan's alike rows are one row with ``copies``."""
+    payments = (
+        cleaning.active_payments(portfolio.payments)
+        .groupBy(*LOAN, "bank_adjustment", payment_status(F.col("paid_pct")))
+        .agg(F.count("*").alias("copies"), F.min("paid_pct").alias("paid_pct"))
+    )
+    loans = training_loans(latest or LatestRecords.of(portfolio)).where(cleaning.is_labelled())
+    return lookup_join(payments, loans, LOAN, "inner").select("copies", "label", *feature_columns())
+
+
+def counted_scoring_features(scoring: DataFrame, latest: LatestRecords) -> DataFrame:
+    """``scoring_features`` for aggregating: a loan's rows are one row with ``copies``."""
+    loans = _with_loan_records(scoring.groupBy(LOAN).agg(F.count("*").alias("copies")), latest)
+    return lookup_join(loans, latest.profiles, ["customer_id"]).select("copies", *feature_columns())
+
+
 def point_in_time_features(portfolio: Portfolio) -> DataFrame:
     """Features per loan and outcome month, from records dated before that month only."""
     portfolio.check_schemas(HISTORY_TABLES)
@@ -164,6 +178,15 @@ def point_in_time_features(portfolio: Portfolio) -> DataFrame:
     return flat.select("seq", *LOAN, "period", "label", *chosen_rows, *feature_columns())
 
 
+def _with_loan_records(loans: DataFrame, latest: LatestRecords) -> DataFrame:
+    outcomes = latest.outcomes.select(
+        *LOAN, F.col("period").alias("outcome_period"), *OUTCOME_ATTRIBUTES
+    )
+    for known in (outcomes, latest.payments, latest.scores):
+        loans = loans.join(known, LOAN, "left")
+    return loans
+
+
 def _monthly_timeline(
     records: DataFrame, keys: list[str], day: list[str], columns: list[str], source: str
 ) -> DataFrame:

@@ -75,7 +75,7 @@ def train_and_validate(
     per_split = (
         scorecard.score(rows)
         .groupBy("split")
-        .agg(F.count("*").alias("n_rows"), F.lit(float(c)).alias("c"), *metrics.confusion_counts())
+        .agg(F.count("*").alias("n_rows"), F.lit(c).alias("c"), *metrics.confusion_counts(rows))
         .withColumn("f1", metrics.f1())
         .toArrow()
     )
@@ -95,7 +95,8 @@ def penalty_search(
 def encode_scoring_rows(portfolio: Portfolio) -> DataFrame:
     """The indicators of each loan to classify, in the vocabulary of the training rows."""
     latest = LatestRecords.of(portfolio).materialized()
-    vocabulary, n_slots = build_vocabulary(features.labelled_features(portfolio, latest), FEATURES)
+    labelled = features.counted_training_features(portfolio, latest)
+    vocabulary, n_slots = build_vocabulary(labelled, FEATURES)
     rows = features.scoring_features(portfolio.scoring, latest)
     return one_hot_slots(rows, vocabulary, FEATURES).select(
         "seq",

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from duecast.functions.bands import probability_band
 from duecast.functions.dates import month_number
-from duecast.model.categories import category_totals
+from duecast.model.categories import category_counts
+from duecast.operators.joins import union_all
 from duecast.operators.ordering import number_rows, running_totals
 from duecast.operators.records import first_per_key
 from duecast.plans.cleaning import all_present, is_labelled, latest_outcomes, latest_scores
@@ -91,7 +92,7 @@ def band_migration(scores: DataFrame) -> DataFrame:
 
 def feature_label_rates(labelled: DataFrame) -> DataFrame:
     """Acceptance rate and weight of evidence per category; information value per feature."""
-    counts = category_totals(labelled, FEATURES, n_rows=F.lit(1), n_positive=F.col("label"))
+    counts = category_counts(labelled, FEATURES, n_rows=F.lit(True), n_positive=F.col("label") == 1)
     positives = F.col("n_positive") + EVIDENCE_SMOOTHING
     negatives = F.col("n_rows") - F.col("n_positive") + EVIDENCE_SMOOTHING
     return _with_divergence(counts, positives, negatives).select(
@@ -105,10 +106,11 @@ def feature_label_rates(labelled: DataFrame) -> DataFrame:
 def feature_drift(labelled: DataFrame, scoring: DataFrame) -> DataFrame:
     """Category counts in training and in scoring, with each feature's stability index."""
     is_training = F.col("is_training")
-    rows = labelled.select(*FEATURES, F.lit(True).alias("is_training")).unionByName(
-        scoring.select(*FEATURES, F.lit(False).alias("is_training"))
+    rows = union_all(
+        side.select(*FEATURES, copies_of(side).alias("copies"), F.lit(flag).alias("is_training"))
+        for side, flag in ((labelled, True), (scoring, False))
     )
-    counts = category_totals(rows, FEATURES, train_rows=is_training, scoring_rows=~is_training)
+    counts = category_counts(rows, FEATURES, train_rows=is_training, scoring_rows=~is_training)
     drift = _with_divergence(counts, F.col("scoring_rows"), F.col("train_rows"), MIN_DRIFT_SHARE)
     return drift.select(
         *counts.columns,

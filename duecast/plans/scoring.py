@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.functions import metrics
+from duecast.functions.numbers import copies_of, count_copies
 from duecast.model.scorecard import Scorecard
 from duecast.operators.records import first_per_key
 from duecast.plans.features import LatestRecords, scoring_features
@@ -46,7 +47,7 @@ def collection_worklist(scored: DataFrame, length: int = WORKLIST_LENGTH) -> Dat
 def f1_by_segment(scored: DataFrame) -> DataFrame:
     """Confusion counts, precision, recall and F1 of class 1, overall and per segment."""
     cells = list(metrics.CONFUSION_CELLS)
-    segments = scored.groupBy("segment").agg(*metrics.confusion_counts())
+    segments = scored.groupBy("segment").agg(*metrics.confusion_counts(scored))
     both_scopes = segments.withColumn("scope", F.explode(F.lit(["all", "segment"]))).withColumn(
         "segment", F.when(F.col("scope") == "segment", F.col("segment"))
     )
@@ -72,8 +73,8 @@ def threshold_sweep(scored: DataFrame) -> DataFrame:
     nearest = F.rint(probability * 100).cast("int")
     highest_exceeded = F.when(probability > nearest / 100, nearest).otherwise(nearest - 1)
     counts = scored.groupBy(highest_exceeded.alias("threshold_pct")).agg(
-        F.count_if(F.col("label") == 1).alias("positives"),
-        F.count_if(F.col("label") == 0).alias("negatives"),
+        count_copies(scored, F.col("label") == 1).alias("positives"),
+        count_copies(scored, F.col("label") == 0).alias("negatives"),
     )
     thresholds = small_table(scored.sparkSession, "threshold_pct int", threshold_pct=range(100))
     ascending = Window.orderBy(pct)
@@ -99,9 +100,13 @@ def calibration(scored: DataFrame) -> DataFrame:
     """Predicted against observed take-up in each tenth of the probability range."""
     probability = F.col("probability")
     from_pct = F.least(F.floor(probability * 10), F.lit(9)).cast("int") * 10
+    copies = copies_of(scored)
+    averaged = {
+        "mean_probability": probability,
+        "acceptance_rate": F.col("label"),
+        "brier_score": (probability - F.col("label")) ** 2,
+    }
     return scored.groupBy(from_pct.alias("from_pct")).agg(
-        F.count("*").alias("n_rows"),
-        F.avg(probability).alias("mean_probability"),
-        F.avg("label").alias("acceptance_rate"),
-        F.avg((probability - F.col("label")) ** 2).alias("brier_score"),
+        F.sum(copies).alias("n_rows"),
+        *((F.sum(value * copies) / F.sum(copies)).alias(name) for name, value in averaged.items()),
     )

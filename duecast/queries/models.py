@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duecast.model import training
 from duecast.model.categories import build_vocabulary
 from duecast.plans import modelling
-from duecast.plans.features import FEATURES, labelled_features
+from duecast.plans.features import FEATURES, counted_training_features, labelled_features
 from duecast.sources.portfolio import Portfolio
 
 
@@ -21,7 +21,7 @@ def split_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def one_hot_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's indicators: one for every category seen in training."""
-    return build_vocabulary(_labelled(spark, data_dir), FEATURES).rows
+    return build_vocabulary(_counted(spark, data_dir), FEATURES).rows
 
 
 def one_hot_scoring_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def penalty_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_classifier(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """The weights of the penalised logistic regression on all labelled rows."""
-    return training.fit_classifier(_labelled(spark, data_dir), FEATURES, c)
+    return training.fit_classifier(_counted(spark, data_dir), FEATURES, c)
 
 
 def holdout_f1(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +61,7 @@ def tree_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_features(Portfolio.from_folder(spark, data_dir))
+
+
+def _counted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return counted_training_features(Portfolio.from_folder(spark, data_dir))

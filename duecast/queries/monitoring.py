@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.jobs.saved_model import load_model
-from duecast.plans import coverage, monitoring, scoring
-from duecast.plans.features import LatestRecords, labelled_features, scoring_features
+from duecast.plans import coverage, features, monitoring, scoring
 from duecast.sources.portfolio import Portfolio, read_table
 
 
@@ -43,15 +42,16 @@ def score_band_migration(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which features carry signal: weight of evidence and information value."""
     portfolio = Portfolio.from_folder(spark, data_dir)
-    return monitoring.feature_label_rates(labelled_features(portfolio))
+    return monitoring.feature_label_rates(features.counted_training_features(portfolio))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans to classify against the training rows, feature by feature."""
     portfolio = Portfolio.from_folder(spark, data_dir)
-    latest = LatestRecords.of(portfolio).materialized()
+    latest = features.LatestRecords.of(portfolio).materialized()
     return monitoring.feature_drift(
-        labelled_features(portfolio, latest), scoring_features(portfolio.scoring, latest)
+        features.counted_training_features(portfolio, latest),
+        features.counted_scoring_features(portfolio.scoring, latest),
     )
 
 
@@ -62,4 +62,4 @@ def future_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _scored_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio.from_folder(spark, data_dir)
-    return load_model(spark, data_dir).score(labelled_features(portfolio))
+    return load_model(spark, data_dir).score(features.counted_training_features(portfolio))

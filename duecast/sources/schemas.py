@@ -94,7 +94,9 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     changes = {}
     for name, stored in rows.dtypes:
         wanted = declared.get(name, stored)
-        if wanted == "double":
+        if stored in ("float", "double"):
+            changes[name] = nan_to_null(F.col(name)).cast(wanted)
+        elif wanted == "double":
             changes[name] = nan_to_null(F.col(name).cast(wanted))
         elif wanted != stored:
             changes[name] = F.col(name).cast(wanted)

@@ -69,6 +69,16 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     return _sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()))
 
 
+def answers(folder: Path) -> list[tuple[str, int]]:
+    """The sorted lines of the answer file of 5 February 2024, read without Spark."""
+    rows = []
+    for part in (folder / "respuesta_corrida_2024_2_5.txt").glob("part-*"):
+        header, *lines = part.read_text().splitlines()
+        assert header == "ID var_rpta_alt"
+        rows += [(loan, int(prediction)) for loan, prediction in map(str.split, lines)]
+    return sorted(rows)
+
+
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted(actual), _sorted(expected)):

@@ -2,7 +2,6 @@
 
 import datetime
 import logging
-from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -17,18 +16,7 @@ from duecast.queries.sql import statement
 from duecast.sources.schemas import FEED_TABLES
 from duecast.sources.spanish_headers import SPANISH_HEADERS
 from tests.plain_model import PlainModel, feature_rows
-from tests.support import arrow_table, assert_matches_sql, run_sql, table, values
-
-ANSWER_FILE = "respuesta_corrida_2024_2_5.txt"
-
-
-def answers(folder: Path) -> list[tuple[str, int]]:
-    rows = []
-    for part in (folder / ANSWER_FILE).glob("part-*"):
-        header, *lines = part.read_text().splitlines()
-        assert header == "ID var_rpta_alt"
-        rows += [(loan, int(prediction)) for loan, prediction in map(str.split, lines)]
-    return sorted(rows)
+from tests.support import answers, arrow_table, assert_matches_sql, run_sql, table, values
 
 
 def run(command: str) -> None:

@@ -57,15 +57,15 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
         "mostly one value": [*rng.normal(size=2000), *[0.25] * 3000],
         **{f"short {n}": rng.normal(size=n) for n in (19, 20, 21, 99, 100, 102)},
     }
-    rows = [(name, float(x)) for name, xs in columns.items() for x in xs]
+    rows = [(number, float(x)) for number, xs in enumerate(columns.values()) for x in xs]
     fractions = {"low": 0.0, "q1": 0.25, "q2": 0.5, "q3": 0.75, "tail": 0.999}
-    summary = summarize(spark.createDataFrame(rows, ["k", "value"]), ["k"], fractions, accuracy)
+    summary = summarize(spark.createDataFrame(rows, ["column_no", "value"]), fractions, accuracy)
     assert_same_rows(
         values(summary),
         [
-            (name, len(xs), np.mean(xs), np.std(xs, ddof=1) if len(xs) > 1 else None)
+            (number, len(xs), np.mean(xs), np.std(xs, ddof=1) if len(xs) > 1 else None)
             + (min(xs), *np.quantile(xs, list(fractions.values())), max(xs))
-            for name, xs in columns.items()
+            for number, xs in enumerate(columns.values())
         ],
     )
 
