@@ -47,7 +47,7 @@ def follow_parents(parents: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add to each ``node`` its ``component``: the smallest node linked to it by ``a``-``b`` edges.
 
-    Each pass hooks every node to its smallest lower neighbour and contracts the resulting trees.
+    Each pass hooks every node to its smallest lower neighbour and merges the resulting trees.
     Finished components leave the edge list, and no node's neighbours are ever gathered.
     """
     contractions = []

@@ -12,7 +12,8 @@ def statement(name: str) -> str:
 def expand(sql: str) -> str:
     """Replace each ``$name`` with that statement as a subquery."""
     template = Template(sql)
-    return template.substitute({name: f"({statement(name)})" for name in template.get_identifiers()})
+    subqueries = {name: f"({statement(name)})" for name in template.get_identifiers()}
+    return template.substitute(subqueries)
 
 
 def statement_names() -> set[str]:

@@ -1,4 +1,4 @@
-WITH decisions AS (
+WITH bills AS $monthly_bills, decisions AS (
     SELECT customer_id, obligation_id, period, arg_min(label, seq) AS label,
            period // 100 * 12 + period % 100 + 1 AS month_no
     FROM loan_outcomes
@@ -9,5 +9,5 @@ WITH decisions AS (
 SELECT period, label, count(*) AS n_loans, count(seq) AS n_billed,
        count(*) FILTER (status = 'PAGO_MENOS') AS n_short,
        sum(paid) / nullif(sum(due), 0) AS paid_ratio
-FROM decisions LEFT JOIN $monthly_bills USING (customer_id, obligation_id, month_no)
+FROM decisions LEFT JOIN bills USING (customer_id, obligation_id, month_no)
 GROUP BY ALL

@@ -1,4 +1,4 @@
-WITH bills AS MATERIALIZED $monthly_bills, moves AS (
+WITH bills AS $monthly_bills, moves AS (
     SELECT later.cutoff // 100 AS bill_month, earlier.status AS from_status,
            later.status AS to_status, count(*) AS n_loans
     FROM bills earlier JOIN bills later USING (customer_id, obligation_id)

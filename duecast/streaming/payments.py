@@ -77,7 +77,7 @@ class MonthlyCollections(DeliveryStream):
     earlier deliveries lacks.
     """
 
-    _LEDGER_SCHEMA = """
+    _BILL_SCHEMA = """
         customer_id bigint, obligation_id bigint, cutoff bigint, product string, is_short boolean,
         due double, paid double, bill_month bigint"""
     _TOTALS_SCHEMA = """
@@ -86,7 +86,7 @@ class MonthlyCollections(DeliveryStream):
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
         super().__init__(spark, inbox, output_dir)
-        self._ledger = AppendTable(spark, f"{output_dir}/bills", self._LEDGER_SCHEMA, ["bill_month"])
+        self._ledger = AppendTable(spark, f"{output_dir}/bills", self._BILL_SCHEMA, ["bill_month"])
         self._totals = AppendTable(spark, f"{output_dir}/totals", self._TOTALS_SCHEMA)
 
     def result(self) -> DataFrame:

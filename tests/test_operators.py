@@ -35,7 +35,8 @@ def test_rows_are_numbered_without_gaps_across_partitions(spark):
 
 def test_running_totals_carry_over_from_range_to_range(spark):
     rng = random.Random(2)
-    amounts = {key: rng.choices(range(-3, 9), k=n) for key, n in {"a": 900, "b": 1, "c": 99}.items()}
+    sizes = {"a": 900, "b": 1, "c": 99}
+    amounts = {key: rng.choices(range(-3, 9), k=size) for key, size in sizes.items()}
     rows = [(key, day, x) for key, xs in amounts.items() for day, x in enumerate(xs)]
     totals = running_totals(spark.createDataFrame(rows, ["k", "day", "x"]), ["k"], ["day"], ["x"])
     assert values(totals, "k", "day", "running_x", "total_x") == [
