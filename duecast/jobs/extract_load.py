@@ -59,7 +59,7 @@ class ExtractWarehouse:
     ) -> None:
         """Load the new files of a folder; their lines count as arriving after all loaded ones."""
         last_line_id = self.files().agg(F.max("last_line_id")).first()[0] or 0
-        lines = lines_of_folder(self._spark, input_dir, patterns)
+        lines = lines_of_folder(self._spark, input_dir, patterns, all_feeds=False)
         self.load(lines.withColumn("line_id", F.col("line_id") + last_line_id), header_names)
 
     def files(self) -> DataFrame:

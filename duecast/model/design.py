@@ -70,29 +70,29 @@ class Design:
         """Sum a statistic over the patterns for several models in one pass.
 
         Model ``m`` has ``weights[m]``, the intercept last, and sees the rows of ``groups[m]``.
-        Tasks' sums are merged in a tree, so that no step receives more than ``MERGE_FAN_IN``.
+        The tasks' sums are merged in a tree, about ``MERGE_FAN_IN`` at a time. The functions that
+        run in tasks are closures over NumPy and Arrow alone, so executors need not import duecast.
         """
         sees = np.array([np.isin(range(len(self.rows)), seen) for seen in groups], float).T
         by_slot = np.ascontiguousarray(weights.T)
 
-        def pack(total):
-            if total is not None:
+        def share_of(batch):
+            slots, rows, positives = (
+                column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns
+            )
+            logits = sum(by_slot[feature] for feature in slots.T) + by_slot[-1]
+            return statistic(slots, logits, rows @ sees, positives @ sees)
+
+        def add_up(shares):
+            total = sum(shares)
+            if isinstance(total, np.ndarray):
                 yield pa.record_batch({"total": [total.tobytes()]})
 
         def sum_patterns(batches):
-            total = None
-            for batch in batches:
-                slots, rows, positives = (
-                    column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns
-                )
-                logits = sum(by_slot[feature] for feature in slots.T) + by_slot[-1]
-                share = statistic(slots, logits, rows @ sees, positives @ sees)
-                total = share if total is None else total + share
-            yield from pack(total)
+            return add_up(map(share_of, batches))
 
         def merge(batches):
-            shares = [np.frombuffer(share.as_py()) for batch in batches for share in batch["total"]]
-            yield from pack(sum(shares) if shares else None)
+            return add_up(np.frombuffer(cell.as_py()) for batch in batches for cell in batch[0])
 
         totals = self.patterns.mapInArrow(sum_patterns, "total binary")
         remaining = self.n_partitions

@@ -3,10 +3,10 @@
 Each model minimises ``c`` times the summed log loss plus half the squared weights, the intercept
 excepted. Indicators are not rescaled and classes are not reweighted.
 
-Rare categories make this problem badly conditioned: MLlib's L-BFGS needs hundreds of passes over
-the data for one model, and cross-validation needs fifty models. Newton's method needs about ten
-passes, and all the models can share them. It keeps a matrix of slots by slots per model, so it is
-used up to ``MAX_NEWTON_SLOTS`` indicators, and MLlib beyond that.
+Rare categories make this problem badly conditioned: MLlib's L-BFGS needs a hundred or more passes
+over the data for one model, and cross-validation needs fifty models. Newton's method needs about
+ten passes, and all the models can share them. It keeps a matrix of slots by slots per model, so it
+is used up to ``MAX_NEWTON_SLOTS`` indicators, and MLlib beyond that.
 """
 
 import logging
@@ -27,6 +27,8 @@ MAX_NEWTON_SLOTS = 512
 MAX_NUMBERS_PER_TASK = 4_000_000
 MAX_NEWTON_PASSES = 100
 MAX_LBFGS_PASSES = 500
+
+# Newton's method takes its last step once that promises less than this share of the objective.
 TOLERANCE = 1e-7
 
 
@@ -99,7 +101,6 @@ def _fit_by_mllib(design: Design, fit: Fit) -> np.ndarray:
         family="binomial",
         weightCol="weight",
         maxIter=MAX_LBFGS_PASSES,
-        tol=TOLERANCE,
     )
     model = estimator.fit(with_indicator_vector(design.examples(fit.groups), range(design.n_slots)))
     return np.append(model.coefficients.toArray(), model.intercept)

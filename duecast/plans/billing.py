@@ -34,11 +34,13 @@ def monthly_loans(payments: DataFrame) -> DataFrame:
     Idle rows are dropped first, so an idle month inside a history breaks it, as do two different
     dates in one month. A repeated date does not.
     """
-    newest_then_first_delivered = F.struct("cutoff", F.bitwise_not("seq"))
+    newest_then_first_delivered = F.struct(
+        "cutoff", F.bitwise_not("seq"), F.struct("seq", *PAYMENT_ATTRIBUTES).alias("payment")
+    )
     loans = _billing_dates(
         payments,
         F.count("*").alias("n_payments"),
-        F.max_by(F.struct("seq", *PAYMENT_ATTRIBUTES), newest_then_first_delivered).alias("last"),
+        F.max(newest_then_first_delivered)["payment"].alias("last"),
     )
     every_month = F.array_distinct(month_gaps(F.col("cutoffs"))) == F.array(F.lit(1).cast("bigint"))
     return loans.where(~F.col("has_undated") & every_month).select(*LOAN, "n_payments", "last.*")

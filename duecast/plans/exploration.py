@@ -121,21 +121,25 @@ def products_per_segment(payments: DataFrame) -> DataFrame:
 
 
 def preview_rows(portfolio: Portfolio, n_rows: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of each table in arrival order, as JSON."""
-    heads = union_all(
-        rows.orderBy("seq")
-        .limit(n_rows)
-        .select(
-            F.lit(name).alias("table_name"),
-            "seq",
-            F.to_json(F.struct(content_columns(rows)), {"ignoreNullFields": "false"}).alias("json"),
-        )
-        for name, rows in portfolio.tables().items()
+    """The first rows of each table in arrival order, as JSON.
+
+    Only ``seq`` is scanned in full. Its n-th lowest value then becomes a filter that the Parquet
+    reader uses to skip nearly all of the other columns' data.
+    """
+    tables = portfolio.tables()
+    limits = union_all(
+        rows.select("seq").orderBy("seq").limit(n_rows).agg(F.lit(name).alias("name"), F.max("seq"))
+        for name, rows in tables.items()
     )
+
+    def head(name: str, last_seq: int | None) -> DataFrame:
+        content = F.to_json(F.struct(content_columns(tables[name])), {"ignoreNullFields": "false"})
+        first_rows = tables[name].where(F.col("seq") <= last_seq)
+        return first_rows.select(F.lit(name).alias("table_name"), "seq", content.alias("row_json"))
+
     row_no = F.row_number().over(Window.partitionBy("table_name").orderBy("seq"))
-    return heads.select("table_name", row_no, "seq", "json").toDF(
-        "table_name", "row_no", "seq", "row_json"
-    )
+    heads = union_all(head(name, last_seq) for name, last_seq in limits.collect())
+    return heads.select("table_name", row_no.alias("row_no"), "seq", "row_json")
 
 
 def describe_numeric(portfolio: Portfolio) -> DataFrame:

@@ -33,6 +33,7 @@ def collection_worklist(scored: DataFrame, length: int = WORKLIST_LENGTH) -> Dat
     """Per office region, the customers most likely to accept, each with their best loan.
 
     Both rankings are group limits, so tasks drop the rows that cannot qualify before any shuffle.
+    For lists longer than 1,000, raise ``spark.sql.optimizer.windowGroupLimitThreshold`` to match.
     """
     best_first = [F.desc("logit"), "seq"]
     customers = first_per_key(scored.dropna(subset="customer_id"), ["customer_id"], best_first)

@@ -17,6 +17,7 @@ from duecast.functions import csv_fields
 from duecast.operators.joins import lookup_join, union_all
 from duecast.operators.ordering import running_totals
 from duecast.operators.records import first_per_key
+from duecast.sources.files import glob_paths
 from duecast.sources.schemas import FEED_TABLES, column_types
 from duecast.sources.scratch import materialize
 
@@ -31,23 +32,31 @@ def lines_of_table(extract_lines: DataFrame) -> DataFrame:
 
 
 def lines_of_folder(
-    spark: SparkSession, input_dir: str, patterns: Mapping[str, str] | None = None
+    spark: SparkSession,
+    input_dir: str,
+    patterns: Mapping[str, str] | None = None,
+    all_feeds: bool = True,
 ) -> DataFrame:
     """The lines of the five feeds' files, numbered from 1 per feed in order of file path.
 
     A feed is every file or folder in ``input_dir`` whose name starts with the feed's, unless
-    ``patterns`` gives it another glob. Large files are read in parallel blocks, so a line's
-    number is its place in its block plus the lines of the blocks before.
+    ``patterns`` gives it another glob. An absent feed is an error if ``all_feeds`` are required.
+    Large files are read in parallel blocks, so a line's number is its place in its block plus
+    the lines of the blocks before.
     """
-    globs = {feed: f"{feed}*" for feed in FEED_TABLES} | dict(patterns or {})
+    globs = {feed: f"{input_dir}/{(patterns or {}).get(feed, feed + '*')}" for feed in FEED_TABLES}
+    absent = [glob for glob in globs.values() if not glob_paths(spark, glob)]
+    if absent and (all_feeds or len(absent) == len(globs)):
+        raise FileNotFoundError(f"No extract matches {', '.join(absent)}")
     raw = union_all(
-        spark.read.text(f"{input_dir}/{glob}", lineSep="\n", recursiveFileLookup=True).select(
+        spark.read.text(glob, lineSep="\n", recursiveFileLookup=True).select(
             F.lit(feed).alias("feed"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             F.rtrim("value", F.lit("\r")).alias("line_text"),
         )
         for feed, glob in globs.items()
+        if glob not in absent
     )
     raw = materialize(raw.withColumn("serial", F.monotonically_increasing_id()), "lines")
 

@@ -19,11 +19,8 @@ with_and_without_odd_lines = pytest.mark.parametrize("data", ["sf0.01", "messy",
 
 @pytest.fixture
 def inbox(tmp_path):
-    """A folder with a header-only file for each feed."""
     folder = tmp_path / "inbox"
     folder.mkdir()
-    for feed in FEED_TABLES:
-        (folder / f"{feed}.csv").write_text(",".join(feed_columns(feed)) + "\n")
     return folder
 
 
@@ -77,17 +74,23 @@ def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, inbox, se
     (inbox / "scores.csv").write_bytes("\r\n".join(long_file).encode())
     (inbox / "scores_2.csv.gz").write_bytes(gzip.compress(b"second header\nlast line\n"))
     settings({"spark.sql.files.maxPartitionBytes": 4096})
-    lines = lines_of_folder(spark, str(inbox)).where("feed = 'scores'")
+    lines = lines_of_folder(spark, str(inbox), all_feeds=False)
     expected = [*enumerate(long_file, start=1), (1, "second header"), (2, "last line")]
     assert values(lines, "line_id", "line_no", "line_text") == [
         (line_id, *line) for line_id, line in enumerate(expected, start=1)
     ]
 
 
+def test_an_absent_extract_is_named(spark, inbox):
+    (inbox / "scores.csv").write_text("header\n")
+    with pytest.raises(FileNotFoundError, match=r"inbox/payments\*"):
+        lines_of_folder(spark, str(inbox))
+
+
 def test_a_very_long_quoted_note_is_read_whole(spark, inbox, tmp_path):
     note = 'said "later", ' * 20_000
-    with open(inbox / "payments.csv", "a") as file:
-        file.write('1,2,20230131,5,5,100,"' + note.replace('"', '""') + '"\n')
+    line = '1,2,20230131,5,5,100,"' + note.replace('"', '""') + '"'
+    (inbox / "payments.csv").write_text(",".join(feed_columns("payments")) + f"\n{line}\n")
     warehouse = ExtractWarehouse(spark, str(tmp_path / "warehouse"))
     warehouse.load_folder(str(inbox))
     assert values(warehouse.portfolio().payments, "bank_adjustment", "product") == [(note, None)]
