@@ -32,4 +32,6 @@ def pack_date(year: str, *parts: str) -> Column:
 
 def is_calendar_date(date: Column) -> Column:
     """Whether a ``YYYYMMDD`` is a day that exists; null for null."""
-    return F.when(date.isNotNull(), F.try_to_date(date.cast("string"), "yyyyMMdd").isNotNull())
+    eight_digits = date.between(10000101, 99991231)
+    parsed = F.when(eight_digits, F.try_to_date(date.cast("string"), "yyyyMMdd"))
+    return F.when(date.isNotNull(), parsed.isNotNull())

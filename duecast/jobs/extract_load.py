@@ -57,7 +57,10 @@ class ExtractWarehouse:
         patterns: Mapping[str, str] | None = None,
         header_names: Mapping[str, str] | None = None,
     ) -> None:
-        """Load the new files of a folder; their lines count as arriving after all loaded ones."""
+        """Load the new files of a folder; their lines count as arriving after all loaded ones.
+
+        Files loaded before are read and then skipped, so give each large delivery its own folder.
+        """
         last_line_id = self.files().agg(F.max("last_line_id")).first()[0] or 0
         lines = lines_of_folder(self._spark, input_dir, patterns, all_feeds=False)
         self.load(lines.withColumn("line_id", F.col("line_id") + last_line_id), header_names)

@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.dates import month_of, pack_date
@@ -22,31 +22,21 @@ def row_counts(portfolio: Portfolio, latest: LatestRecords | None = None) -> Dat
     """Per table, the rows read and the rows that its cleaning keeps."""
     portfolio.check_schemas()
     monthly = latest.payments if latest else monthly_loans(portfolio.payments)
-
-    def tally(name: str, rows: DataFrame, read: Column, kept: Column) -> DataFrame:
-        n_columns = len(content_columns(portfolio.table(name)))
-        counts = rows.agg(read, kept).select(F.lit(name), F.lit(n_columns), "*")
-        return counts.toDF("table_name", "n_columns", "rows_read", "rows_kept")
-
-    every, none = F.count("*"), F.lit(0)
-    tallies = [
-        tally("scoring_loans", portfolio.scoring, every, every),
-        tally("loan_outcomes", portfolio.outcomes, every, F.count_if(is_complete_outcome())),
-        tally("loan_payments", portfolio.payments, every, none),
-        tally("loan_payments", monthly, none, sum_or_zero("n_payments")),
-        # The struct makes a null id count as a value.
-        tally(
-            "customer_profiles",
-            portfolio.profiles,
-            every,
-            F.count_distinct(F.struct("customer_id")),
-        ),
-        tally("loan_scores", portfolio.scores, every, every),
-    ]
-    return (
-        union_all(tallies)
-        .groupBy("table_name", "n_columns")
-        .agg(F.sum("rows_read").alias("rows_read"), F.sum("rows_kept").alias("rows_kept"))
+    n_rows = F.count("*")
+    kept = {
+        "scoring_loans": portfolio.scoring.agg(n_rows),
+        "loan_outcomes": portfolio.outcomes.where(is_complete_outcome()).agg(n_rows),
+        "loan_payments": monthly.agg(sum_or_zero("n_payments")),
+        "customer_profiles": portfolio.profiles.select("customer_id").distinct().agg(n_rows),
+        "loan_scores": portfolio.scores.agg(n_rows),
+    }
+    return union_all(
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(len(content_columns(rows))).alias("n_columns"),
+            n_rows.alias("rows_read"),
+        ).withColumn("rows_kept", kept[name].scalar())
+        for name, rows in portfolio.tables().items()
     )
 
 

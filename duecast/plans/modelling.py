@@ -1,4 +1,4 @@
-"""Training the take-up classifier on a portfolio, and judging it in several ways."""
+"""Training the take-up classifier on a portfolio, and measuring it in several ways."""
 
 import logging
 from dataclasses import dataclass

@@ -195,35 +195,51 @@ def _parse(
     columns: Mapping[str, str],
     header_names: Mapping[str, str],
 ) -> DataFrame:
-    names = sorted(columns, key=columns.get)
-    wanted = F.lit([header_names.get(name, name) for name in names])
+    by_type = sorted(columns, key=columns.get)
+    wanted = F.lit([header_names.get(name, name) for name in by_type])
+
+    # All columns of one type are read in one loop. Spelled out column by column, the generated
+    # code outgrows what the JVM compiles.
+    arrays, values, unreadable = {}, {}, []
+    for kind, same_kind in groupby(by_type, key=columns.get):
+        names = list(same_kind)
+        texts, array = F.slice("texts", len(values) + 1, len(names)), f"as_{kind}"
+        arrays[array] = texts if kind == "string" else csv_fields.read_numbers(texts, kind)
+        values |= {name: F.col(array)[place] for place, name in enumerate(names)}
+        unreadable.append(F.zip_with(texts, array, lambda x, y: x.isNotNull() & y.isNull()))
+
+    rows = _bind_fields(lines, headers, wanted).withColumns(arrays)
+    return _with_status(rows.withColumn("is_unreadable", F.concat(*unreadable)), wanted).select(
+        *FILE,
+        "line_id",
+        "line_no",
+        "status",
+        "at_fault",
+        F.when(F.col("status") != "accepted", F.col("line_text")).alias("line_text"),
+        *(values[name].alias(name) for name in columns),
+    )
+
+
+def _bind_fields(lines: DataFrame, headers: DataFrame, wanted: Column) -> DataFrame:
+    """Add a line's ``fields``, its ``texts`` under the wanted names, and the ``missing`` names."""
+    places = F.transform(wanted, lambda name: F.array_position("names", name).cast("int") - 1)
     layouts = headers.select(
         "file",
         "header_id",
         F.size("names").alias("width"),
         F.array_except(wanted, "names").alias("missing"),
-        F.transform(wanted, lambda name: F.array_position("names", name) - 1)
-        .cast("array<int>")
-        .alias("places"),
+        places.alias("places"),
     )
-    rows = (
+    return (
         lookup_join(lines, layouts, ["file"])
         .withColumn("missing", F.coalesce("missing", wanted))
         .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
         .withColumn("texts", _values(F.transform("places", lambda place: F.get("fields", place))))
     )
 
-    # All columns of one type are read in one loop. Spelled out column by column, the generated
-    # code outgrows what the JVM compiles and runs several times slower.
-    typed, values, unreadable = {}, {}, []
-    for kind, same_kind in groupby(names, key=columns.get):
-        group = list(same_kind)
-        texts, parsed = F.slice("texts", len(values) + 1, len(group)), f"as_{kind}"
-        typed[parsed] = texts if kind == "string" else csv_fields.read_numbers(texts, kind)
-        values |= {name: F.col(parsed)[place] for place, name in enumerate(group)}
-        unreadable.append(F.zip_with(texts, parsed, lambda x, y: x.isNotNull() & y.isNull()))
-    rows = rows.withColumns(typed).withColumn("is_unreadable", F.concat(*unreadable))
 
+def _with_status(rows: DataFrame, wanted: Column) -> DataFrame:
+    """Add the first ``status`` that applies to a line, and the column names ``at_fault``."""
     status = (
         F.when(F.col("line_id") == F.col("header_id"), "header")
         .when(F.col("line_text") == "", "blank")
@@ -235,12 +251,5 @@ def _parse(
     at_fault = F.when(F.col("status").isin("header", "missing_column"), F.col("missing")).when(
         F.col("status") == "bad_number", F.filter(wanted, lambda _, i: F.col("is_unreadable")[i])
     )
-    return rows.withColumn("status", status).select(
-        *FILE,
-        "line_id",
-        "line_no",
-        "status",
-        F.when(F.col("status") != "accepted", F.col("line_text")).alias("line_text"),
-        F.nullif(F.array_join(at_fault, ", "), F.lit("")).alias("at_fault"),
-        *(values[name].alias(name) for name in columns),
-    )
+    listed = F.nullif(F.array_join(at_fault, ", "), F.lit(""))
+    return rows.withColumn("status", status).withColumn("at_fault", listed)

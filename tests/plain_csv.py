@@ -59,10 +59,10 @@ def files(data_dir: str) -> dict[tuple[str, int], tuple[list[str], list[dict]]]:
     return result
 
 
-def judged_lines(data_dir: str) -> list[dict]:
+def parsed_lines(data_dir: str) -> list[dict]:
     """The non-header lines of the five feeds, each with its ``status`` and typed ``values``."""
     return [
-        line | _judge(line["line_text"], names, feed_columns(feed))
+        line | _parse(line["line_text"], names, feed_columns(feed))
         for (feed, _), (names, lines) in files(data_dir).items()
         if feed in FEED_TABLES
         for line in lines
@@ -81,7 +81,7 @@ def inferred_type(texts: list[str]) -> str:
     return "double" if all_read_as("double") else "string"
 
 
-def _judge(text: str, names: list[str], columns: dict[str, str]) -> dict:
+def _parse(text: str, names: list[str], columns: dict[str, str]) -> dict:
     fields = split(text)
     if not text:
         return {"status": "blank"}

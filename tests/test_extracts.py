@@ -26,7 +26,7 @@ def inbox(tmp_path):
 
 @with_and_without_odd_lines
 def test_a_load_accounts_for_every_line(spark, folders, tmp_path, data):
-    lines = plain_csv.judged_lines(folders[data])
+    lines = plain_csv.parsed_lines(folders[data])
     counts = Counter((line["feed"], line["file_id"], line["status"]) for line in lines)
     report = loading.load_extract_files(spark, folders[data], str(tmp_path))
     assert_same_rows(
@@ -47,12 +47,12 @@ def test_a_load_accounts_for_every_line(spark, folders, tmp_path, data):
 @with_and_without_odd_lines
 def test_payment_lines_become_typed_rows(spark, folders, as_if_large, data):
     rows = loading.load_payment_files(spark, folders[data])
-    assert values(rows) == _accepted(plain_csv.judged_lines(folders[data]), "payments")
+    assert values(rows) == _accepted(plain_csv.parsed_lines(folders[data]), "payments")
 
 
 def test_the_dry_run_lists_the_lines_that_a_load_rejects(spark, folders):
     rows = loading.rejected_extract_lines(spark, folders["messy"])
-    expected = _rejected(plain_csv.judged_lines(folders["messy"]))
+    expected = _rejected(plain_csv.parsed_lines(folders["messy"]))
     assert values(rows, "line_id", "line_text", "reason") == expected
 
 

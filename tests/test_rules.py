@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duecast import MissingColumnsError, Portfolio
 from duecast.functions import metrics
 from duecast.functions.bands import age_band, payment_status, probability_band
+from duecast.functions.dates import is_calendar_date
 from duecast.plans import billing, cleaning, features
 from duecast.sources.schemas import conform
 from tests.support import portfolio, table, values
@@ -42,6 +43,12 @@ def test_band_edges(spark, band, cases):
     assert [(x, got) for x, expected, got in banded.collect() if got != expected] == []
 
 
+def test_only_days_that_exist_are_calendar_dates(spark):
+    cases = {20240229: True, 20230229: False, 20231301: False, 2023011: False, 202301310: False}
+    dates = spark.createDataFrame([(date,) for date in [*cases, None]], "date long")
+    assert dict(values(dates.select("date", is_calendar_date(dates.date)))) == cases | {None: None}
+
+
 def test_cadence_and_the_monthly_rule(spark):
     histories = [
         ([20230131], None, 0),
