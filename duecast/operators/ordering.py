@@ -1,4 +1,4 @@
-"""Row numbers and running totals over more rows than one task can sort.
+"""Row numbers and running aggregates over more rows than one task can sort.
 
 A window sends a whole group to one task. These operators cut the ordered rows into ranges
 instead, work within each range, and add what the earlier ranges hold. The ranges come from
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duecast.sources.scratch import materialize, small_table
@@ -51,10 +51,7 @@ def running_totals(
 
     Keys and summed columns must not be null, and ``order`` must be total within a key.
     """
-    ranges = materialize(
-        rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()),
-        "ranges",
-    )
+    ranges = _in_ranges(rows, [*keys, *order])
     range_key = [*keys, "_range"]
     sums = ranges.groupBy(range_key).agg(*(F.sum(name).alias(name) for name in columns))
     all_ranges = Window.partitionBy(*keys)
@@ -64,7 +61,44 @@ def running_totals(
         *((F.sum(name).over(so_far) - F.col(name)).alias(f"running_{name}") for name in columns),
         *(F.sum(name).over(all_ranges).alias(f"total_{name}") for name in columns),
     )
-    within = Window.partitionBy(range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return ranges.join(carried, range_key).withColumns(
+    within = _up_to_current_row(range_key, order)
+    totals = ranges.join(carried, range_key).withColumns(
         {f"running_{name}": F.col(f"running_{name}") + F.sum(name).over(within) for name in columns}
     )
+    return totals.drop("_range")
+
+
+def running_max(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], column: str, name: str
+) -> DataFrame:
+    """Add the greatest ``column`` so far, current row included, within each non-null key.
+
+    Only a range's first and last keys can reach into other ranges, so what is carried over, and
+    broadcast, is at most one row per range however many keys there are.
+    """
+    ranges = _in_ranges(rows, [*keys, *order])
+    range_key = [*keys, "_range"]
+    first_key = F.min(F.struct(*keys, F.lit(None).cast(rows.schema[column].dataType).alias(column)))
+    last_key_with_its_max = F.max(F.struct(*keys, column))
+    by_range = Window.partitionBy(*keys).orderBy("_range")
+    earlier = by_range.rangeBetween(Window.unboundedPreceding, -1)
+    carried = (
+        ranges.groupBy("_range")
+        .agg(F.array(first_key, last_key_with_its_max).alias("ends"))
+        .select("_range", F.inline("ends"))
+        .select(*range_key, F.max(column).over(earlier).alias("_carried"))
+        .dropna()
+        .distinct()
+    )
+    so_far = F.greatest("_carried", F.max(column).over(_up_to_current_row(range_key, order)))
+    joined = ranges.join(F.broadcast(carried), range_key, "left")
+    return joined.select(*rows.columns, so_far.alias(name))
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    return materialize(ranges, "ranges")
+
+
+def _up_to_current_row(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

@@ -1,7 +1,7 @@
 """When loans are billed: cadence, the monthly-history rule, breaks and late deliveries.
 
-These plans reduce a loan to its distinct cut-off dates before the shuffle. The calendar bounds
-that set, however many rows the loan has.
+Cadence is read from a loan's distinct cut-off dates, which are gathered before the shuffle. The
+calendar bounds that set, however many rows the loan has.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from duecast.functions.bands import payment_status
 from duecast.functions.cadence import cadence_label, constant_gap, month_gaps, months_between_dates
 from duecast.operators.joins import lookup_join
+from duecast.operators.ordering import running_max
 from duecast.plans.cleaning import active_payments, all_present, clean_payments, is_idle_payment
 from duecast.sources.schemas import LOAN, column_types
 
@@ -88,34 +89,16 @@ def billing_breaks(payments: DataFrame) -> DataFrame:
 
 
 def late_payment_rows(payments: DataFrame) -> DataFrame:
-    """The rows that arrived after a newer bill of the same loan.
-
-    What a loan had received before any row follows from when each of its dates first arrived. So
-    rows are compared with that short list rather than with each other in a window, and only for
-    the loans that have a late row at all.
-    """
-    rows = payments.where(all_present(*LOAN, "cutoff")).select("seq", *LOAN, "cutoff")
-    arrival = F.struct("cutoff", "first_seq", "last_seq")
-    loans = (
-        rows.groupBy(*LOAN, "cutoff")
-        .agg(F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
-        .groupBy(LOAN)
-        .agg(F.sort_array(F.collect_list(arrival)).alias("arrivals"))
-    )
-    overtaken = F.filter(
-        "arrivals", lambda date, i: date.last_seq > F.get("arrivals", i + 1).first_seq
-    )
-    received = F.filter("arrivals", lambda date: date.first_seq < F.col("seq")).cutoff
-    return (
-        lookup_join(rows, loans.where(F.size(overtaken) > 0), LOAN, "inner")
-        .withColumn("newest_cutoff", F.array_max(received))
-        .where(F.col("cutoff") < F.col("newest_cutoff"))
-        .select(
-            *rows.columns,
-            "newest_cutoff",
-            months_between_dates(F.col("cutoff"), F.col("newest_cutoff")).alias("months_late"),
-            F.array_contains(received, F.col("cutoff")).alias("seen_before"),
-        )
+    """The rows that arrived after a newer bill of the same loan, and whether they are resends."""
+    bill = [*LOAN, "cutoff"]
+    cutoff, newest = F.col("cutoff"), F.col("newest_cutoff")
+    rows = payments.where(all_present(*bill)).select("seq", *bill)
+    late = running_max(rows, LOAN, ["seq"], "cutoff", "newest_cutoff").where(cutoff < newest)
+    first_sent = rows.groupBy(bill).agg(F.min("seq").alias("first_seq"))
+    return lookup_join(late, first_sent, bill).select(
+        *late.columns,
+        months_between_dates(cutoff, newest).alias("months_late"),
+        (F.col("first_seq") < F.col("seq")).alias("seen_before"),
     )
 
 

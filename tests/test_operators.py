@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from duecast.operators.graphs import connected_components, follow_parents
 from duecast.operators.joins import lookup_join
-from duecast.operators.ordering import number_rows, running_totals
+from duecast.operators.ordering import number_rows, running_max, running_totals
 from duecast.operators.quantiles import summarize
 from duecast.operators.splits import split_off_test, stratified_folds
 from tests.support import assert_same_rows, values
@@ -46,6 +46,19 @@ def test_running_totals_carry_over_from_range_to_range(spark):
     ]
 
 
+def test_a_running_maximum_carries_over_only_within_its_key(spark):
+    rng = random.Random(6)
+    series = [rng.choices(range(999), k=size) for size in [3] * 30 + [700, 1, 400] + [2] * 40]
+    series[30][5] = 1000
+    rows = [(key, day, x) for key, xs in enumerate(series) for day, x in enumerate(xs)]
+    peaks = running_max(spark.createDataFrame(rows, ["k", "day", "x"]), ["k"], ["day"], "x", "peak")
+    assert values(peaks, "k", "day", "peak") == [
+        (key, day, peak)
+        for key, xs in enumerate(series)
+        for day, peak in enumerate(accumulate(xs, max))
+    ]
+
+
 @pytest.mark.parametrize("accuracy", [10, 50, 2000])
 def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     rng = np.random.default_rng(3)

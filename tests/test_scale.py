@@ -64,7 +64,9 @@ def largest_task_share(rows) -> float:
 @pytest.mark.parametrize("name", ROW_LEVEL_QUERIES)
 def test_rows_stay_distributed_and_in_the_jvm(spark, folders, name):
     plan = executed_plan(catalog()[name](spark, folders["sf0.001"]))
-    assert not re.findall("SinglePartition|Cartesian|Broadcast|EvalPython|InPandas|InArrow", plan)
+    assert not re.findall("SinglePartition|Cartesian|NestedLoop|EvalPython|InPandas|InArrow", plan)
+    # A running maximum broadcasts its carry-over of one row per range. Nothing else is forced.
+    assert plan.count("BroadcastExchange") == (1 if name == "late_payment_rows" else 0)
 
 
 def test_the_last_payment_takes_one_shuffle_of_only_the_columns_it_needs(spark, folders):
