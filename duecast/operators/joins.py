@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_PREFILTER_KEYS = 500_000
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
@@ -31,5 +33,20 @@ def lookup_join(
     )
 
 
+def prefilter(tables: Iterable[DataFrame], wanted: DataFrame) -> list[DataFrame]:
+    """Drop, at the scan, the rows that match no row of ``wanted`` in the columns they share.
+
+    This only saves work for a join that follows. It broadcasts ``wanted``, so if that has more
+    than ``MAX_PREFILTER_KEYS`` rows the tables are returned whole.
+    """
+    if wanted.count() > MAX_PREFILTER_KEYS:
+        return list(tables)
+    keys = F.broadcast(wanted)
+    return [
+        rows.join(keys, [name for name in wanted.columns if name in rows.columns], "left_semi")
+        for rows in tables
+    ]
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda union, part: union.unionByName(part), parts)

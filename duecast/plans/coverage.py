@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from duecast.functions.dates import month_of, pack_date
 from duecast.functions.numbers import count_copies, sum_or_zero
-from duecast.operators.joins import lookup_join, union_all
+from duecast.operators.joins import lookup_join, prefilter, union_all
 from duecast.plans.billing import monthly_loans, payment_cadence
 from duecast.plans.cleaning import active_payments, all_present, is_complete_outcome
-from duecast.plans.features import LatestRecords, training_loans
+from duecast.plans.features import HISTORY_TABLES, LatestRecords, training_loans
 from duecast.sources.portfolio import Portfolio
 from duecast.sources.schemas import LOAN, content_columns
 
@@ -101,15 +101,16 @@ def training_funnel(portfolio: Portfolio) -> DataFrame:
 
 def scoring_coverage(portfolio: Portfolio) -> DataFrame:
     """The loans to classify, counted by which of the four sources know them."""
-    portfolio.check_schemas()
+    history = portfolio.tables(HISTORY_TABLES).values()
+    outcomes, payments, scores, profiles = prefilter(history, portfolio.scoring.select(LOAN))
     loans = portfolio.scoring.groupBy(LOAN).agg(F.count("*").alias("copies"))
     for flag, rows in {
-        "has_outcome": portfolio.outcomes.where(is_complete_outcome()),
-        "has_payment": monthly_loans(portfolio.payments),
-        "has_score": portfolio.scores,
+        "has_outcome": outcomes.where(is_complete_outcome()),
+        "has_payment": monthly_loans(payments),
+        "has_score": scores,
     }.items():
         loans = loans.join(_presence(rows, LOAN, flag), LOAN, "left")
-    profiled = _presence(portfolio.profiles, ["customer_id"], "has_profile")
+    profiled = _presence(profiles, ["customer_id"], "has_profile")
     return (
         lookup_join(loans, profiled, ["customer_id"])
         .fillna(False)

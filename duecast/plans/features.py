@@ -1,6 +1,7 @@
 """The tables that the model learns from and is applied to, and their 16 categorical features."""
 
-from dataclasses import dataclass, fields
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from duecast.concurrency import map_concurrently
 from duecast.functions.bands import age_band, payment_status, probability_band
 from duecast.functions.dates import month_of, pack_date
 from duecast.functions.text import composite_id
-from duecast.operators.joins import lookup_join
+from duecast.operators.joins import lookup_join, prefilter
 from duecast.operators.records import first_per_key, latest_before, latest_per_key, timeline
 from duecast.plans import cleaning
 from duecast.plans.billing import PAYMENT_ATTRIBUTES, monthly_loans
@@ -41,8 +42,7 @@ FEATURES = [
 _ATTRIBUTES = [*OUTCOME_ATTRIBUTES, *PAYMENT_ATTRIBUTES, *PROFILE_ATTRIBUTES, *SCORE_ATTRIBUTES]
 
 
-@dataclass(frozen=True)
-class LatestRecords:
+class LatestRecords(NamedTuple):
     """What is currently known: one row per loan in each table, per customer in ``profiles``."""
 
     outcomes: DataFrame
@@ -51,23 +51,23 @@ class LatestRecords:
     profiles: DataFrame
 
     @classmethod
-    def of(cls, portfolio: Portfolio) -> "LatestRecords":
-        portfolio.check_schemas(HISTORY_TABLES)
+    def of(cls, portfolio: Portfolio, needed_for: DataFrame | None = None) -> "LatestRecords":
+        """The records of all loans, or at least of the loans in ``needed_for``."""
+        history = portfolio.tables(HISTORY_TABLES).values()
+        if needed_for is not None:
+            history = prefilter(history, needed_for.select(LOAN))
+        outcomes, payments, scores, profiles = history
         return cls(
-            outcomes=cleaning.latest_outcomes(portfolio.outcomes).drop("seq"),
-            payments=monthly_loans(portfolio.payments).drop("seq"),
-            scores=cleaning.latest_scores(portfolio.scores).drop("seq"),
-            profiles=cleaning.latest_profiles(portfolio.profiles).drop("seq"),
+            outcomes=cleaning.latest_outcomes(outcomes).drop("seq"),
+            payments=monthly_loans(payments).drop("seq"),
+            scores=cleaning.latest_scores(scores).drop("seq"),
+            profiles=cleaning.latest_profiles(profiles).drop("seq"),
         )
 
     def materialized(self) -> "LatestRecords":
         """The same records computed once, for callers that use them more than once."""
-        tables = map_concurrently(
-            self.outcomes.sparkSession,
-            lambda field: materialize(getattr(self, field.name), f"latest-{field.name}"),
-            fields(self),
-        )
-        return LatestRecords(*tables)
+        store = partial(materialize, purpose="latest-records")
+        return self._make(map_concurrently(self.outcomes.sparkSession, store, self))
 
 
 def training_loans(latest: LatestRecords) -> DataFrame:

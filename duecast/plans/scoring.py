@@ -17,7 +17,7 @@ N_REASONS = 3
 
 def score_loans(portfolio: Portfolio, scorecard: Scorecard) -> DataFrame:
     """Every loan to classify with its customer, features, logit, probability and prediction."""
-    latest = LatestRecords.of(portfolio)
+    latest = LatestRecords.of(portfolio, needed_for=portfolio.scoring)
     return scorecard.score(scoring_features(portfolio.scoring, latest, "customer_id"))
 
 
@@ -25,8 +25,8 @@ def prediction_reasons(
     portfolio: Portfolio, scorecard: Scorecard, n_reasons: int = N_REASONS
 ) -> DataFrame:
     """The features that weigh most in each loan's score."""
-    rows = scoring_features(portfolio.scoring, LatestRecords.of(portfolio))
-    return scorecard.reasons(rows, n_reasons)
+    latest = LatestRecords.of(portfolio, needed_for=portfolio.scoring)
+    return scorecard.reasons(scoring_features(portfolio.scoring, latest), n_reasons)
 
 
 def collection_worklist(scored: DataFrame, length: int = WORKLIST_LENGTH) -> DataFrame:

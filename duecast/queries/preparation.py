@@ -60,7 +60,8 @@ def training_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan to classify with its latest outcome, payment, profile and scores, if any."""
     portfolio = Portfolio.from_folder(spark, data_dir)
-    return features.scoring_table(portfolio.scoring, LatestRecords.of(portfolio))
+    latest = LatestRecords.of(portfolio, needed_for=portfolio.scoring)
+    return features.scoring_table(portfolio.scoring, latest)
 
 
 def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and the same 16 features of every loan to classify."""
     portfolio = Portfolio.from_folder(spark, data_dir)
-    return features.scoring_features(portfolio.scoring, LatestRecords.of(portfolio))
+    latest = LatestRecords.of(portfolio, needed_for=portfolio.scoring)
+    return features.scoring_features(portfolio.scoring, latest)
 
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duecast.functions.dates import month_number
 from duecast.model.scorecard import Scorecard
+from duecast.operators.joins import prefilter
 from duecast.plans.cleaning import all_present, is_labelled
 from duecast.plans.features import LatestRecords, scoring_features
 from duecast.sources.portfolio import Portfolio
@@ -43,14 +44,7 @@ class RequestScoring(DeliveryStream):
         return {"predictions": commit_per_delivery(requests, self._predictions, self._score)}
 
     def _score(self, requests: DataFrame, delivery_no: int) -> DataFrame:
-        # An outer join cannot broadcast the requests, but these semi-joins can, so a small
-        # delivery scans the history without shuffling it.
-        relevant = LatestRecords(
-            outcomes=self._latest.outcomes.join(requests, LOAN, "left_semi"),
-            payments=self._latest.payments.join(requests, LOAN, "left_semi"),
-            scores=self._latest.scores.join(requests, LOAN, "left_semi"),
-            profiles=self._latest.profiles.join(requests, "customer_id", "left_semi"),
-        )
+        relevant = LatestRecords(*prefilter(self._latest, requests.select(LOAN)))
         scored = self._scorecard.score(scoring_features(requests, relevant))
         return scored.select("seq", "id", "probability", "prediction")
 

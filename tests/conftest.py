@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from duecast.operators import joins
 from tests.messy import messy_tables
 from tests.support import write_tables
 
@@ -51,8 +52,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
+def as_if_large(settings, monkeypatch):
     """Plan as for large tables: nothing is broadcast, and shuffles keep all their partitions."""
+    monkeypatch.setattr(joins, "MAX_PREFILTER_KEYS", 0)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,

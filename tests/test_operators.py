@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from duecast.operators import joins
 from duecast.operators.graphs import connected_components, follow_parents
-from duecast.operators.joins import lookup_join
+from duecast.operators.joins import lookup_join, prefilter
 from duecast.operators.ordering import number_rows, running_max, running_totals
 from duecast.operators.quantiles import summarize
 from duecast.operators.splits import split_off_test, stratified_folds
@@ -146,6 +147,14 @@ def test_components_of_a_shuffled_chain_a_star_and_a_random_graph(spark):
     assert values(found) == [(node, min(group)) for node, group in members.items()]
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(3, [(2,)]), (2, [(0,), (1,), (2,)])])
+def test_a_prefilter_applies_only_while_its_keys_are_few(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_PREFILTER_KEYS", limit)
+    wanted = spark.createDataFrame([(2, 7), (2, None), (None, 8)], "id long, other long")
+    (narrowed,) = prefilter([spark.range(3)], wanted)
+    assert values(narrowed) == kept
+
+
 def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="same types"):
         lookup_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])
