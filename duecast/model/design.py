@@ -1,4 +1,4 @@
-"""Training rows in the form that the solvers read.
+"""Training rows in the form that the models are fitted on.
 
 All features are categorical, so many rows are alike. They are collapsed into patterns, one per
 distinct combination of categories, with counts of rows and of positive labels. Counts are kept per
@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,17 +56,16 @@ class Design:
                 f" labelled 0 and {positives} labelled 1"
             )
 
-    def examples(self, groups: Sequence[int]) -> DataFrame:
-        """The given groups as ``slots``, ``label`` and ``weight``, for MLlib's estimators."""
-        rows = sum(F.col("rows")[group] for group in groups)
-        positives = sum(F.col("positives")[group] for group in groups)
-        by_label = F.posexplode(F.array(rows - positives, positives)).alias("label", "weight")
-        return self.patterns.select("slots", by_label).where(F.col("weight") > 0)
+    def most_frequent_slots(self, n: int) -> list[int]:
+        if self.n_slots <= n:
+            return list(range(self.n_slots))
+        top = self.vocabulary.orderBy(F.desc("n_rows"), "slot").limit(n)
+        return [row.slot for row in top.select("slot").collect()]
 
     def total(
         self, statistic: Statistic, weights: np.ndarray, groups: Sequence[Sequence[int]]
     ) -> np.ndarray:
-        """Sum a statistic over the patterns for several models in one pass.
+        """Sum a statistic over the patterns for several models in one pass, as a flat array.
 
         Model ``m`` has ``weights[m]``, the intercept last, and sees the rows of ``groups[m]``.
         The tasks' sums are merged in a tree, about ``MERGE_FAN_IN`` at a time. The functions that
@@ -99,8 +97,7 @@ class Design:
         while remaining > MERGE_FAN_IN:
             remaining = math.ceil(remaining / MERGE_FAN_IN)
             totals = totals.repartition(remaining).mapInArrow(merge, "total binary")
-        shares = (np.frombuffer(share.as_py()) for share in totals.toArrow()["total"])
-        return sum(shares).reshape(len(weights), -1)
+        return sum(np.frombuffer(share.as_py()) for share in totals.toArrow()["total"])
 
 
 @contextmanager
@@ -142,12 +139,6 @@ def open_design(
         patterns.unpersist()
 
 
-def with_indicator_vector(rows: DataFrame, slots: Sequence[int]) -> DataFrame:
-    """Add MLlib's sparse ``features`` vector, with one indicator for each of the given slots."""
-    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, slots)), "slots", "features")
-    return vectorizer.transform(rows.withColumn("slots", F.col("slots").cast("array<string>")))
-
-
 def _partitions_for(n_patterns: int, n_cores: int) -> int:
     """Use every core as long as tasks stay worth starting, and more once they grow too large."""
     worthwhile = min(n_cores, n_patterns // MIN_PATTERNS_PER_TASK)

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.model.categories import one_hot_slots
-from duecast.model.design import open_design, with_indicator_vector
+from duecast.model.design import open_design
 from duecast.model.training import SEED
 
 N_TREES = 40
@@ -30,7 +31,7 @@ class Forest:
         """Add ``probability`` of label 1 and ``prediction``; unseen categories set no indicator."""
         encoded = one_hot_slots(rows, self.vocabulary, self.features)
         probability = vector_to_array(F.col("probability"))[1]
-        return self.model.transform(with_indicator_vector(encoded, self.slots)).select(
+        return self.model.transform(_with_indicator_vector(encoded, self.slots)).select(
             *rows.columns,
             probability.alias("probability"),
             (probability > 0.5).cast("int").alias("prediction"),
@@ -64,5 +65,17 @@ def fit_forest(
             weightCol="weight",
             seed=seed,
         )
-        model = estimator.fit(with_indicator_vector(design.examples([0]), slots))
+        model = estimator.fit(_with_indicator_vector(_weighted_examples(design.patterns), slots))
     return Forest(model, features, design.vocabulary, slots)
+
+
+def _weighted_examples(patterns: DataFrame) -> DataFrame:
+    rows, positives = F.col("rows")[0], F.col("positives")[0]
+    by_label = F.posexplode(F.array(rows - positives, positives)).alias("label", "weight")
+    return patterns.select("slots", by_label).where(F.col("weight") > 0)
+
+
+def _with_indicator_vector(rows: DataFrame, slots: Sequence[int]) -> DataFrame:
+    """Add MLlib's sparse ``features`` vector, with one indicator for each of the given slots."""
+    vectorizer = CountVectorizerModel.from_vocabulary(list(map(str, slots)), "slots", "features")
+    return vectorizer.transform(rows.withColumn("slots", F.col("slots").cast("array<string>")))

@@ -4,33 +4,37 @@ Each model minimises ``c`` times the summed log loss plus half the squared weigh
 excepted. Indicators are not rescaled and classes are not reweighted.
 
 Rare categories make this problem badly conditioned: MLlib's L-BFGS needs a hundred or more passes
-over the data for one model, and cross-validation needs fifty models. Newton's method needs about
-ten passes, and all the models can share them. It keeps a matrix of slots by slots per model, so it
-is used up to ``MAX_NEWTON_SLOTS`` indicators, and MLlib beyond that.
+over the data for one model, its line search can fail when many categories occur only once, and
+cross-validation needs fifty models. Here Spark sums the derivatives of all the models in the same
+pass, and Newton's method needs about ten such passes.
+
+Curvature is kept as a full matrix for the ``MAX_DENSE_SLOTS`` most frequent indicators only. If
+there are more, further passes refine each step by conjugate gradients.
 """
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
 
-from duecast.concurrency import map_concurrently
-from duecast.model.design import Design, with_indicator_vector
+from duecast.model.design import Design
 
 log = logging.getLogger(__name__)
 
-MAX_NEWTON_SLOTS = 512
+MAX_DENSE_SLOTS = 192
 MAX_NUMBERS_PER_TASK = 4_000_000
-MAX_NEWTON_PASSES = 100
-MAX_LBFGS_PASSES = 500
+MAX_NEWTON_STEPS = 100
+MAX_REFINEMENTS = 20
 
 # Newton's method takes its last step once that promises less than this share of the objective.
 TOLERANCE = 1e-7
 
+# A linear map applied to one vector per model.
+LinearMap = Callable[[np.ndarray], np.ndarray]
+
 
 class Fit(NamedTuple):
     """One model to fit: its inverse penalty strength and the groups of rows it learns from."""
@@ -67,11 +71,9 @@ class Evaluation(NamedTuple):
 
 def fit_weights(design: Design, fits: Sequence[Fit]) -> list[np.ndarray]:
     """Per fit, one weight per slot and then the intercept. Every fit must see both labels."""
-    if design.n_slots > MAX_NEWTON_SLOTS:
-        spark = design.patterns.sparkSession
-        return map_concurrently(spark, lambda fit: _fit_by_mllib(design, fit), fits)
-    per_pass = MAX_NUMBERS_PER_TASK // (design.n_slots + 1) ** 2
-    return [model for some in batched(fits, per_pass) for model in _fit_by_newton(design, some)]
+    dense = np.array([*design.most_frequent_slots(MAX_DENSE_SLOTS), design.n_slots])
+    per_pass = max(MAX_NUMBERS_PER_TASK // (len(dense) ** 2 + 2 * design.n_slots), 1)
+    return [model for some in batched(fits, per_pass) for model in _newton(design, some, dense)]
 
 
 def evaluate(
@@ -89,24 +91,12 @@ def evaluate(
     per_pass = max(MAX_NUMBERS_PER_TASK // (design.n_slots + 1), 1)
     for some in batched(zip(weights, groups), per_pass):
         models, seen = np.array([model for model, _ in some]), [[group] for _, group in some]
-        evaluations += map(Evaluation._make, design.total(outcomes, models, seen).tolist())
+        totals = design.total(outcomes, models, seen).reshape(len(some), -1)
+        evaluations += map(Evaluation._make, totals.tolist())
     return evaluations
 
 
-def _fit_by_mllib(design: Design, fit: Fit) -> np.ndarray:
-    # MLlib averages the loss over the rows, so its penalty shrinks with their number.
-    estimator = LogisticRegression(
-        regParam=1 / (fit.c * sum(design.label_counts(fit.groups))),
-        standardization=False,
-        family="binomial",
-        weightCol="weight",
-        maxIter=MAX_LBFGS_PASSES,
-    )
-    model = estimator.fit(with_indicator_vector(design.examples(fit.groups), range(design.n_slots)))
-    return np.append(model.coefficients.toArray(), model.intercept)
-
-
-def _fit_by_newton(design: Design, fits: Sequence[Fit]) -> np.ndarray:
+def _newton(design: Design, fits: Sequence[Fit], dense: np.ndarray) -> np.ndarray:
     """Newton's method with step halving; each pass serves all the models that still move."""
     penalties = np.outer([1 / fit.c for fit in fits], [1] * design.n_slots + [0])
     weights, steps = np.zeros_like(penalties), np.zeros_like(penalties)
@@ -114,51 +104,123 @@ def _fit_by_newton(design: Design, fits: Sequence[Fit]) -> np.ndarray:
         negatives, positives = design.label_counts(fit.groups)
         weights[model, -1] = math.log(positives / negatives)
     lowest = np.full(len(fits), np.inf)
-    moving = list(range(len(fits)))
-
-    for _ in range(MAX_NEWTON_PASSES):
-        trials = weights[moving] - steps[moving]
-        derivatives = _loss_derivatives(design, trials, [fits[model].groups for model in moving])
-        for model, trial, loss, gradient, curvature in zip(list(moving), trials, *derivatives):
-            objective = loss + penalties[model] @ trial**2 / 2
-            if objective > lowest[model]:
-                steps[model] /= 2
-                continue
-            weights[model], lowest[model] = trial, objective
-            gradient = gradient + penalties[model] * trial
-            # A feature's indicators add up to the intercept's. On billions of rows a weak penalty
-            # no longer keeps the system solvable, so the diagonal gets a little more.
-            diagonal = penalties[model] + 1e-10 * curvature.diagonal()
-            steps[model] = np.linalg.solve(curvature + np.diag(diagonal), gradient)
-            if gradient @ steps[model] <= 2 * TOLERANCE * objective:
-                weights[model] -= steps[model]
-                moving.remove(model)
-        if not moving:
+    moving = np.arange(len(fits))
+
+    for _ in range(MAX_NEWTON_STEPS):
+        trial, penalty = weights[moving] - steps[moving], penalties[moving]
+        groups = [fits[model].groups for model in moving]
+        loss, gradient, diagonal, block = _loss_derivatives(design, trial, groups, dense)
+        objective, slope = loss + (penalty * trial**2).sum(axis=1) / 2, gradient + penalty * trial
+
+        # A feature's indicators add up to the intercept's. On billions of rows a weak penalty no
+        # longer keeps the system solvable, so the diagonal gets a little more.
+        ridge = penalty + 1e-10 * (diagonal + 1)
+        inverse = _block_inverse(diagonal, block, ridge, dense)
+        if len(dense) > design.n_slots:
+            step = inverse(slope)
+        else:
+            step = _conjugate_gradients(_curvature(design, trial, groups, ridge), inverse, slope)
+
+        better = objective <= lowest[moving]
+        weights[moving[better]], lowest[moving[better]] = trial[better], objective[better]
+        steps[moving] = np.where(better[:, None], step, steps[moving] / 2)
+        done = better & ((slope * step).sum(axis=1) <= 2 * TOLERANCE * objective)
+        weights[moving[done]] -= step[done]
+        moving = moving[~done]
+        if not moving.size:
             return weights
     log.warning("%d of %d models had not converged and stop where they are", len(moving), len(fits))
     return weights
 
 
 def _loss_derivatives(
-    design: Design, weights: np.ndarray, groups: Sequence[Sequence[int]]
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per model, the summed log loss with its gradient and its matrix of second derivatives."""
+    design: Design, weights: np.ndarray, groups: Sequence[Sequence[int]], dense: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Per model, the log loss, its gradient, and its curvature's diagonal and dense block."""
     n_models, width = weights.shape
+    sum_by_slot = _slot_summer(width)
+    place_of = np.full(width, len(dense))
+    place_of[dense] = range(len(dense))
 
     def derivatives(slots, logits, rows, positives):
-        indicators = np.zeros((len(slots), width))
-        np.put_along_axis(indicators, slots, 1, axis=1)
-        indicators[:, -1] = 1
         softplus = np.logaddexp(0, logits)
         probability = np.exp(logits - softplus)
         variance = rows * probability * (1 - probability)
-        curvature = np.zeros((n_models, width, width))
-        for slot, members in enumerate(indicators.T > 0):
-            curvature[:, slot] = variance[members].T @ indicators[members]
         loss = (rows * softplus - positives * logits).sum(axis=0)
-        gradient = (rows * probability - positives).T @ indicators
-        return np.column_stack([loss, gradient, curvature.reshape(n_models, -1)])
+        gradient = sum_by_slot(slots, rows * probability - positives)
+
+        # Slots outside the block land in a spare last column, which is cut off.
+        indicators = np.zeros((len(slots), len(dense) + 1))
+        np.put_along_axis(indicators, place_of[slots], 1, axis=1)
+        indicators = indicators[:, :-1]
+        indicators[:, -1] = 1
+        block = [variance[members].T @ indicators[members] for members in indicators.T > 0]
+        return np.column_stack([loss, gradient, sum_by_slot(slots, variance), *block])
+
+    total = design.total(derivatives, weights, groups).reshape(n_models, -1)
+    loss, gradient, diagonal, block = np.split(total, [1, 1 + width, 1 + 2 * width], axis=1)
+    return loss.ravel(), gradient, diagonal, block.reshape(n_models, len(dense), len(dense))
+
+
+def _curvature(
+    design: Design, weights: np.ndarray, groups: Sequence[Sequence[int]], ridge: np.ndarray
+) -> LinearMap:
+    """Multiplication by each model's whole curvature matrix, in one pass and without forming it."""
+    sum_by_slot = _slot_summer(weights.shape[1])
+
+    def product(slots, logits_then_shifts, rows, positives):
+        logits, shifts = np.hsplit(logits_then_shifts, 2)
+        variance = np.hsplit(rows, 2)[0] * (1 - np.tanh(logits / 2) ** 2) / 4
+        return sum_by_slot(slots, variance * shifts)
+
+    def times(vectors: np.ndarray) -> np.ndarray:
+        total = design.total(product, np.vstack([weights, vectors]), [*groups, *groups])
+        return total.reshape(vectors.shape) + ridge * vectors
+
+    return times
+
+
+def _slot_summer(width: int) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A closure for tasks that adds each pattern's amount to its slots and to the intercept."""
+
+    def sum_by_slot(slots, amounts):
+        flat, n_features = slots.astype(np.intp).ravel(), slots.shape[1]
+        sums = np.array([np.bincount(flat, x.repeat(n_features), width) for x in amounts.T])
+        sums[:, -1] = amounts.sum(axis=0)
+        return sums
+
+    return sum_by_slot
+
+
+def _block_inverse(
+    diagonal: np.ndarray, block: np.ndarray, ridge: np.ndarray, dense: np.ndarray
+) -> LinearMap:
+    """The inverse of the curvature if the slots outside the dense block did not interact."""
+    inverse = np.linalg.inv(block + ridge[:, dense, None] * np.eye(len(dense)))
+
+    def times(vectors: np.ndarray) -> np.ndarray:
+        result = vectors / (diagonal + ridge)
+        result[:, dense] = np.einsum("mij,mj->mi", inverse, vectors[:, dense])
+        return result
+
+    return times
+
+
+def _conjugate_gradients(matrix: LinearMap, inverse: LinearMap, target: np.ndarray) -> np.ndarray:
+    """Solve ``matrix(x) = target`` to a tenth of the first error, given a rough ``inverse``."""
+
+    def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return (a * b).sum(axis=1, keepdims=True) + np.finfo(float).tiny
 
-    total = design.total(derivatives, weights, groups)
-    loss, gradient, curvature = np.split(total, [1, 1 + width], axis=1)
-    return loss.ravel(), gradient, curvature.reshape(n_models, width, width)
+    solution, residual, direction = np.zeros_like(target), target, inverse(target)
+    error = first_error = dot(residual, direction)
+    for _ in range(MAX_REFINEMENTS):
+        image = matrix(direction)
+        length = error / dot(direction, image)
+        solution, residual = solution + length * direction, residual - length * image
+        guess = inverse(residual)
+        error, last_error = dot(residual, guess), error
+        if (error <= first_error / 100).all():
+            break
+        direction = guess + error / last_error * direction
+    return solution

@@ -32,24 +32,27 @@ def test_sums_from_many_tasks_are_merged_in_a_tree(spark, folders, monkeypatch):
     _assert_minimal(models.fit_classifier(spark, folders["messy"]), exact, within=1e-7)
 
 
-def test_a_feature_full_of_notes_is_joined_and_fitted_by_mllib(spark):
+@pytest.mark.parametrize("c", [1e-4, 1.0, 1e4])
+def test_a_feature_full_of_notes_is_fitted_and_applied_in_full(spark, c):
     rng = np.random.default_rng(5)
-    n_notes = 2 * max(logistic.MAX_NEWTON_SLOTS, MAX_INLINE_CATEGORIES)
+    n_notes = 4 * max(logistic.MAX_DENSE_SLOTS, MAX_INLINE_CATEGORIES)
     rows = [
         dict.fromkeys(FEATURES, "same")
         | {"bank_adjustment": f"note {note}" if note % 50 else None, "product": str(seq % 3)}
         | {"seq": seq, "label": int(rng.random() < 0.2 + 0.2 * (seq % 3) + 0.2 * (note % 2))}
         for seq, note in enumerate(rng.integers(n_notes, size=3000))
     ]
-    exact, labelled = PlainModel(rows), spark.createDataFrame(rows)
-    assert len(exact.columns) > logistic.MAX_NEWTON_SLOTS
-    weights = training.fit_classifier(labelled, FEATURES)
-    _assert_minimal(weights, exact, within=5e-4)
+    exact, labelled = PlainModel(rows, c), spark.createDataFrame(rows)
+    assert len(exact.columns) > logistic.MAX_DENSE_SLOTS
+    weights = training.fit_classifier(labelled, FEATURES, c)
+    _assert_minimal(weights, exact, within=1e-6)
     scored = Scorecard(weights, FEATURES).score(labelled)
     assert np.abs(_column(scored, "probability") - exact.probabilities(rows)).mean() < 0.005
 
 
-def test_cross_validation_equals_fifty_separate_fits(spark, folders):
+@pytest.mark.parametrize("dense_slots", [logistic.MAX_DENSE_SLOTS, 50])
+def test_cross_validation_equals_fifty_separate_fits(spark, folders, monkeypatch, dense_slots):
+    monkeypatch.setattr(logistic, "MAX_DENSE_SLOTS", dense_slots)
     labelled = labelled_features(Portfolio.from_folder(spark, folders["sf0.001"]))
     fold_of = dict(values(stratified_folds(labelled, ["seq"], "label", 5, 123), "seq", "fold"))
     rows = feature_rows("training_features", folders["sf0.001"])
