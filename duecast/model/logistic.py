@@ -196,11 +196,13 @@ def _block_inverse(
     diagonal: np.ndarray, block: np.ndarray, ridge: np.ndarray, dense: np.ndarray
 ) -> LinearMap:
     """The inverse of the curvature if the slots outside the dense block did not interact."""
-    inverse = np.linalg.inv(block + ridge[:, dense, None] * np.eye(len(dense)))
+    matrices = block + ridge[:, dense, None] * np.eye(len(dense))
 
     def times(vectors: np.ndarray) -> np.ndarray:
         result = vectors / (diagonal + ridge)
-        result[:, dense] = np.einsum("mij,mj->mi", inverse, vectors[:, dense])
+        # Solving for one vector stays on one thread. Inverting the matrices would wake OpenBLAS's
+        # thread pool, which can deadlock in a process that has forked to start the JVM.
+        result[:, dense] = np.linalg.solve(matrices, vectors[:, dense, None])[..., 0]
         return result
 
     return times
