@@ -1,6 +1,8 @@
 """Fitted models against the exact minimum of their objective, and against held-out labels."""
 
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -70,6 +72,19 @@ def test_cross_validation_equals_fifty_separate_fits(spark, folders, monkeypatch
     assert chosen == tuple(step == np.argmax(expected) for step in steps)
 
 
+def test_a_newton_step_does_not_hang_in_a_process_that_has_forked(pytestconfig):
+    script = """
+import subprocess
+import numpy as np
+from duecast.model.logistic import MAX_DENSE_SLOTS, _block_inverse
+subprocess.run("true", preexec_fn=lambda: None)
+for n in (110, MAX_DENSE_SLOTS + 1):
+    ones = np.ones((4, n))
+    _block_inverse(ones, np.ones((4, n, n)), ones, np.arange(n))(ones)
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=pytestconfig.rootdir, timeout=60, check=True)
+
+
 def test_too_few_rows_of_a_label_are_an_error(spark, folders):
     rows = spark.range(50).select(F.col("id").alias("seq"), F.lit("x").alias("feature_x"))
     four_positives = rows.withColumn("label", (F.col("seq") < 4).cast("int"))
