@@ -89,11 +89,7 @@ def _search(
     n_nodes = nodes.count()
     if n_nodes < 2:
         return nodes.sparkSession.createDataFrame([], schema).limit(0)
-    rng = np.random.default_rng(seed)
-    sample = unit_rows(to_matrix(_sample(nodes, n_nodes, sample_rows)))
-    quantizer = Quantizer.fit(sample, rng)
-    tables = HammingTables.calibrate(quantizer, sample, n_nodes, min_cosine, recall, rng)
-
+    quantizer, tables = _learn_index(nodes, n_nodes, min_cosine, recall, sample_rows, seed)
     codes = materialize(nodes.select("node", _code(quantizer).alias("code")), "binary-codes")
     entries = codes.select("*", F.posexplode(_buckets(tables)).alias("table", "bucket"))
     retrieved = compare_in_tiles(
@@ -106,11 +102,35 @@ def _search(
     return materialize(links, "embedding-links")
 
 
-def _sample(nodes: DataFrame, n_nodes: int, sample_rows: int) -> pa.ChunkedArray:
-    """Thinned by hash first, so that not every task sends ``sample_rows`` vectors."""
-    stride = max(n_nodes // (2 * sample_rows), 1)
+def _learn_index(
+    nodes: DataFrame, n_nodes: int, min_cosine: float, recall: float, sample_rows: int, seed: int
+) -> tuple[Quantizer, HammingTables]:
+    """Fit in the task that holds the sample; only the model comes back."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rng = np.random.default_rng(seed)
+        sample = unit_rows(to_matrix(pa.Table.from_batches(batches)["vector"]))
+        quantizer = Quantizer.fit(sample, rng)
+        tables = HammingTables.calibrate(quantizer, sample, n_nodes, min_cosine, recall, rng)
+        model = {
+            "centre": quantizer.centre,
+            "projection": list(quantizer.projection),
+            "masks": list(tables.masks.view(np.int64)),
+            "radius": tables.radius,
+        }
+        yield pa.RecordBatch.from_pylist([model])
+
+    # Thinned by hash first, so that not every task sends `sample_rows` vectors.
+    stride = max(n_nodes // max(2 * sample_rows, 64), 1)
     thinned = nodes.where(F.pmod(F.xxhash64("node"), F.lit(stride)) == 0)
-    return thinned.orderBy("node").limit(sample_rows).select("vector").toArrow()["vector"]
+    sample = thinned.orderBy("node").limit(sample_rows).select("vector")
+    schema = (
+        "centre array<double>, projection array<array<double>>,"
+        " masks array<array<bigint>>, radius bigint"
+    )
+    [(centre, projection, masks, radius)] = sample.mapInArrow(fit, schema).collect()
+    quantizer = Quantizer(np.array(centre), np.array(projection))
+    return quantizer, HammingTables(np.array(masks).view(np.uint64), radius)
 
 
 def _code(quantizer: Quantizer) -> Column:
