@@ -33,7 +33,8 @@ class BytePairTokenizer:
 
     Ids equal those of the tiktoken library without special tokens. A null text is encoded as the
     empty one, to no ids, and bytes that are not UTF-8 as U+FFFD. Texts and pieces of any length are
-    encoded whole. Rows are independent, so there is no shuffle and repeated rows give equal ids.
+    encoded whole. Rows are independent, so there is no shuffle, repeated rows give equal ids and an
+    empty table stays empty. What counts as a letter follows the ``regex`` module's Unicode version.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -104,8 +105,9 @@ class _Codec:
         self._pattern = regex.compile(pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = [pa.array(self._pattern.findall(text), pa.binary()) for text in texts.to_pylist()]
-        pieces = pa.concat_arrays(split).dictionary_encode()
+        matches = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
+        split = [pa.array(found, pa.string()) for found in matches]
+        pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
         by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         first_pieces = offsets_of([len(text) for text in split])
         return pa.ListArray.from_arrays(by_piece.offsets.take(first_pieces), by_piece.values)
@@ -127,7 +129,8 @@ class _Codec:
             alike = np.flatnonzero(widths == width)
             for part in slabs(widths[alike], POSITIONS_PER_FOREST):
                 members = alike[part]
-                joined = np.frombuffer(b"".join(pieces.take(members).to_pylist()), np.uint8)
+                *_, content = pieces.take(members).buffers()
+                joined = np.frombuffer(content, np.uint8, lengths[members].sum())
                 ids = np.full((len(members), width), GAP)
                 ids[np.arange(width) < lengths[members, None]] = self._byte_ids[joined]
                 places.append(members)
