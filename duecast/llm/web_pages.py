@@ -24,6 +24,7 @@ _BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(BLOCK_TAGS)})(?=[\s/>]){_ATTRIBUTES}"
 _ANY_TAG = re.compile(rf"<[A-Za-z/!?]{_ATTRIBUTES}")
 _TITLE = re.compile(r"<title(?:\s[^<>]*)?>([^<]*)", re.IGNORECASE)
 _LINK = re.compile(r"""<a\s(?:[^<>]*?\s)?href\s*=\s*["']?([^\s"'<>]+)""", re.IGNORECASE)
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{20,};?")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,8})(?:[; ][^\r\n]*)?\r?\n")
 
@@ -85,7 +86,7 @@ def _decoded(content: bytes, content_type: str) -> tuple[str, str]:
 
 
 def _from_html(markup: str, charset: str) -> Page:
-    visible = _UNSEEN.sub("", markup).replace("\n", " ")
+    visible = _OVERLONG_ENTITY.sub("\ufffd", _UNSEEN.sub("", markup)).replace("\n", " ")
     lines = html.unescape(_ANY_TAG.sub("", _BLOCK_TAG.sub("\n", visible))).split("\n")
     title = _TITLE.search(visible)
     return Page(
