@@ -43,7 +43,7 @@ _WORD_BYTES = (string.ascii_lowercase + string.digits + "@$").encode() + bytes(r
 _BLANK_PUNCTUATION = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256))
 _SUBSTITUTE = bytes.maketrans("".join(_STAND_INS).encode(), "".join(_STAND_INS.values()).encode())
 _BEYOND_LATIN_1_LETTERS = re.compile(r"[^\x00-\x7fß-öø-ÿ]+")
-_INVISIBLE = regex.compile(r"[\p{Cf}̀-ͯ]")
+_INVISIBLE = regex.compile(r"[\p{Cf}\u0300-\u036f]")
 _NOT_IN_WORDS = regex.compile(r"[^\p{L}\p{M}\p{N}]")
 _NUMBER = re.compile(rb" [0-9@$]++(?= )")
 

@@ -103,28 +103,21 @@ def _telling_terms(examples: DataFrame, toxic_words: int, clean_words: int) -> D
     A term's log-likelihood ratio against the share of toxic words must exceed the logarithm of
     their number, which allows for how many terms were tried.
     """
-    word = F.col("word")
-    stems = (
-        F.when(F.length(word) >= length, F.concat(F.left(word, F.lit(length)), F.lit("*")))
-        for length in STEM_LENGTHS
-    )
-    counts = (
-        examples.select(F.explode(F.array_distinct(F.split("words", " "))).alias("word"), "toxic")
-        .where(word != "")
-        .groupBy("word")
-        .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"))
-        .select(F.explode(F.array_compact(F.array(word, *stems))).alias("term"), "n_toxic", "n")
+    words = (
+        examples.select(F.explode(F.array_distinct(F.split("words", " "))).alias("term"), "toxic")
+        .where(F.col("term") != "")
         .groupBy("term")
-        .agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"))
+        .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n"))
     )
+    counts = words.unionByName(_stem_counts(words))
     n, n_toxic = F.col("n"), F.col("n_toxic")
     toxic_share = toxic_words / (toxic_words + clean_words)
 
     def surprise(seen: Column, share: float) -> Column:
-        return F.coalesce(seen * F.log(seen / (n * share)), F.lit(0.0))
+        return F.coalesce(seen * F.log(F.try_divide(seen, n * share)), F.lit(0.0))
 
     evidence = surprise(n_toxic, toxic_share) + surprise(n - n_toxic, 1 - toxic_share)
-    precise = n_toxic / n >= toxic_share + (1 - toxic_share) * MIN_PRECISION
+    precise = n_toxic >= n * (toxic_share + (1 - toxic_share) * MIN_PRECISION)
     return (
         counts.where(precise & (evidence > math.log(toxic_words)))
         .orderBy(evidence.desc(), "term")
@@ -132,6 +125,24 @@ def _telling_terms(examples: DataFrame, toxic_words: int, clean_words: int) -> D
     )
 
 
+def _stem_counts(words: DataFrame) -> DataFrame:
+    """The counts of each stem's words, less those that go on with its most toxic next letter.
+
+    So a stem needs a family of toxic words, and one insult does not condemn all that starts alike.
+    """
+    ended, branch = F.concat("term", F.lit(" ")), F.col("branch")
+    branches = (F.when(F.length("term") >= n, F.left(ended, F.lit(n + 1))) for n in STEM_LENGTHS)
+    stem = F.concat(F.left(branch, F.length(branch) - 1), F.lit("*"))
+    strongest = F.max(F.struct("n_toxic", "n"))
+    return (
+        words.withColumn("branch", F.explode(F.array_compact(F.array(*branches))))
+        .groupBy("branch")
+        .agg(*(F.sum(name).alias(name) for name in ("n_toxic", "n")))
+        .groupBy(stem.alias("term"))
+        .agg(*((F.sum(name) - strongest[name]).alias(name) for name in ("n_toxic", "n")))
+    )
+
+
 def _best_threshold(density: np.ndarray, toxic: np.ndarray) -> float | None:
     """Halfway between the two neighbouring densities that part the classes best, if any do."""
     levels, level = np.unique(np.append(density, 0.0), return_inverse=True)
