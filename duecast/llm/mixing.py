@@ -5,7 +5,6 @@ natural mix and 0 makes all sources equal. To meet its budget, a source is dealt
 are read in a new permutation in every epoch, and the last epoch stops where the budget is spent.
 """
 
-import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -18,6 +17,8 @@ from duecast.operators.joins import lookup_join
 from duecast.operators.ordering import running_totals
 from duecast.sources.scratch import materialize
 
+# Without a target, the entropy goes this share of the way from the corpus's own to the highest.
+DEFAULT_LEVELLING = 0.75
 BISECTION_STEPS = 50
 TOLERANCE = 1e-12
 RANK_BITS = 53
@@ -40,7 +41,7 @@ def mix_sources(
     docs: DataFrame,
     tokens: Column | str | None = None,
     budget: int | None = None,
-    target_entropy: float = 0.95,
+    target_entropy: float | None = None,
     max_epochs: float = 4.0,
     block_tokens: int = 1 << 20,
     seed: int = 0,
@@ -96,16 +97,17 @@ def find_exponent(
     totals: np.ndarray,
     n_sources: np.ndarray,
     budget: int,
-    target_entropy: float,
+    target_entropy: float | None,
     max_epochs: float,
 ) -> float:
     """The exponent for ``n_sources[i]`` sources of ``totals[i]`` tokens each.
 
     It is the largest, up to 1, at which the weights' entropy reaches ``target_entropy`` times that
-    of equal weights. Where that would read a source more than ``max_epochs`` times, the limit wins
-    and the exponent is the smallest that respects it. Both measures fall as the exponent rises.
+    of equal weights; None stands for ``DEFAULT_LEVELLING``. Where that would read a source more
+    than ``max_epochs`` times, the limit wins and the exponent is the smallest that respects it.
+    Both measures fall as the exponent rises.
     """
-    if not 0 <= target_entropy <= 1 or budget < 0:
+    if not 0 <= (target_entropy or 0) <= 1 or budget < 0:
         raise ValueError("target_entropy must be from 0 to 1, and the budget not negative")
     if not len(totals):
         return 1.0
@@ -113,9 +115,14 @@ def find_exponent(
     def weights(exponent: float) -> np.ndarray:
         return totals**exponent / np.sum(n_sources * totals**exponent)
 
+    def entropy(exponent: float) -> float:
+        return -np.sum(n_sources * weights(exponent) * np.log(weights(exponent)))
+
+    levelled = entropy(1.0) + DEFAULT_LEVELLING * (entropy(0.0) - entropy(1.0))
+    wanted = levelled if target_entropy is None else target_entropy * entropy(0.0)
+
     def is_diverse(exponent: float) -> bool:
-        entropy = -np.sum(n_sources * weights(exponent) * np.log(weights(exponent)))
-        return entropy >= target_entropy * math.log(n_sources.sum()) - TOLERANCE
+        return entropy(exponent) >= wanted - TOLERANCE
 
     def is_fresh(exponent: float) -> bool:
         return np.max(weights(exponent) * budget / totals) <= max_epochs + TOLERANCE
