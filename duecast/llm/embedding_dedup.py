@@ -22,6 +22,9 @@ from duecast.llm.vectors import is_finite, rescaled, to_matrix, unit_rows
 from duecast.operators.joins import lookup_join
 from duecast.sources.scratch import materialize
 
+# Bounds the covariance matrix that the codes are learned from. Cosines use all dimensions.
+MAX_CODED_DIMENSIONS = 4096
+
 
 def embedding_groups(
     vectors: DataFrame,
@@ -109,7 +112,8 @@ def _learn_index(
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(seed)
-        sample = unit_rows(to_matrix(pa.Table.from_batches(batches)["vector"]))
+        drawn = pc.list_slice(pa.Table.from_batches(batches)["vector"], 0, MAX_CODED_DIMENSIONS)
+        sample = unit_rows(to_matrix(drawn))
         quantizer = Quantizer.fit(sample, rng)
         tables = HammingTables.calibrate(quantizer, sample, n_nodes, min_cosine, recall, rng)
         model = {
