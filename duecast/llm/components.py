@@ -34,7 +34,7 @@ class Forest:
 def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component``, the least node that links lead to, and their least id, ``component_id``.
 
-    ``nodes`` has one row per ``node`` with its ``first_id``, and ``links`` joins nodes ``a`` and ``b``.
+    ``nodes`` has each ``node`` once, with its ``first_id``; ``links`` joins nodes ``a`` and ``b``.
     """
     labelled = connected_components(nodes, links)
     firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))

@@ -228,7 +228,7 @@ def _running_sums(steps: Column) -> Column:
 
     def across(blocks: Column) -> Column:
         starts = F.slice(scan(F.transform(blocks, _sum), F.lit(0)), 1, F.size(blocks))
-        return F.zip_with(blocks, starts, lambda block, start: F.slice(scan(block, start), 2, width))
+        return F.zip_with(blocks, starts, lambda part, start: F.slice(scan(part, start), 2, width))
 
     width = F.ceil(F.sqrt(F.size(steps))).cast("int")
     firsts = F.sequence(F.lit(1), F.size(steps), width)

@@ -29,7 +29,9 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
-def load_tokenizer(version: str = TOKENIZER_VERSION, folder: str | None = None) -> BytePairTokenizer:
+def load_tokenizer(
+    version: str = TOKENIZER_VERSION, folder: str | None = None
+) -> BytePairTokenizer:
     """The tokenizer in ``<folder>/<version>.tiktoken``; the folder defaults to $TOKENIZER_DIR."""
     folder = folder or os.environ["TOKENIZER_DIR"]
     return BytePairTokenizer.from_rank_file(Path(folder, f"{version}.tiktoken"))

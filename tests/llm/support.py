@@ -20,8 +20,8 @@ def document_table(rows: Iterable[dict | str | None]) -> pa.Table:
     """Documents from texts or partial rows; ids follow their order."""
     partial = (row if isinstance(row, dict) else {"text": row} for row in rows)
     filled = [
-        {"doc_id": place, "lang": "en", "source": "web", "n_chars": len(row.get("text") or "")} | row
-        for place, row in enumerate(partial)
+        {"doc_id": n, "lang": "en", "source": "web", "n_chars": len(row.get("text") or "")} | row
+        for n, row in enumerate(partial)
     ]
     return pa.Table.from_pylist(filled, DOCUMENTS)
 

@@ -36,7 +36,8 @@ def test_the_query_equals_tiktoken_and_encodes_once(spark, folders, library_enco
 def test_awkward_texts_equal_tiktoken(spark, tokenizer, library_encoder, monkeypatch):
     monkeypatch.setattr(bpe, "TEXT_BYTES_PER_STEP", 2000)
     rng = random.Random(4)
-    parts = [*"aab e0 7'.\n\t\r\x00\x1c\x85\xa0é\u0301中🙂²", "'s", "'LL", "  ", "<|endoftext|>", "the"]
+    parts = list("aab e0 7'.\n\t\r\x00\x1c\x85\xa0é\u0301中🙂²")
+    parts += ["'s", "'LL", "  ", "<|endoftext|>", "the"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(50))) for _ in range(500)]
     texts += ["a" * n for n in range(70)] + ["ab" * 5000, " " * 3000 + "x", "some words " * 100_000]
     assert encoded(spark, tokenizer, texts) == list(map(library_encoder, texts))

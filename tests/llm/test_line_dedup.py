@@ -39,8 +39,9 @@ def test_repeated_rows_count_once_and_other_columns_pass_through(spark):
     docs = with_extra_columns(documents(spark, rows), "row", "dropped", "doc_1", "n_lines")
     kept = drop_common_lines(docs, min_docs=3)
     assert kept.columns == [*docs.columns, "n_dropped"]
+    expected = [*[(1, "b", 2)] * 3, (1, "c", 2), (None, "d\ne", 3)]
     assert values(kept, "doc_id", "text", "n_lines", "row", "dropped") == [
-        (*row, "my row", "my dropped") for row in [*[(1, "b", 2)] * 3, (1, "c", 2), (None, "d\ne", 3)]
+        (*row, "my row", "my dropped") for row in expected
     ]
 
 

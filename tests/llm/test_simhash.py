@@ -80,7 +80,8 @@ def test_one_row_of_each_group_stays_whatever_its_ids(spark):
     docs = with_extra_columns(documents(spark, rows), "node", "id", "row", "doc_1", "_place")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert [(n, text.lower(), node) for n, text, node in values(kept, "doc_id", "text", "node")] == [
+    survivors = values(kept, "doc_id", "text", "node")
+    assert [(n, text.lower(), node) for n, text, node in survivors] == [
         (1, "cased", "my node"),
         (5, "other text, same id", "my node"),
         (5, "repeated", "my node"),

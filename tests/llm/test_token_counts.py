@@ -33,7 +33,7 @@ def test_totals_follow_inserts_revisions_and_deletes_through_compactions(spark,
         groups = defaultdict(list)
         for _, *group, n_tokens, is_deleted in state.values():
             groups[*group] += [] if is_deleted else [n_tokens]
-        expected = [(*group, len(counts), sum(counts)) for group, counts in groups.items() if counts]
+        expected = [(*key, len(counts), sum(counts)) for key, counts in groups.items() if counts]
         assert_same_rows(values(ledger.totals()), expected)
     assert_same_rows(values(ledger.counts()), [row[:5] for row in state.values() if not row[5]])
     assert (tmp_path / "balances/commit_no=6/_SUCCESS").exists()

@@ -19,7 +19,9 @@ def scores(spark, texts, lexicon=ENGLISH_ABUSE) -> list[float]:
     return [score for _, score in values(scored, "doc_id", "toxicity")]
 
 
-@pytest.mark.parametrize("disguise", ["1d10t", "IDIOT!", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "“ldio7”"])
+@pytest.mark.parametrize(
+    "disguise", ["1d10t", "IDIOT!", "іdіоt", "ｉｄｉｏｔ", "id\u200biot", "“ldio7”"]
+)
 def test_disguises_fold_to_the_plain_word(disguise):
     assert fold(disguise) == "idiot"
 

@@ -81,7 +81,8 @@ def test_every_odd_record_has_its_result(spark):
         response(4, b"\x89PNG", "image/png"),
         nameless,
     ]
-    derived = build_derivatives(with_extra_columns(table_of(spark, records), "problem", "refers_to"))
+    archive = with_extra_columns(table_of(spark, records), "problem", "refers_to")
+    derived = build_derivatives(archive)
     problems = {"test:1": None, "test:2": "truncated", "test:3": "digest_mismatch"}
     assert values(derived.groupBy("refers_to", "problem").count()) == [
         (f"<urn:{sha1(nameless)}>", None, 2),
