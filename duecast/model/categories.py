@@ -3,7 +3,6 @@
 A category is a feature's value as text. Null is a category of its own.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +13,7 @@ from duecast.operators.joins import lookup_join
 from duecast.operators.ordering import Numbered, number_rows
 
 MAX_INLINE_CATEGORIES = 256
+MAX_INLINE_BYTES = 4096
 
 
 def category_counts(rows: DataFrame, features: Sequence[str], /, **counts: Column) -> DataFrame:
@@ -51,9 +51,10 @@ def build_vocabulary(rows: DataFrame, features: Sequence[str]) -> Numbered:
 class CategoryLookup:
     """Finds, for each feature of a row, the ``value`` that a table gives its category.
 
-    The table has one row per ``feature`` and ``category``. A feature with at most ``max_inline``
-    categories becomes a literal map in the plan and costs no join. A larger one, such as a field
-    that free-text notes leak into, stays distributed and is joined.
+    The table has one row per ``feature`` and ``category``. Up to ``max_inline`` categories of a
+    feature, each of at most ``MAX_INLINE_BYTES``, become a literal map in the plan and cost no
+    join. They are the most frequent ones if the table has ``n_rows``. Any others, such as free-text
+    notes, stay distributed and are joined.
     """
 
     def __init__(
@@ -63,39 +64,52 @@ class CategoryLookup:
         value: str,
         max_inline: int = MAX_INLINE_CATEGORIES,
     ):
-        self._features = list(features)
-        self._table = table.where(F.col("feature").isin(self._features)).select(
-            "feature", "category", F.col(value).alias("value")
-        )
-        null_first = Window.partitionBy("feature").orderBy(F.asc_nulls_first("category"))
-        ranked = self._table.withColumn("place", F.row_number().over(null_first))
-        heads = {name: {} for name in features}
-        for entry in ranked.where(F.col("place") <= max_inline + 1).collect():
-            heads[entry.feature][entry.category] = entry.value
-
-        self._joined = [name for name, head in heads.items() if len(head) > max_inline]
-        inline = [{"if_null": head.pop(None, None), "named": head} for head in heads.values()]
-        kind = dict(self._table.dtypes)["value"]
-        schema = f"array<struct<if_null: {kind}, named: map<string, {kind}>>>"
-        self._inline = F.from_json(F.lit(json.dumps(inline)), schema)
+        table = table.where(F.col("feature").isin(list(features)))
+        self._table = table.select("feature", "category", F.col(value).alias("value"))
+        is_long = F.coalesce(F.octet_length("category") > MAX_INLINE_BYTES, F.lit(False))
+        frequent = [F.desc("n_rows")] if "n_rows" in table.columns else []
+        order = [F.isnotnull("category"), is_long, *frequent, "category"]
+        place = F.row_number().over(Window.partitionBy("feature").orderBy(*order))
+        fits = F.isnull("category") | (~is_long & (F.col("place") <= max_inline))
+        heads = table.withColumn("place", place).where(F.col("place") <= max_inline + 2)
+
+        self._inline = {feature: {} for feature in features}
+        self._joined = set()
+        listed = heads.select("place", "feature", fits, F.when(fits, F.col("category")), value)
+        for _, feature, is_inline, category, found in sorted(listed.collect()):
+            if is_inline:
+                self._inline[feature][category] = found
+            else:
+                self._joined.add(feature)
 
     def attach(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the array ``name``: one value per feature, null where the table has none."""
-
-        def find(category: Column, known: Column) -> Column:
-            return F.when(category.isNull(), known.if_null).otherwise(known.named[category])
-
-        columns = rows.columns
-        categories = {feature: F.col(feature).cast("string") for feature in self._features}
-        values = F.zip_with(F.array(*categories.values()), self._inline, find)
-        for feature in self._joined:
-            entries = self._table.where(F.col("feature") == feature).drop("feature")
-            rows = rows.withColumn("_category", categories[feature])
-            rows = lookup_join(rows, entries.toDF("_category", f"_{feature}"), ["_category"])
-        if self._joined:
-            joined = [f"_{f}" if f in self._joined else F.lit(None) for f in self._features]
-            values = F.zip_with(values, F.array(joined), lambda a, b: F.coalesce(a, b))
-        return rows.select(*columns, values.alias(name))
+        columns, values = rows.columns, []
+        for feature in self._inline:
+            category = F.col(feature).cast("string")
+            value = self._inline_value(feature, category)
+            if feature in self._joined:
+                # Rows that need no match are scattered, so a frequent category fills no task.
+                is_settled = category.isNull() | value.isNotNull()
+                salt = F.when(is_settled, F.xxhash64(*columns)).otherwise(0)
+                entries = self._table.where(F.col("feature") == feature).select(
+                    "category", F.lit(0).cast("bigint"), "value"
+                )
+                rows = lookup_join(
+                    rows.withColumns({"_category": category, "_salt": salt}),
+                    entries.toDF("_category", "_salt", f"_{feature}"),
+                    ["_category", "_salt"],
+                )
+                value = F.coalesce(value, f"_{feature}")
+            values.append(value)
+        return rows.select(*columns, F.array(values).alias(name))
+
+    def _inline_value(self, feature: str, category: Column) -> Column:
+        known = self._inline[feature]
+        if_null = F.lit(known.get(None)).cast(self._table.schema["value"].dataType)
+        entries = [F.lit(cell) for entry in known.items() if entry[0] is not None for cell in entry]
+        value = F.when(category.isNull(), if_null)
+        return value.otherwise(F.create_map(entries)[category]) if entries else value
 
 
 def one_hot_slots(rows: DataFrame, vocabulary: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -40,6 +40,7 @@ class Design:
     n_partitions: int
     vocabulary: DataFrame
     n_slots: int
+    n_features: int
     rows: np.ndarray
     positives: np.ndarray
 
@@ -70,13 +71,16 @@ class Design:
         Model ``m`` has ``weights[m]``, the intercept last, and sees the rows of ``groups[m]``.
         The tasks' sums are merged in a tree, about ``MERGE_FAN_IN`` at a time. The functions that
         run in tasks are closures over NumPy and Arrow alone, so executors need not import duecast.
+        PySpark ships a closure that holds many weights as a broadcast variable.
         """
         sees = np.array([np.isin(range(len(self.rows)), seen) for seen in groups], float).T
         by_slot = np.ascontiguousarray(weights.T)
+        widths = (self.n_features, len(self.rows), len(self.rows))
 
         def share_of(batch):
             slots, rows, positives = (
-                column.flatten().to_numpy().reshape(len(batch), -1) for column in batch.columns
+                column.flatten().to_numpy().reshape(len(batch), width)
+                for column, width in zip(batch.columns, widths)
             )
             logits = sum(by_slot[feature] for feature in slots.T) + by_slot[-1]
             return statistic(slots, logits, rows @ sees, positives @ sees)
@@ -132,6 +136,7 @@ def open_design(
             n_partitions,
             vocabulary,
             n_slots,
+            len(features),
             np.array(group_rows),
             np.array(group_positives),
         )

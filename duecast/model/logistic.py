@@ -12,9 +12,8 @@ Curvature is kept as a full matrix for the ``MAX_DENSE_SLOTS`` most frequent ind
 there are more, further passes refine each step by conjugate gradients.
 """
 
-import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched
 from typing import NamedTuple
 
@@ -22,12 +21,10 @@ import numpy as np
 
 from duecast.model.design import Design
 
-log = logging.getLogger(__name__)
-
 MAX_DENSE_SLOTS = 192
 MAX_NUMBERS_PER_TASK = 4_000_000
 MAX_NEWTON_STEPS = 100
-MAX_REFINEMENTS = 20
+MAX_REFINEMENTS = 200
 
 # Newton's method takes its last step once that promises less than this share of the objective.
 TOLERANCE = 1e-7
@@ -36,6 +33,10 @@ TOLERANCE = 1e-7
 LinearMap = Callable[[np.ndarray], np.ndarray]
 
 
+class NotConvergedError(RuntimeError):
+    """A model did not reach its minimum within ``MAX_NEWTON_STEPS``."""
+
+
 class Fit(NamedTuple):
     """One model to fit: its inverse penalty strength and the groups of rows it learns from."""
 
@@ -69,17 +70,20 @@ class Evaluation(NamedTuple):
         return 2 * self.tp / (2 * self.tp + self.fp + self.fn) if self.tp else 0.0
 
 
-def fit_weights(design: Design, fits: Sequence[Fit]) -> list[np.ndarray]:
-    """Per fit, one weight per slot and then the intercept. Every fit must see both labels."""
-    dense = np.array([*design.most_frequent_slots(MAX_DENSE_SLOTS), design.n_slots])
-    per_pass = max(MAX_NUMBERS_PER_TASK // (len(dense) ** 2 + 2 * design.n_slots), 1)
-    return [model for some in batched(fits, per_pass) for model in _newton(design, some, dense)]
+def fit_weights(design: Design, fit: Fit, start: np.ndarray | None = None) -> np.ndarray:
+    """One weight per slot and then the intercept. The fit must see both labels."""
+    start = _base_rate(design, fit) if start is None else start
+    return _newton(design, [fit], np.array([start]), _dense_slots(design))[0]
 
 
-def evaluate(
-    design: Design, weights: Sequence[np.ndarray], groups: Sequence[int]
-) -> list[Evaluation]:
-    """Measure each model on the group of rows at the same place in ``groups``."""
+def fit_and_evaluate(
+    design: Design, fits: Sequence[Fit], test_groups: Sequence[int]
+) -> Iterator[tuple[np.ndarray, Evaluation]]:
+    """Per fit, its weights and how they do on the group at the same place in ``test_groups``.
+
+    As many models as ``MAX_NUMBERS_PER_TASK`` allows share their passes. Later ones start from the
+    last model fitted on the same rows, so list the fits in order of their penalty.
+    """
 
     def outcomes(slots, logits, rows, positives):
         negatives, said_yes = rows - positives, logits > 0
@@ -87,22 +91,38 @@ def evaluate(
         loss = rows * np.logaddexp(0, logits) - positives * logits
         return np.stack([*cells, negatives * ~said_yes, loss]).sum(axis=1).T
 
-    evaluations = []
-    per_pass = max(MAX_NUMBERS_PER_TASK // (design.n_slots + 1), 1)
-    for some in batched(zip(weights, groups), per_pass):
-        models, seen = np.array([model for model, _ in some]), [[group] for _, group in some]
-        totals = design.total(outcomes, models, seen).reshape(len(some), -1)
-        evaluations += map(Evaluation._make, totals.tolist())
-    return evaluations
-
-
-def _newton(design: Design, fits: Sequence[Fit], dense: np.ndarray) -> np.ndarray:
-    """Newton's method with step halving; each pass serves all the models that still move."""
-    penalties = np.outer([1 / fit.c for fit in fits], [1] * design.n_slots + [0])
-    weights, steps = np.zeros_like(penalties), np.zeros_like(penalties)
-    for model, fit in enumerate(fits):
-        negatives, positives = design.label_counts(fit.groups)
-        weights[model, -1] = math.log(positives / negatives)
+    dense = _dense_slots(design)
+    per_pass = max(MAX_NUMBERS_PER_TASK // (len(dense) ** 2 + 2 * design.n_slots), 1)
+    latest = {}
+    for some, tests in zip(batched(fits, per_pass), batched(test_groups, per_pass)):
+        starts = [latest.get(tuple(fit.groups), _base_rate(design, fit)) for fit in some]
+        models = _newton(design, some, np.array(starts), dense)
+        latest |= {tuple(fit.groups): model.copy() for fit, model in zip(some, models)}
+        totals = design.total(outcomes, models, [[group] for group in tests])
+        yield from zip(models, map(Evaluation._make, totals.reshape(len(some), -1).tolist()))
+
+
+def _dense_slots(design: Design) -> np.ndarray:
+    return np.array([*design.most_frequent_slots(MAX_DENSE_SLOTS), design.n_slots])
+
+
+def _base_rate(design: Design, fit: Fit) -> np.ndarray:
+    """The model that knows only how common the labels are."""
+    negatives, positives = design.label_counts(fit.groups)
+    return np.append(np.zeros(design.n_slots), math.log(positives / negatives))
+
+
+def _newton(
+    design: Design, fits: Sequence[Fit], weights: np.ndarray, dense: np.ndarray
+) -> np.ndarray:
+    """Newton's method with step halving; each pass serves all the models that still move.
+
+    A model is done when a fully solved step promises next to nothing, or when its gradient alone
+    proves that. A step whose refinement was cut off is taken but never trusted.
+    """
+    cs = np.array([fit.c for fit in fits])
+    penalties = np.outer(1 / cs, [1] * design.n_slots + [0])
+    steps = np.zeros_like(weights)
     lowest = np.full(len(fits), np.inf)
     moving = np.arange(len(fits))
 
@@ -117,20 +137,31 @@ def _newton(design: Design, fits: Sequence[Fit], dense: np.ndarray) -> np.ndarra
         ridge = penalty + 1e-10 * (diagonal + 1)
         inverse = _block_inverse(diagonal, block, ridge, dense)
         if len(dense) > design.n_slots:
-            step = inverse(slope)
+            step, is_solved = inverse(slope), True
         else:
-            step = _conjugate_gradients(_curvature(design, trial, groups, ridge), inverse, slope)
+            curvature = _curvature(design, trial, groups, ridge)
+            step, is_solved = _conjugate_gradients(curvature, inverse, slope)
 
         better = objective <= lowest[moving]
         weights[moving[better]], lowest[moving[better]] = trial[better], objective[better]
         steps[moving] = np.where(better[:, None], step, steps[moving] / 2)
-        done = better & ((slope * step).sum(axis=1) <= 2 * TOLERANCE * objective)
+        promised = (slope * step).sum(axis=1) / 2
+        to_gain = np.where(is_solved, promised, _most_to_gain(slope, diagonal, cs[moving]))
+        done = better & (to_gain <= TOLERANCE * objective)
         weights[moving[done]] -= step[done]
         moving = moving[~done]
         if not moving.size:
             return weights
-    log.warning("%d of %d models had not converged and stop where they are", len(moving), len(fits))
-    return weights
+    raise NotConvergedError(
+        f"{len(moving)} of {len(fits)} models had not converged after {MAX_NEWTON_STEPS} steps"
+    )
+
+
+def _most_to_gain(slope: np.ndarray, diagonal: np.ndarray, cs: np.ndarray) -> np.ndarray:
+    """How far the objective could fall if, the intercept aside, only the penalty curved it."""
+    shift = slope[:, -1:] / diagonal[:, -1:]
+    remaining = slope[:, :-1] - diagonal[:, :-1] * shift
+    return (cs * (remaining**2).sum(axis=1) + slope[:, -1] * shift[:, 0]) / 2
 
 
 def _loss_derivatives(
@@ -208,8 +239,13 @@ def _block_inverse(
     return times
 
 
-def _conjugate_gradients(matrix: LinearMap, inverse: LinearMap, target: np.ndarray) -> np.ndarray:
-    """Solve ``matrix(x) = target`` to a tenth of the first error, given a rough ``inverse``."""
+def _conjugate_gradients(
+    matrix: LinearMap, inverse: LinearMap, target: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Solve ``matrix(x) = target`` from a rough ``inverse``, to a tenth of the first error.
+
+    Also tells for which models that was reached within ``MAX_REFINEMENTS`` passes.
+    """
 
     def dot(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return (a * b).sum(axis=1, keepdims=True) + np.finfo(float).tiny
@@ -225,4 +261,4 @@ def _conjugate_gradients(matrix: LinearMap, inverse: LinearMap, target: np.ndarr
         if (error <= first_error / 100).all():
             break
         direction = guess + error / last_error * direction
-    return solution
+    return solution, (error <= first_error / 100).ravel()

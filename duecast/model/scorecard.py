@@ -22,16 +22,14 @@ class Scorecard:
     def __init__(self, weights: DataFrame, features: Sequence[str]):
         self._features = list(features)
         category = F.when(F.col("feature") != INTERCEPT, F.col("category")).alias("category")
-        summed = (
-            weights.where(is_finite("weight"))
-            .groupBy("feature", category)
-            .agg(F.sum("weight").alias("weight"))
-        )
+        sums = (F.sum(name).alias(name) for name in ("weight", "n_rows") if name in weights.columns)
+        summed = weights.where(is_finite("weight")).groupBy("feature", category).agg(*sums)
         self._lookup = CategoryLookup(summed, [*features, INTERCEPT], "weight")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``logit``, ``probability`` and ``prediction``, which is 1 only above even odds."""
-        total = F.aggregate(F.array_compact("terms"), F.lit(0.0), lambda so_far, x: so_far + x)
+        terms = (F.col("terms")[place] for place in range(len(self._features) + 1))
+        total = sum(F.coalesce(term, F.lit(0.0)) for term in terms)
         logit = F.col("logit")
         return (
             self._with_terms(rows)

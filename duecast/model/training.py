@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
+from itertools import batched, product
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.model.design import Design, open_design
-from duecast.model.logistic import Fit, evaluate, fit_weights
+from duecast.model.logistic import Fit, fit_and_evaluate, fit_weights
 from duecast.model.scorecard import INTERCEPT
 from duecast.operators.splits import stratified_folds
 from duecast.sources.scratch import small_table
@@ -35,8 +35,7 @@ class CrossValidation:
     def search(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """One row per grid value with its mean held-out accuracy, and which one is chosen."""
         with self._open_folds(rows, features) as design:
-            accuracies = self._mean_accuracies(design)
-        chosen = self._best(accuracies)
+            accuracies, chosen, _ = self._validate(design)
         return small_table(
             rows.sparkSession,
             "step int, c double, mean_accuracy double, chosen boolean",
@@ -49,25 +48,30 @@ class CrossValidation:
     def fit(self, rows: DataFrame, features: Sequence[str]) -> tuple[DataFrame, float]:
         """The weights fitted on all ``rows`` with the chosen grid value, and that value."""
         with self._open_folds(rows, features) as design:
-            c = self._best(self._mean_accuracies(design))
-            return _fit_all_rows(design, c), c
+            _, c, near_weights = self._validate(design)
+            return _fit_all_rows(design, c, near_weights), c
 
     def _open_folds(self, rows: DataFrame, features: Sequence[str]):
         dealt = stratified_folds(rows, ["seq"], "label", self.n_folds, self.seed)
         return open_design(dealt, features, [F.col("fold") == n for n in range(self.n_folds)])
 
-    def _mean_accuracies(self, design: Design) -> list[float]:
+    def _validate(self, design: Design) -> tuple[list[float], float, np.ndarray]:
+        """The grid's mean accuracies, its best value, and the mean weights of that value's folds.
+
+        Among equally accurate values, the strongest penalty is the best.
+        """
         design.require_labels(self.n_folds)
         folds = range(self.n_folds)
         trials = list(product(self.grid, folds))
         fits = [Fit(c, [fold for fold in folds if fold != held_out]) for c, held_out in trials]
-        results = evaluate(design, fit_weights(design, fits), [fold for _, fold in trials])
-        accuracies = np.reshape([result.accuracy for result in results], (-1, self.n_folds))
-        return accuracies.mean(axis=1).tolist()
-
-    def _best(self, accuracies: Sequence[float]) -> float:
-        """The most accurate grid value; among equals, the strongest penalty."""
-        return min(c for c, accuracy in zip(self.grid, accuracies) if accuracy == max(accuracies))
+        fitted = fit_and_evaluate(design, fits, [held_out for _, held_out in trials])
+        accuracies, best = [], (-1.0, 0.0)
+        for c, of_folds in zip(self.grid, batched(fitted, self.n_folds)):
+            models, results = zip(*of_folds)
+            accuracies.append(float(np.mean([result.accuracy for result in results])))
+            if (accuracies[-1], -c) > best:
+                best, chosen, weights = (accuracies[-1], -c), c, np.mean(models, axis=0)
+        return accuracies, chosen, weights
 
 
 def fit_classifier(rows: DataFrame, features: Sequence[str], c: float = 1.0) -> DataFrame:
@@ -87,8 +91,8 @@ def backtest(rows: DataFrame, features: Sequence[str], c: float = 1.0) -> DataFr
     tested = range(1, len(periods))
     with open_design(rows, features, [F.col("period") == period for period in periods]) as design:
         learnable = [group for group in tested if all(design.label_counts(range(group)))]
-        weights = fit_weights(design, [Fit(c, range(group)) for group in learnable])
-        results = dict(zip(learnable, evaluate(design, weights, learnable)))
+        fitted = fit_and_evaluate(design, [Fit(c, range(group)) for group in learnable], learnable)
+        results = {group: result for group, (_, result) in zip(learnable, fitted)}
     return small_table(
         rows.sparkSession,
         "period long, n_train long, n_test long, n_positive long, log_loss double, f1 double",
@@ -101,8 +105,8 @@ def backtest(rows: DataFrame, features: Sequence[str], c: float = 1.0) -> DataFr
     )
 
 
-def _fit_all_rows(design: Design, c: float) -> DataFrame:
-    (weights,) = fit_weights(design, [Fit(c, range(len(design.rows)))])
+def _fit_all_rows(design: Design, c: float, start: np.ndarray | None = None) -> DataFrame:
+    weights = fit_weights(design, Fit(c, range(len(design.rows))), start)
     by_slot = small_table(
         design.patterns.sparkSession,
         "slot int, weight double",

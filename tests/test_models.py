@@ -6,11 +6,12 @@ import sys
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from duecast import Portfolio
-from duecast.model import design, logistic, training
-from duecast.model.categories import MAX_INLINE_CATEGORIES
+from duecast.model import categories, design, logistic, training
+from duecast.model.categories import MAX_INLINE_CATEGORIES, build_vocabulary, one_hot_slots
 from duecast.model.design import NotEnoughLabelsError
 from duecast.model.scorecard import Scorecard
 from duecast.operators.splits import stratified_folds
@@ -18,7 +19,7 @@ from duecast.plans import modelling
 from duecast.plans.features import FEATURES, labelled_features
 from duecast.queries import models, scoring
 from tests.plain_model import PlainModel, auc, f1, feature_rows, labels
-from tests.support import values
+from tests.support import portfolio, values
 
 
 @pytest.mark.parametrize(("data", "c"), [("sf0.01", 1.0), ("messy", 1e-4), ("messy", 1e4)])
@@ -52,9 +53,61 @@ def test_a_feature_full_of_notes_is_fitted_and_applied_in_full(spark, c):
     assert np.abs(_column(scored, "probability") - exact.probabilities(rows)).mean() < 0.005
 
 
-@pytest.mark.parametrize("dense_slots", [logistic.MAX_DENSE_SLOTS, 50])
-def test_cross_validation_equals_fifty_separate_fits(spark, folders, monkeypatch, dense_slots):
-    monkeypatch.setattr(logistic, "MAX_DENSE_SLOTS", dense_slots)
+@pytest.mark.parametrize("inline_bytes", [categories.MAX_INLINE_BYTES, 100_000])
+def test_a_very_long_category_is_one_like_any_other(spark, monkeypatch, inline_bytes):
+    monkeypatch.setattr(categories, "MAX_INLINE_BYTES", inline_bytes)
+    rows = _rows_with_notes(["x" * 60_000, "x" * 60_001, "short", None])
+    exact, labelled = PlainModel(rows), spark.createDataFrame(rows)
+    weights = training.fit_classifier(labelled, FEATURES)
+    _assert_minimal(weights, exact, within=1e-7)
+    scored = Scorecard(weights, FEATURES).score(labelled)
+    assert _column(scored, "probability") == pytest.approx(exact.probabilities(rows), abs=1e-4)
+    notes = ["bank_adjustment"]
+    slots = _column(one_hot_slots(labelled, build_vocabulary(labelled, notes).rows, notes), "slots")
+    assert slots[:4].tolist() == [[1], [2], [0], [3]]
+
+
+def test_a_lost_slot_stops_the_fit(spark, monkeypatch):
+    def without_first_slot(*arguments):
+        return one_hot_slots(*arguments).withColumn("slots", F.slice("slots", 2, len(FEATURES)))
+
+    monkeypatch.setattr(design, "one_hot_slots", without_first_slot)
+    with pytest.raises(PythonException, match="cannot reshape"):
+        training.fit_classifier(spark.createDataFrame(_rows_with_notes(["a", "b"])), FEATURES)
+
+
+def test_a_model_converges_or_fails_however_its_steps_are_cut_off(spark, monkeypatch):
+    rows = _rows_with_notes(["a", "b", "c", None])
+    monkeypatch.setattr(logistic, "MAX_DENSE_SLOTS", 3)
+    monkeypatch.setattr(logistic, "MAX_REFINEMENTS", 2)
+    weights = training.fit_classifier(spark.createDataFrame(rows), FEATURES)
+    _assert_minimal(weights, PlainModel(rows), within=1e-6)
+
+    monkeypatch.setattr(logistic, "MAX_REFINEMENTS", 0)
+    monkeypatch.setattr(logistic, "MAX_NEWTON_STEPS", 3)
+    with pytest.raises(logistic.NotConvergedError, match="1 of 1 models"):
+        training.fit_classifier(spark.createDataFrame(rows), FEATURES)
+
+
+def test_leakage_counts_the_test_rows_whose_loan_or_customer_is_trained_on(spark, monkeypatch):
+    side = F.when(F.col("seq").isin(0, 2, 3, 4, 5), "test").otherwise("train")
+    monkeypatch.setattr(modelling, "split_by_row", lambda rows, _: rows.withColumn("split", side))
+    loans = [{"customer_id": c, "obligation_id": o} for c, o in [(1, 1), (1, 2), (2, 3), (3, 4)]]
+    tables = portfolio(
+        spark,
+        loan_outcomes=[loan | {"label": 1} for loan in loans],
+        loan_payments=[loan | {"cutoff": day} for loan in loans for day in (20230131, 20230228)],
+        loan_scores=loans,
+    )
+    assert values(modelling.split_leakage(tables)) == [("customer", 5, 3, 0.6), ("loan", 5, 1, 0.2)]
+
+
+@pytest.mark.parametrize(
+    "limits", [{}, {"MAX_DENSE_SLOTS": 50}, {"MAX_NUMBERS_PER_TASK": 150_000}], ids=str
+)
+def test_cross_validation_equals_fifty_separate_fits(spark, folders, monkeypatch, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(logistic, name, limit)
     labelled = labelled_features(Portfolio.from_folder(spark, folders["sf0.001"]))
     fold_of = dict(values(stratified_folds(labelled, ["seq"], "label", 5, 123), "seq", "fold"))
     rows = feature_rows("training_features", folders["sf0.001"])
@@ -182,6 +235,14 @@ def test_the_forest_ignores_the_latest_labels_and_the_partitioning(spark, folder
     assert values(after, "seq", "probability") == values(before, "seq", "probability")
 
 
+def _rows_with_notes(notes: list[str | None]) -> list[dict]:
+    return [
+        dict.fromkeys(FEATURES, "same")
+        | {"seq": seq, "label": int(seq % 8 < 3), "bank_adjustment": notes[seq % len(notes)]}
+        for seq in range(24)
+    ]
+
+
 def _column(rows, name: str) -> np.ndarray:
     return np.array([value for _, value in values(rows, "seq", name)])
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from duecast import Portfolio
+from duecast.model.categories import CategoryLookup
 from duecast.operators.records import latest_per_key
 from duecast.plans import billing, features, repayment
 from duecast.queries import catalog
@@ -17,6 +18,7 @@ pytestmark = pytest.mark.usefixtures("as_if_large")
 
 ROW_LEVEL_QUERIES = [
     "apply_scorecard",
+    "arrears_ageing",
     "collection_worklist",
     "installment_reconciliation",
     "last_payment_status",
@@ -75,6 +77,20 @@ def test_the_last_payment_takes_one_shuffle_of_only_the_columns_it_needs(spark,
     assert "product" not in plan and "source_app" not in plan
 
 
+@pytest.mark.parametrize("name", ["explore_payments", "explore_outcomes"])
+def test_a_profile_scans_its_table_at_most_three_times(spark, folders, name):
+    assert executed_plan(catalog()[name](spark, folders["sf0.001"])).count("FileScan") <= 3
+
+
+def test_a_frequent_category_of_a_wide_feature_is_spread_over_tasks(spark):
+    n = F.col("id")
+    note = F.when(n % 10 > 0, "usual").otherwise(n.cast("string"))
+    rows = spark.range(5000).withColumn("note", note)
+    counts = rows.groupBy(F.lit("note").alias("feature"), F.col("note").alias("category")).count()
+    lookup = CategoryLookup(counts.withColumnRenamed("count", "n_rows"), ["note"], "n_rows")
+    assert largest_task_share(lookup.attach(rows, "found")) < 0.2
+
+
 def test_the_latest_row_is_chosen_before_the_shuffle_too(spark, folders):
     scores = Portfolio.from_folder(spark, folders["sf0.001"]).scores
     plan = executed_plan(latest_per_key(scores, LOAN, ["score_cutoff"]))
