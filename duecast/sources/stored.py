@@ -33,6 +33,13 @@ class AppendTable:
         markers = glob_paths(self._spark, f"{self._path}/{COMMIT}=*/_SUCCESS")
         return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
+    def next_commit(self) -> int:
+        return max(self.commits(), default=-1) + 1
+
+    def has(self, commit_no: int) -> bool:
+        """Whether that commit is finished, without listing the others."""
+        return bool(glob_paths(self._spark, f"{self._folder(commit_no)}/_SUCCESS"))
+
     def write(self, rows: DataFrame, commit_no: int) -> None:
         (
             rows.write.mode("overwrite")

@@ -9,6 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from duecast.sources.schemas import SCHEMAS, conform
 from duecast.sources.stored import AppendTable, KeyedTable
 
+# A backlog is worked off in deliveries of this size, each of which is committed on its own.
+MAX_DELIVERY_BYTES = 64 << 30
+
 
 class DeliveryStream(ABC):
     """A job that reads the Parquet files arriving in ``<inbox>/<table name>/``.
@@ -51,8 +54,8 @@ class DeliveryStream(ABC):
         """The job's streaming writes, by the name of their checkpoint."""
 
     def _arriving(self, table: str) -> DataFrame:
-        files = self._spark.readStream.schema(SCHEMAS[table]).parquet(f"{self._inbox}/{table}")
-        return conform(files, table)
+        reader = self._spark.readStream.option("maxBytesPerTrigger", MAX_DELIVERY_BYTES)
+        return conform(reader.schema(SCHEMAS[table]).parquet(f"{self._inbox}/{table}"), table)
 
 
 def upsert_changes(aggregate: DataFrame, table: KeyedTable) -> DataStreamWriter:
@@ -74,7 +77,7 @@ def commit_per_delivery(
     """Write what ``process`` makes of each delivery as the commit of that number, exactly once."""
 
     def publish(delivery: DataFrame, delivery_no: int) -> None:
-        if delivery_no not in table.commits():
+        if not table.has(delivery_no):
             table.write(process(delivery, delivery_no), delivery_no)
 
     return stream.writeStream.foreachBatch(publish)

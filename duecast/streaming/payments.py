@@ -11,8 +11,10 @@ from duecast.operators.records import first_per_key
 from duecast.plans.billing import payment_cadence
 from duecast.plans.cleaning import all_present, clean_payments
 from duecast.sources.schemas import LOAN, SCHEMAS
+from duecast.sources.scratch import materialize
 from duecast.sources.stored import COMMIT, AppendTable, KeyedTable
 from duecast.streaming.deliveries import DeliveryStream, commit_per_delivery, upsert_changes
+from duecast.streaming.ledger import MonthLedger
 
 BILL = [*LOAN, "cutoff"]
 
@@ -73,20 +75,21 @@ class CadenceTracker(DeliveryStream):
 class MonthlyCollections(DeliveryStream):
     """Keeps totals of money billed and collected per month and product.
 
-    A bill counts once, as it was first sent: a delivery only adds the bills that the ledger of
-    earlier deliveries lacks.
+    A bill counts once, in the version with the lowest ``seq``. The ledger takes only the bills that
+    are new or that beat the version counted so far, which then leaves the totals again.
     """
 
-    _BILL_SCHEMA = """
-        customer_id bigint, obligation_id bigint, cutoff bigint, product string, is_short boolean,
-        due double, paid double, bill_month bigint"""
+    _VERSION = "struct<seq: bigint, product: string, is_short: boolean, due: double, paid: double>"
+    _BILL_SCHEMA = f"""
+        customer_id bigint, obligation_id bigint, cutoff bigint, version {_VERSION},
+        replaced {_VERSION}, month bigint"""
     _TOTALS_SCHEMA = """
         bill_month bigint, product string, n_bills bigint, n_short bigint, total_due double,
         total_paid double"""
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
         super().__init__(spark, inbox, output_dir)
-        self._ledger = AppendTable(spark, f"{output_dir}/bills", self._BILL_SCHEMA, ["bill_month"])
+        self._ledger = MonthLedger(spark, f"{output_dir}/bills", self._BILL_SCHEMA)
         self._totals = AppendTable(spark, f"{output_dir}/totals", self._TOTALS_SCHEMA)
 
     def result(self) -> DataFrame:
@@ -97,33 +100,42 @@ class MonthlyCollections(DeliveryStream):
         return {"totals": commit_per_delivery(bills, self._totals, self._totals_after)}
 
     def _totals_after(self, delivery: DataFrame, delivery_no: int) -> DataFrame:
-        bills = first_per_key(delivery, BILL, ["seq"]).select(
-            *BILL,
-            "bill_month",
+        counted = self._ledger.append(self._winning_bills(delivery, delivery_no), delivery_no)
+        signed = F.create_map(F.lit(1), "version", F.lit(-1), "replaced")
+        sign, bill = F.col("sign"), F.col("bill")
+        changes = (
+            counted.select("month", F.explode(signed).alias("sign", "bill"))
+            .where(bill.isNotNull())
+            .select(
+                F.col("month").alias("bill_month"),
+                bill["product"].alias("product"),
+                sign.alias("n_bills"),
+                F.when(bill["is_short"], sign).otherwise(0).alias("n_short"),
+                (sign * bill["due"]).alias("total_due"),
+                (sign * bill["paid"]).alias("total_paid"),
+            )
+        )
+        group = ["bill_month", "product"]
+        sums = [F.sum(name).alias(name) for name in changes.drop(*group).columns]
+        so_far = self._totals.read(range(delivery_no)[-1:]).drop(COMMIT)
+        return changes.unionByName(so_far).groupBy(group).agg(*sums).where(F.col("n_bills") > 0)
+
+    def _winning_bills(self, delivery: DataFrame, delivery_no: int) -> DataFrame:
+        version = F.struct(
+            "seq",
             "product",
             is_short(F.col("paid_pct")).alias("is_short"),
             finite_or_zero("installment").alias("due"),
             finite_or_zero("total_paid").alias("paid"),
         )
-        self._ledger.write(bills, delivery_no)
-
-        # Narrowing the ledger to this delivery's bills first spares it a shuffle, and prunes its
-        # other months, whenever the delivery is small enough to broadcast.
-        key, group = ["bill_month", *BILL], ["bill_month", "product"]
-        delivered = self._ledger.read([delivery_no])
-        sent_before = self._ledger.read(range(delivery_no)).join(delivered, key, "left_semi")
-        added = (
-            delivered.join(sent_before, key, "left_anti")
-            .groupBy(group)
-            .agg(
-                F.count("*").alias("n_bills"),
-                F.count_if("is_short").alias("n_short"),
-                F.sum("due").alias("total_due"),
-                F.sum("paid").alias("total_paid"),
-            )
+        offered = first_per_key(delivery, BILL, ["seq"]).select(
+            *BILL, F.col("bill_month").alias("month"), version.alias("version")
         )
-        sums = [F.sum(name).alias(name) for name in added.drop(*group).columns]
-        return added.unionByName(self.result()).groupBy(group).agg(*sums)
+        offered = materialize(offered, "offered-bills")
+        sent_before = self._ledger.before(delivery_no, offered).join(offered, BILL, "left_semi")
+        held = sent_before.groupBy(BILL).agg(F.min("version").alias("replaced"))
+        wins = F.isnull("replaced") | (F.col("version.seq") < F.col("replaced.seq"))
+        return offered.join(held, BILL, "left").where(wins)
 
 
 def _dated_bills(payments: DataFrame) -> DataFrame:

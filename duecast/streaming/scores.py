@@ -6,13 +6,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from duecast.functions.dates import month_number
 from duecast.model.scorecard import Scorecard
-from duecast.operators.joins import prefilter
+from duecast.operators.joins import lookup_join, prefilter
 from duecast.plans.cleaning import all_present, is_labelled
 from duecast.plans.features import LatestRecords, scoring_features
 from duecast.sources.portfolio import Portfolio
 from duecast.sources.schemas import LOAN
+from duecast.sources.scratch import materialize
 from duecast.sources.stored import COMMIT, AppendTable
 from duecast.streaming.deliveries import DeliveryStream, commit_per_delivery
+from duecast.streaming.ledger import MonthLedger
+
+LOAN_MONTH = [*LOAN, "month"]
+PAIRING_BLOCK_ROWS = 1000
 
 
 class RequestScoring(DeliveryStream):
@@ -53,7 +58,8 @@ class OutcomeScoreMatch(DeliveryStream):
     """Pairs each labelled outcome with its loan's scores of the month before, whichever is first.
 
     Both kinds of row are kept in one ledger under the outcome's month. A pair is appended by the
-    delivery that brings the later of its two rows.
+    delivery that brings the later of its two rows. A loan-month with many rows is paired in blocks,
+    which spread over all tasks.
     """
 
     _LEDGER_SCHEMA = """
@@ -65,7 +71,7 @@ class OutcomeScoreMatch(DeliveryStream):
 
     def __init__(self, spark: SparkSession, inbox: str, output_dir: str):
         super().__init__(spark, inbox, output_dir)
-        self._ledger = AppendTable(spark, f"{output_dir}/arrived", self._LEDGER_SCHEMA, ["month"])
+        self._ledger = MonthLedger(spark, f"{output_dir}/arrived", self._LEDGER_SCHEMA)
         self._pairs = AppendTable(spark, f"{output_dir}/pairs", self._PAIR_SCHEMA)
 
     def result(self) -> DataFrame:
@@ -91,13 +97,32 @@ class OutcomeScoreMatch(DeliveryStream):
         return {"pairs": commit_per_delivery(matchable, self._pairs, self._new_pairs)}
 
     def _new_pairs(self, delivery: DataFrame, delivery_no: int) -> DataFrame:
-        self._ledger.write(delivery, delivery_no)
-        new, earlier = self._ledger.read([delivery_no]), self._ledger.read(range(delivery_no))
-        return _pair(new, earlier.unionByName(new)).unionByName(_pair(earlier, new))
-
+        new = self._ledger.append(delivery, delivery_no)
+        earlier = self._ledger.before(delivery_no, new)
+        known = earlier.unionByName(new)
+        blocks = known.groupBy(LOAN_MONTH).agg(
+            F.ceil(F.count("outcome_seq") / PAIRING_BLOCK_ROWS).alias("outcome_blocks"),
+            F.ceil(F.count("score_seq") / PAIRING_BLOCK_ROWS).alias("score_blocks"),
+        )
+        heavy = blocks.where(F.col("outcome_blocks") * F.col("score_blocks") > 1)
+        heavy = materialize(heavy, "heavy-loan-months")
+        return _pair(new, known, heavy).unionByName(_pair(earlier, new, heavy))
+
+
+def _pair(with_outcomes: DataFrame, with_scores: DataFrame, heavy: DataFrame) -> DataFrame:
+    def in_blocks(rows: DataFrame, side: str, other: str, *columns: str) -> DataFrame:
+        """Each row falls in one block of its side, and is sent to every block of the other."""
+        own_rows = rows.where(all_present(f"{side}_seq"))
+        n_own, n_other = (F.coalesce(f"{name}_blocks", F.lit(1)) for name in (side, other))
+        return lookup_join(own_rows, heavy, LOAN_MONTH).select(
+            *LOAN_MONTH,
+            f"{side}_seq",
+            *columns,
+            F.pmod(F.xxhash64(f"{side}_seq"), n_own).alias(f"{side}_block"),
+            F.explode(F.sequence(F.lit(0), n_other - 1)).alias(f"{other}_block"),
+        )
 
-def _pair(with_outcomes: DataFrame, with_scores: DataFrame) -> DataFrame:
-    key = [*LOAN, "month"]
-    outcomes = with_outcomes.select(*key, "outcome_seq", "period", "label")
-    scores = with_scores.select(*key, "score_seq", "p_pay")
-    return outcomes.join(scores, key).where(all_present("outcome_seq", "score_seq")).drop("month")
+    outcomes = in_blocks(with_outcomes, "outcome", "score", "period", "label")
+    scores = in_blocks(with_scores, "score", "outcome", "p_pay")
+    tile = ["month", "outcome_block", "score_block"]
+    return outcomes.join(scores, [*LOAN, *tile]).drop(*tile)

@@ -12,6 +12,7 @@ from duecast.model.scorecard import Scorecard
 from duecast.plans.features import FEATURES
 from duecast.session import SETTINGS
 from duecast.sources.stored import AppendTable
+from duecast.streaming import ledger, scores
 from tests.support import arrow_table, portfolio, table, values
 
 
@@ -150,6 +151,44 @@ def test_a_pair_appears_once_both_rows_have_come(spark, inbox, crash, after_writ
     assert values(job.result(), "outcome_seq", "score_seq") == [(0, 3), (0, 5), (4, 3), (4, 5)]
 
 
+def test_a_late_bill_with_a_lower_seq_replaces_the_one_counted(spark, inbox):
+    job = streaming.MonthlyCollections(spark, *inbox.folders)
+    for seq in (9, 1, 5):
+        bill = {"seq": seq, "product": str(seq), "total_paid": float(seq), "paid_pct": 20.0 * seq}
+        inbox.deliver("loan_payments", {"cutoff": 20230131} | bill)
+        job.catch_up()
+    assert values(job.result()) == [(202301, "1", 1, 1, 100.0, 1.0)]
+    assert spark.read.parquet(str(inbox.output / "bills/level_0")).count() == 2
+
+
+def test_a_delivery_opens_few_folders_and_only_its_own_months(
+    spark, tmp_path, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(ledger, "FOLD_EVERY", 2)
+    stored = ledger.MonthLedger(spark, str(tmp_path), "delivery int, month bigint")
+    for n in range(7):
+        stored.append(spark.sql(f"SELECT {n} AS delivery, explode(array(1L, 2L)) AS month"), n)
+    first_month = spark.sql("SELECT 1L AS month")
+    assert len(stored.before(7, first_month).inputFiles()) == 3 * 2
+    for other_month in tmp_path.glob("*/*/month=2/part-*"):
+        other_month.write_text("unreadable on purpose")
+    assert values(stored.before(7, first_month)) == [(n, 1) for n in range(7)]
+
+
+def test_a_loan_month_heavy_on_both_sides_is_paired_in_many_tasks(
+    spark, inbox, monkeypatch, as_if_large
+):
+    monkeypatch.setattr(scores, "PAIRING_BLOCK_ROWS", 10)
+    inbox.deliver("loan_outcomes", *[{"period": 202401, "label": 1}] * 100)
+    inbox.deliver("loan_scores", *[{"score_cutoff": 202312}] * 80)
+    job = streaming.OutcomeScoreMatch(spark, *inbox.folders)
+    job.catch_up()
+    pairs = values(job.result(), "outcome_seq", "score_seq")
+    assert pairs == [(outcome, score) for outcome in range(100) for score in range(100, 180)]
+    parts = inbox.output.glob("pairs/*/part-*")
+    assert max(pq.read_metadata(part).num_rows for part in parts) < len(pairs) / 4
+
+
 def test_every_request_is_scored_once(spark, inbox, crash):
     history = portfolio(spark, loan_scores=[{"p_pay": 0.9}])
     weights = table(spark, "scorecard", [{"feature": "pay_band", "category": "Alta", "weight": 1}])
