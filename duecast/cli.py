@@ -11,15 +11,16 @@ from duecast import streaming
 from duecast.jobs import saved_model, table_updates
 from duecast.jobs.exploration_run import run_exploration
 from duecast.jobs.extract_load import ExtractWarehouse
+from duecast.jobs.model_refresh import refresh_model
 from duecast.jobs.scoring_run import run_scoring, run_scoring_from_files
 from duecast.queries import catalog
+from duecast.reports import EXPORTS, run_reports
 from duecast.session import session_builder
-from duecast.sources.exports import export_predictions, export_sheet, export_table
-from duecast.sources.portfolio import Portfolio
+from duecast.sources.column_profiles import profile_folder
+from duecast.sources.portfolio import Portfolio, read_table
 from duecast.sources.schemas import FEED_TABLES, conform
 from duecast.sources.spanish_headers import SPANISH_HEADERS
 
-EXPORTS = {"parquet": export_table, "csv": export_sheet}
 STREAMS = {
     "ingest": streaming.PaymentIngest,
     "cadence": streaming.CadenceTracker,
@@ -66,13 +67,24 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the dated answer file from a stored model."""
-    scored = saved_model.score_with_saved_model(_portfolio(spark, args), args.model)
-    export_predictions(scored, args.output, args.run_date)
+    portfolio = _portfolio(spark, args)
+    saved_model.export_with_saved_model(portfolio, args.model, args.output, args.run_date)
+
+
+def _refresh_model(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Retrain, compare with a stored model on the latest month, and publish the better one."""
+    stored = read_table(spark, args.model, "scorecard")
+    refresh_model(_portfolio(spark, args), stored, args.output).show()
+
+
+def _profile_files(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Describe the columns of a folder of CSV files that come without a schema."""
+    EXPORTS[args.format](profile_folder(spark, args.extracts), args.output, "column_profile")
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run one named query and write its result."""
-    EXPORTS[args.format](catalog()[args.name](spark, args.tables), args.output, args.name)
+    """Run named queries and write each result under its name."""
+    run_reports(spark, args.warehouse or args.tables, args.names, args.output, args.format)
 
 
 def _merge_scores(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -146,7 +158,10 @@ def _parser() -> argparse.ArgumentParser:
     train = command("train", _train, _portfolio_options)
     train.add_argument("--c", type=float, default=1.0, help="inverse penalty strength (default: 1)")
     command("apply", _apply, _portfolio_options, _model_option, _run_date_option)
-    command("query", _query, _query_options)
+    command("refresh-model", _refresh_model, _portfolio_options, _model_option)
+    command("query", _query, _query_options, _portfolio_options, _format_option)
+    profile = command("profile-files", _profile_files, _format_option)
+    profile.add_argument("--extracts", required=True, help="holds a file or folder per feed")
     command("merge-scores", _merge_scores, _delivery_option)
     refresh = command("refresh-payments", _refresh_payments, _delivery_option)
     refresh.add_argument("--history", nargs="*", required=True, help="all earlier deliveries")
@@ -181,13 +196,15 @@ def _extract_options(options: argparse.ArgumentParser) -> None:
 
 
 def _query_options(options: argparse.ArgumentParser) -> None:
-    options.add_argument("name", choices=catalog(), metavar="NAME", help="a query listed below")
-    options.add_argument("--tables", required=True, help="a folder of <table>.parquet")
-    options.add_argument("--format", choices=EXPORTS, default="parquet")
+    options.add_argument("names", nargs="+", choices=catalog(), metavar="NAME", help="see below")
     options.formatter_class = argparse.RawDescriptionHelpFormatter
     options.epilog = "\n".join(f"{name}\n    {query.__doc__}" for name, query in catalog().items())
 
 
+def _format_option(options: argparse.ArgumentParser) -> None:
+    options.add_argument("--format", choices=EXPORTS, default="parquet")
+
+
 def _run_date_option(options: argparse.ArgumentParser) -> None:
     options.add_argument(
         "--run-date",
@@ -198,7 +215,7 @@ def _run_date_option(options: argparse.ArgumentParser) -> None:
 
 
 def _model_option(options: argparse.ArgumentParser) -> None:
-    options.add_argument("--model", required=True, help="a folder that holds scorecard.parquet")
+    options.add_argument("--model", required=True, help="a folder that holds a scorecard")
 
 
 def _delivery_option(options: argparse.ArgumentParser) -> None:

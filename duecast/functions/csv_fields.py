@@ -40,6 +40,11 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*NULL_SPELLINGS), text)
 
 
+def field_texts(fields: Column) -> Column:
+    """An array of fields unquoted, with null for every spelling of a missing value."""
+    return F.transform(F.transform(fields, unquote), null_if_missing)
+
+
 def read_double(text: Column) -> Column:
     """A decimal number, ``inf`` or ``-inf``; null for anything else."""
     return F.when(text.rlike(_DECIMAL) | text.isin("inf", "-inf"), text.try_cast("double"))

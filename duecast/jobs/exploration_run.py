@@ -2,8 +2,10 @@
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from duecast.concurrency import map_concurrently
 from duecast.plans import audits, billing, cleaning, coverage, exploration
@@ -29,15 +31,30 @@ REPORTS: dict[str, Callable[[Portfolio], DataFrame]] = {
     "products_per_segment": lambda tables: exploration.products_per_segment(tables.payments),
     "payment_cadence": lambda tables: billing.payment_cadence(tables.payments),
 }
-SPREADSHEET_REPORTS = ("outcomes_review_export",)
+REVIEW_SHEETS = ("products_per_segment", "payment_cadence")
+# The reports that are opened in a spreadsheet; all others are written as Parquet.
+SPREADSHEET_EXPORTS = {
+    "outcomes_review_export": export_sheet,
+    **dict.fromkeys(REVIEW_SHEETS, partial(export_sheet, keep_empty_text=True)),
+}
 
 
 def write_report(portfolio: Portfolio, output_dir: str, report: str) -> DataFrame:
     """Write one of ``REPORTS`` under its name, replacing an earlier one, and read it back."""
-    export = export_sheet if report in SPREADSHEET_REPORTS else export_table
+    export = SPREADSHEET_EXPORTS.get(report, export_table)
     return export(REPORTS[report](portfolio), output_dir, report)
 
 
+def write_review_sheets(portfolio: Portfolio, output_dir: str) -> DataFrame:
+    """Write both ``REVIEW_SHEETS`` and read them back as one table, each row with its ``sheet``."""
+
+    def write(name: str) -> DataFrame:
+        return write_report(portfolio, output_dir, name).select(F.lit(name).alias("sheet"), "*")
+
+    products, cadences = map_concurrently(portfolio.spark, write, REVIEW_SHEETS)
+    return products.unionByName(cadences, allowMissingColumns=True)
+
+
 def run_exploration(portfolio: Portfolio, output_dir: str) -> DataFrame:
     """Write every report and return how many rows each one holds. A failed report fails the run."""
     portfolio.check_schemas()

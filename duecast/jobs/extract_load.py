@@ -1,86 +1,110 @@
 """Load CSV extracts into typed tables, accounting for every line of every file."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duecast.concurrency import map_concurrently
 from duecast.operators.joins import lookup_join, union_all
-from duecast.sources.extracts import FILE, STATUSES, feed_columns, lines_of_folder, parse_feeds
+from duecast.operators.ordering import running_totals
+from duecast.sources.extracts import (
+    FILE,
+    STATUSES,
+    ParsedFeed,
+    lines_of_folder,
+    parse_feeds,
+    with_manifest_ids,
+)
 from duecast.sources.portfolio import Portfolio
-from duecast.sources.schemas import FEED_TABLES
-from duecast.sources.stored import COMMIT, AppendTable
+from duecast.sources.scratch import materialize
+from duecast.sources.stored import COMMIT
+from duecast.sources.warehouse import WarehouseTables
 
 log = logging.getLogger(__name__)
 
-_QUARANTINE_SCHEMA = """
-    feed string, file string, line_id bigint, line_no bigint, line_text string, reason string,
-    at_fault string"""
-_FILES_SCHEMA = f"""
-    feed string, file string, {", ".join(f"n_{status} bigint" for status in STATUSES)},
-    missing_columns string, last_line_id bigint"""
-
 
 class ExtractWarehouse:
     """A folder with one typed table per feed, a quarantine, and a register of the loaded files.
 
-    A load skips the files in the register and writes its own entry last. Readers only see loads
-    that have one, so a load that was stopped is simply done again.
+    A load skips the files that the register has with the same name and content. A changed file
+    under an old name is a new delivery and is loaded whole. The register is written last, and
+    readers only see loads that it has, so a load that was stopped is simply done again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._files = AppendTable(spark, f"{path}/files", _FILES_SCHEMA)
-        self._quarantine = AppendTable(spark, f"{path}/quarantine", _QUARANTINE_SCHEMA)
-        self._tables = {}
-        for feed, table in FEED_TABLES.items():
-            columns = ", ".join(map(" ".join, feed_columns(feed).items()))
-            self._tables[table] = AppendTable(spark, f"{path}/{table}", f"line_id long, {columns}")
+        self._stored = WarehouseTables(spark, path)
 
     def load(self, lines: DataFrame, header_names: Mapping[str, str] | None = None) -> None:
-        """Load the files among ``lines`` that were not loaded before."""
-        load_no = len(self._files.commits())
-        if load_no:
-            lines = lookup_join(lines, self.files().select(FILE), FILE, "left_anti")
-        parsed = parse_feeds(lines, header_names=header_names)
-        outputs = {self._tables[FEED_TABLES[feed.feed]]: feed.accepted() for feed in parsed}
-        outputs[self._quarantine] = union_all(feed.rejected() for feed in parsed)
-        map_concurrently(self._spark, lambda table: table.write(outputs[table], load_no), outputs)
-        self._files.write(union_all(feed.files() for feed in parsed), load_no)
-        log_load(self._files.read([load_no]))
+        """Load the new files among ``lines``; every row keeps its ``line_id``."""
+        files = self._new_files(lines)
+        new_lines = lookup_join(lines, files, FILE, "left_semi")
+        self._commit(parse_feeds(new_lines, header_names=header_names), files, ParsedFeed.accepted)
 
     def load_folder(
         self,
         input_dir: str,
         patterns: Mapping[str, str] | None = None,
         header_names: Mapping[str, str] | None = None,
+        manifest: DataFrame | None = None,
     ) -> None:
-        """Load the new files of a folder; their lines count as arriving after all loaded ones.
+        """Load the new files of a folder.
 
-        Files loaded before are read and then skipped, so give each large delivery its own folder.
+        The accepted lines are numbered in order of path, after all loaded ones, unless a
+        ``manifest`` lists the ``line_id`` of each ``file`` and ``line_no``. Files loaded before are
+        read to compare their content, so give each large delivery its own folder.
         """
-        last_line_id = self.files().agg(F.max("last_line_id")).first()[0] or 0
         lines = lines_of_folder(self._spark, input_dir, patterns, all_feeds=False)
-        self.load(lines.withColumn("line_id", F.col("line_id") + last_line_id), header_names)
+        if manifest is not None:
+            self.load(materialize(with_manifest_ids(lines, manifest), "lines"), header_names)
+            return
+        files = self._new_files(lines)
+        ends = running_totals(files, ["feed"], ["file"], ["n_lines"])
+        line_id = F.col("running_n_lines") - F.col("n_lines") + F.col("line_no")
+        new_lines = lookup_join(lines, materialize(ends, "new-files"), FILE, "inner")
+        new_lines = new_lines.withColumn("line_id", line_id).select(lines.columns)
+        last_id = self.files().agg(F.max("last_line_id")).first()[0] or 0
+        parsed = parse_feeds(new_lines, header_names=header_names)
+        self._commit(parsed, files, lambda feed: feed.renumbered(after=last_id))
 
     def files(self) -> DataFrame:
         """Every loaded file with its number of lines of each status."""
-        return self._files.read().drop(COMMIT)
+        return self._stored.register.read().drop(COMMIT)
 
     def quarantine(self) -> DataFrame:
         """Every rejected line with its file, line number, text and reason."""
-        return self._quarantine.read(self._files.commits()).drop(COMMIT)
+        return self._stored.quarantine.read(self._stored.register.commits()).drop(COMMIT)
 
     def portfolio(self) -> Portfolio:
         """The typed tables as they stand now, with ``line_id`` as their arrival order."""
-        loads = self._files.commits()
-
-        def open_table(name: str) -> DataFrame:
-            return self._tables[name].read(loads).drop(COMMIT).withColumnRenamed("line_id", "seq")
-
-        return Portfolio(self._spark, open_table)
+        loads = self._stored.register.commits()
+        return Portfolio(self._spark, lambda table: self._stored.read(table, loads))
+
+    def _new_files(self, lines: DataFrame) -> DataFrame:
+        files = lines.groupBy(FILE).agg(
+            F.count("*").alias("n_lines"),
+            F.bit_xor(F.xxhash64("line_no", "line_text")).alias("fingerprint"),
+        )
+        return materialize(files.join(self.files(), [*FILE, "fingerprint"], "left_anti"), "files")
+
+    def _commit(
+        self, parsed: list[ParsedFeed], files: DataFrame, rows_of: Callable[[ParsedFeed], DataFrame]
+    ) -> None:
+        stored = self._stored
+        load_no = len(stored.register.commits())
+
+        def store(feed: ParsedFeed) -> DataFrame:
+            stored.typed[feed.feed].write(rows_of(feed), load_no)
+            rows = stored.typed[feed.feed].read([load_no])
+            return rows.agg(F.lit(feed.feed).alias("feed"), F.max("line_id").alias("last_line_id"))
+
+        last_ids = union_all(map_concurrently(self._spark, store, parsed))
+        stored.quarantine.write(union_all(feed.rejected() for feed in parsed), load_no)
+        entries = union_all(feed.files() for feed in parsed).join(files.drop("n_lines"), FILE)
+        stored.register.write(entries.join(F.broadcast(last_ids), "feed"), load_no)
+        log_load(stored.register.read([load_no]))
 
 
 def log_load(files: DataFrame) -> None:

@@ -1,26 +1,48 @@
-"""Train once, score later: two jobs that share nothing but a folder."""
+"""Train once, score later: jobs that share nothing but a folder."""
+
+import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.model.scorecard import Scorecard
 from duecast.model.training import fit_classifier
+from duecast.operators.ordering import number_rows
 from duecast.plans.features import FEATURES, counted_training_features
 from duecast.plans.scoring import score_loans
-from duecast.sources.exports import export_table
-from duecast.sources.portfolio import Portfolio, read_table
+from duecast.sources.exports import export_predictions
+from duecast.sources.portfolio import Portfolio, published_scorecards, read_table
+from duecast.sources.schemas import column_types
+from duecast.sources.scratch import materialize
 
 
 def train_and_save(portfolio: Portfolio, model_dir: str, c: float = 1.0) -> None:
-    """Fit on all labelled rows and store the categories and weights as a scorecard table."""
-    weights = fit_classifier(counted_training_features(portfolio), FEATURES, c)
-    export_table(weights, model_dir, "scorecard.parquet")
+    """Fit on all labelled rows and publish the categories and weights as a scorecard."""
+    publish_model(fit_classifier(counted_training_features(portfolio), FEATURES, c), model_dir)
+
+
+def publish_model(weights: DataFrame, model_dir: str) -> None:
+    """Make ``weights`` the folder's scorecard. Until all are written, the earlier one is in use."""
+    columns = list(column_types("scorecard"))
+    if "weight_id" not in weights.columns:
+        weights = number_rows(weights, columns, "weight_id").rows
+    scorecards = published_scorecards(weights.sparkSession, model_dir)
+    rows = weights.select(weights["weight_id"].cast("bigint"), *columns)
+    scorecards.write(rows, scorecards.next_commit())
 
 
 def load_model(spark: SparkSession, model_dir: str) -> Scorecard:
-    """The model in ``<model_dir>/scorecard.parquet``, whether it was fitted or set by hand."""
+    """The model last published in ``model_dir``, or else its hand-set ``scorecard.parquet``."""
     return Scorecard(read_table(spark, model_dir, "scorecard"), FEATURES)
 
 
 def score_with_saved_model(portfolio: Portfolio, model_dir: str) -> DataFrame:
     """Score the loans to classify from the stored model alone; nothing is fitted."""
     return score_loans(portfolio, load_model(portfolio.spark, model_dir))
+
+
+def export_with_saved_model(
+    portfolio: Portfolio, model_dir: str, output_dir: str, run_date: datetime.date
+) -> DataFrame:
+    """Write the stored model's predictions as the dated answer file, and read it back."""
+    predictions = score_with_saved_model(portfolio, model_dir).select("id", "prediction")
+    return export_predictions(materialize(predictions, "predictions"), output_dir, run_date)

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duecast.concurrency import map_concurrently
 from duecast.jobs.extract_load import log_load
 from duecast.model.training import CrossValidation
 from duecast.operators.joins import union_all
@@ -14,7 +15,7 @@ from duecast.plans.coverage import row_counts
 from duecast.plans.features import LatestRecords, labelled_features, scoring_features
 from duecast.plans.modelling import ValidatedModel, train_and_validate
 from duecast.sources.exports import export_predictions, export_table
-from duecast.sources.extracts import lines_of_folder, parse_feeds
+from duecast.sources.extracts import ParsedFeed, lines_of_folder, parse_feeds, with_manifest_ids
 from duecast.sources.portfolio import Portfolio
 from duecast.sources.schemas import FEED_TABLES
 from duecast.sources.scratch import materialize
@@ -62,19 +63,26 @@ def run_scoring_from_files(
     patterns: Mapping[str, str] | None = None,
     header_names: Mapping[str, str] | None = None,
     validation: CrossValidation = CrossValidation(),
+    manifest: DataFrame | None = None,
 ) -> ScoringRun:
-    """``run_scoring`` straight from the five CSV extracts, with each line's number as ``seq``.
+    """``run_scoring`` straight from the five CSV extracts.
 
-    Unreadable lines go to ``quarantine_<run date>`` and the line counts per file to
+    A row's ``seq`` is its place among its feed's accepted lines, in order of path, or else the
+    ``line_id`` that a ``manifest`` lists for its ``file`` and ``line_no``. Either way, rejected
+    lines change no prediction. They go to ``quarantine_<run date>`` and the line counts per file to
     ``files_<run date>``, beside the answer file.
     """
-    parsed = parse_feeds(lines_of_folder(spark, input_dir, patterns), header_names=header_names)
+    lines = lines_of_folder(spark, input_dir, patterns)
+    if manifest is not None:
+        lines = materialize(with_manifest_ids(lines, manifest), "lines")
+    parsed = parse_feeds(lines, header_names=header_names)
     rejected = union_all(feed.rejected() for feed in parsed)
     export_table(rejected, output_dir, f"quarantine_{run_date}")
     files = union_all(feed.files() for feed in parsed)
     log_load(export_table(files, output_dir, f"files_{run_date}"))
+    rows_of = ParsedFeed.renumbered if manifest is None else ParsedFeed.accepted
     tables = {
-        FEED_TABLES[feed.feed]: feed.accepted().withColumnRenamed("line_id", "seq")
-        for feed in parsed
+        FEED_TABLES[feed.feed]: rows.withColumnRenamed("line_id", "seq")
+        for feed, rows in zip(parsed, map_concurrently(spark, rows_of, parsed))
     }
     return run_scoring(Portfolio(spark, tables.get), output_dir, run_date, validation)

@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.functions.numbers import is_finite, sum_or_zero
+from duecast.sources.scratch import small_table
 
+# The item of a measure that counts over the whole table.
+ALL = "all"
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
@@ -17,10 +20,17 @@ def totals(table: DataFrame, /, **aggregates: Column) -> DataFrame:
     """One measure per whole-table count, under the item ``all``, also for an empty table."""
     wide = table.agg(*(value.alias(name) for name, value in aggregates.items()))
     return wide.unpivot([], list(aggregates), "measure", "n").select(
-        "measure", F.lit("all").alias("item"), "n"
+        "measure", F.lit(ALL).alias("item"), "n"
     )
 
 
+def with_zero_totals(counts: DataFrame, *measures: str) -> DataFrame:
+    """List these whole-table measures with 0 where ``counts`` found nothing to count."""
+    listed = small_table(counts.sparkSession, "measure string", measure=measures)
+    zeros = listed.withColumns({"item": F.lit(ALL), "n": F.lit(0)})
+    return counts.unionByName(zeros).groupBy("measure", "item").agg(F.sum("n").alias("n"))
+
+
 def value_counts(table: DataFrame, /, **items: Column) -> DataFrame:
     """For each named expression, the rows per non-null value, all in one scan."""
     return _count_items(_items(table, items, []))

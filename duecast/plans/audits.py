@@ -28,6 +28,8 @@ RECORD_KEYS = {
 
 HALF_A_CENT = 0.005
 OLDEST_AGE = 120
+OUTCOME_AMOUNTS = """
+    amount overdue principal total_debt installment paid_before_due month_paid""".split()
 
 
 def duplicate_audit(portfolio: Portfolio) -> DataFrame:
@@ -124,13 +126,22 @@ def impossible_values(portfolio: Portfolio) -> DataFrame:
 
     The cleaning lets all of these through, so a jump here is the only sign of a broken extract.
     """
+
+    def not_a_month(name: str) -> dict[str, Column]:
+        month = F.col(name)
+        exists = month.between(100001, 999912) & (month % 100).between(1, 12)
+        return {f"{name}_not_a_month": ~exists}
+
+    payment_dates = ("cutoff", "first_paid_on", "last_paid_on")
     rules: dict[str, dict[str, Column]] = {
+        "scoring_loans": not_a_month("period"),
         "loan_outcomes": {
-            "period_not_a_month": ~(F.col("period") % 100).between(1, 12),
+            **not_a_month("period"),
             "label_not_0_or_1": ~F.col("label").isin(0, 1),
+            **{f"negative_{name}": F.col(name) < 0 for name in OUTCOME_AMOUNTS},
         },
         "loan_payments": {
-            "cutoff_not_a_date": ~is_calendar_date(F.col("cutoff")),
+            **{f"{name}_not_a_date": ~is_calendar_date(F.col(name)) for name in payment_dates},
             "negative_installment": F.col("installment") < 0,
             "negative_payment": F.col("total_paid") < 0,
             "payment_dates_reversed": F.col("first_paid_on") > F.col("last_paid_on"),
@@ -139,7 +150,10 @@ def impossible_values(portfolio: Portfolio) -> DataFrame:
             "load_not_a_date": ~is_calendar_date(pack_date(*SNAPSHOT_DATE)),
             "age_out_of_range": ~F.col("age").between(0, OLDEST_AGE),
         },
-        "loan_scores": {f"{p}_out_of_range": ~F.col(p).between(0, 1) for p in PROBABILITIES},
+        "loan_scores": {
+            **not_a_month("score_cutoff"),
+            **{f"{p}_out_of_range": ~F.col(p).between(0, 1) for p in PROBABILITIES},
+        },
     }
 
     def findings(table: str) -> list[Column]:
@@ -160,13 +174,24 @@ def impossible_values(portfolio: Portfolio) -> DataFrame:
     )
 
 
-def spelling_variants(outcomes: DataFrame) -> DataFrame:
-    """Cleaned categories that differ from a more common one only in accents or spaces.
+def spelling_variants(portfolio: Portfolio) -> DataFrame:
+    """Cleaned categories that differ from a more common one only in case, accents or spaces.
 
-    The model gives each such variant an indicator of its own, and a scorecard ignores it.
+    All the model's text features are checked, each in the table that it is taken from. The model
+    gives each such variant an indicator of its own, and a scorecard ignores it.
     """
-    columns = ["product", "division", "segment"]
-    counts = category_counts(clean_outcomes(outcomes), columns, n_rows=F.lit(True)).dropna()
+
+    def spellings(rows: DataFrame, *features: str) -> DataFrame:
+        return category_counts(rows, features, n_rows=F.lit(True)).dropna()
+
+    of_customers = ("customer_type", "party_status", "subsegment", "office_region")
+    counts = union_all(
+        [
+            spellings(clean_outcomes(portfolio.outcomes), "product", "division", "segment"),
+            spellings(active_payments(portfolio.payments), "bank_adjustment"),
+            spellings(portfolio.profiles, *of_customers),
+        ]
+    )
     counts = materialize(counts.withColumn("plain", plain_spelling(F.col("category"))), "spellings")
     usual = counts.groupBy("feature", "plain").agg(
         F.min_by("category", F.struct(-F.col("n_rows"), "category")).alias("usual_spelling"),

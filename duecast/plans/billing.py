@@ -21,7 +21,7 @@ def payment_cadence(payments: DataFrame) -> DataFrame:
     """Per loan, its billing dates and their constant gap in months. Works on streams too."""
     dates, has_undated = F.col("cutoffs"), F.col("has_undated")
     return (
-        _billing_dates(payments)
+        billing_dates(payments)
         .withColumn("gaps", F.array_distinct(month_gaps(dates)))
         .withColumn("gap_months", constant_gap(F.col("gaps"), has_undated))
         .withColumn("cadence", cadence_label(dates, has_undated, F.col("gap_months")))
@@ -38,13 +38,18 @@ def monthly_loans(payments: DataFrame) -> DataFrame:
     newest_then_first_delivered = F.struct(
         "cutoff", F.bitwise_not("seq"), F.struct("seq", *PAYMENT_ATTRIBUTES).alias("payment")
     )
-    loans = _billing_dates(
+    loans = billing_dates(
         payments,
         F.count("*").alias("n_payments"),
         F.max(newest_then_first_delivered)["payment"].alias("last"),
     )
+    return loans.where(is_monthly()).select(*LOAN, "n_payments", "last.*")
+
+
+def is_monthly() -> Column:
+    """Whether a loan's ``billing_dates`` are all known and each a month after the last."""
     every_month = F.array_distinct(month_gaps(F.col("cutoffs"))) == F.array(F.lit(1).cast("bigint"))
-    return loans.where(~F.col("has_undated") & every_month).select(*LOAN, "n_payments", "last.*")
+    return ~F.col("has_undated") & every_month
 
 
 def monthly_payments(payments: DataFrame, monthly: DataFrame | None = None) -> DataFrame:
@@ -102,7 +107,8 @@ def late_payment_rows(payments: DataFrame) -> DataFrame:
     )
 
 
-def _billing_dates(payments: DataFrame, *aggregates: Column) -> DataFrame:
+def billing_dates(payments: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per loan, its active bills' ascending ``cutoffs``, ``has_undated`` and any ``aggregates``."""
     return (
         active_payments(payments)
         .where(all_present(*LOAN))

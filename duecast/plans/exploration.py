@@ -1,13 +1,15 @@
 """A first look at the five tables: sizes, frequencies, missing values and distributions."""
 
 import datetime
+from functools import partial
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duecast.operators import profiling
 from duecast.operators.joins import union_all
+from duecast.operators.profiling import ALL
 from duecast.operators.quantiles import summarize
 from duecast.plans import cleaning
 from duecast.plans.billing import payment_cadence
@@ -43,45 +45,40 @@ def explore_scoring_loans(scoring: DataFrame) -> DataFrame:
 def explore_outcomes(outcomes: DataFrame) -> DataFrame:
     """Size before and after cleaning, repeats, months, products and customers per category."""
     complete, spelled = cleaning.complete_outcomes(outcomes), cleaning.outcome_spellings()
-    return union_all(
-        [
-            _size(outcomes, complete_rows=F.count_if(cleaning.is_complete_outcome())),
-            profiling.repeated_rows(complete, content_columns(complete)),
-            profiling.value_counts(
-                complete,
-                period=F.col("period"),
-                raw_product=F.col("product"),
-                product=spelled["product"],
-            ),
-            profiling.distinct_counts(
-                complete,
-                "customer_id",
-                segment_customers=spelled["segment"],
-                division_customers=spelled["division"],
-            ),
-        ]
+    if_complete = partial(F.when, cleaning.is_complete_outcome())
+    frequencies = profiling.value_counts(
+        outcomes,
+        rows=F.lit(ALL),
+        complete_rows=if_complete(ALL),
+        period=if_complete(F.col("period")),
+        raw_product=if_complete(F.col("product")),
+        product=if_complete(spelled["product"]),
     )
+    customers = _customer_counts(
+        outcomes,
+        segment_customers=if_complete(spelled["segment"]),
+        division_customers=if_complete(spelled["division"]),
+    )
+    counts = [frequencies, customers, profiling.repeated_rows(complete, content_columns(complete))]
+    return profiling.with_zero_totals(union_all(counts), "rows", "customers", "complete_rows")
 
 
 def explore_payments(payments: DataFrame) -> DataFrame:
     """Size with and without idle rows, cut-offs, category frequencies and cadences."""
-    active = cleaning.active_payments(payments)
-    return union_all(
-        [
-            _size(payments, active_rows=F.count_if(~cleaning.is_idle_payment())),
-            profiling.value_counts(payments, cutoff=F.col("cutoff")),
-            profiling.value_counts(
-                active,
-                raw_product=F.col("product"),
-                product=cleaning.payment_product(),
-                segment=F.col("segment"),
-                source_app=F.col("source_app"),
-                bank_adjustment=F.col("bank_adjustment"),
-            ),
-            profiling.distinct_counts(active, "customer_id", segment_customers=F.col("segment")),
-            profiling.value_counts(payment_cadence(payments), cadence=F.col("cadence")),
-        ]
+    if_active = partial(F.when, ~cleaning.is_idle_payment())
+    frequencies = profiling.value_counts(
+        payments,
+        rows=F.lit(ALL),
+        cutoff=F.col("cutoff"),
+        active_rows=if_active(ALL),
+        raw_product=if_active(F.col("product")),
+        product=if_active(cleaning.payment_product()),
+        **{name: if_active(F.col(name)) for name in ("segment", "source_app", "bank_adjustment")},
     )
+    customers = _customer_counts(payments, segment_customers=if_active(F.col("segment")))
+    cadences = profiling.value_counts(payment_cadence(payments), cadence=F.col("cadence"))
+    counts = union_all([frequencies, customers, cadences])
+    return profiling.with_zero_totals(counts, "rows", "customers", "active_rows")
 
 
 def explore_profiles(profiles: DataFrame, load_date: datetime.date = YEAR_END_LOAD) -> DataFrame:
@@ -175,6 +172,12 @@ def null_ranking(portfolio: Portfolio) -> DataFrame:
     return counts.withColumn("rank_no", F.row_number().over(columns))
 
 
+def _customer_counts(table: DataFrame, **categories: Column) -> DataFrame:
+    """The known customers in all, and the customers per category, in one scan."""
+    known = F.when(F.isnotnull("customer_id"), ALL)
+    return profiling.distinct_counts(table, "customer_id", customers=known, **categories)
+
+
 def _size(table: DataFrame, **further_totals) -> DataFrame:
     return profiling.totals(
         table, rows=F.count("*"), customers=F.count_distinct("customer_id"), **further_totals

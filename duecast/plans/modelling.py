@@ -119,18 +119,19 @@ def loan_holdout_predictions(portfolio: Portfolio, c: float = 1.0, seed: int = S
 
 def out_of_time_backtest(portfolio: Portfolio, c: float = 1.0) -> DataFrame:
     """Per outcome month, how a model that knew only the earlier months would have done."""
-    return training.backtest(_labelled_point_in_time(portfolio), FEATURES, c)
+    return training.backtest(labelled_point_in_time(portfolio), FEATURES, c)
 
 
 def tree_challenger(portfolio: Portfolio) -> DataFrame:
     """A forest's predictions for the latest outcome month, trained on the months before."""
-    rows = _labelled_point_in_time(portfolio)
+    rows = labelled_point_in_time(portfolio)
     latest_period = rows.agg(F.max("period")).first()[0]
     forest = fit_forest(rows.where(F.col("period") < latest_period), FEATURES)
     scored = forest.score(rows.where(F.col("period") == latest_period))
     return scored.select("seq", "label", "probability", "prediction")
 
 
-def _labelled_point_in_time(portfolio: Portfolio) -> DataFrame:
+def labelled_point_in_time(portfolio: Portfolio) -> DataFrame:
+    """The point-in-time rows labelled 0 or 1, stored for repeated reading."""
     rows = features.point_in_time_features(portfolio).where(is_labelled())
     return materialize(rows.select("seq", "period", "label", *FEATURES), "point-in-time")

@@ -1,13 +1,14 @@
 """How bills are paid from month to month.
 
-Everything starts from one bill per loan and month, so a window over a loan holds no more rows
-than there are months.
+Everything starts from one bill per loan and month or date, so the calendar bounds the rows of a
+window over a loan.
 """
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from duecast.functions.bands import is_short, payment_status
+from duecast.functions.cadence import months_between_dates
 from duecast.functions.dates import month_number, month_of
 from duecast.functions.numbers import finite_or_zero
 from duecast.operators.joins import lookup_join
@@ -17,6 +18,8 @@ from duecast.plans.cleaning import active_payments, all_present, is_labelled
 from duecast.sources.schemas import LOAN
 
 MIN_STREAK_MONTHS = 3
+MIN_OPEN_AMOUNT = 0.005
+AGE_BUCKETS = ("unpaid_0", "unpaid_1", "unpaid_2", "unpaid_3_plus")
 
 
 def monthly_bills(payments: DataFrame) -> DataFrame:
@@ -125,5 +128,40 @@ def option_follow_up(outcomes: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def arrears_ageing(payments: DataFrame, report_date: int) -> DataFrame:
+    """Per loan with an open bill on a ``YYYYMMDD``, what is unpaid and for how many months.
+
+    Each cut-off is one bill, as first sent. All that a loan has paid settles its oldest bills
+    first, so a bill's remainder is the part of it by which the running total due exceeds that sum.
+    """
+    billed = active_payments(payments).where(all_present(*LOAN) & (F.col("cutoff") <= report_date))
+    due = F.greatest(finite_or_zero("installment"), F.lit(0.0))
+    so_far = Window.partitionBy(LOAN).orderBy("cutoff")
+    whole_loan = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    paid = F.greatest(F.sum(finite_or_zero("total_paid")).over(whole_loan), F.lit(0.0))
+    age = months_between_dates(F.col("cutoff"), F.lit(report_date))
+    bills = first_per_key(billed, [*LOAN, "cutoff"], ["seq"]).select(
+        *LOAN,
+        "cutoff",
+        F.least(F.greatest(age, F.lit(0)), F.lit(len(AGE_BUCKETS) - 1)).alias("bucket"),
+        F.least(due, F.sum(due).over(so_far) - paid).alias("remainder"),
+    )
+    remainder = F.col("remainder")
+    by_age = (
+        F.sum(F.when(F.col("bucket") == bucket, remainder).otherwise(0.0)).alias(name)
+        for bucket, name in enumerate(AGE_BUCKETS)
+    )
+    return (
+        bills.where(remainder >= MIN_OPEN_AMOUNT)
+        .groupBy(LOAN)
+        .agg(
+            F.count("*").alias("n_open_bills"),
+            F.min("cutoff").alias("oldest_cutoff"),
+            F.sum(remainder).alias("unpaid"),
+            *by_age,
+        )
+    )
+
+
 def _loan_history() -> WindowSpec:
     return Window.partitionBy(LOAN).orderBy("month")

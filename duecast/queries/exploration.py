@@ -4,7 +4,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.jobs.exploration_run import run_exploration, write_report
+from duecast.jobs.exploration_run import run_exploration, write_report, write_review_sheets
 from duecast.plans import audits, cleaning, coverage, customers, exploration
 from duecast.sources.portfolio import Portfolio, read_table
 from duecast.sources.scratch import scratch_folder
@@ -75,7 +75,7 @@ def impossible_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_spelling_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that cleaning leaves apart although they name the same category."""
-    return audits.spelling_variants(read_table(spark, data_dir, "loan_outcomes"))
+    return audits.spelling_variants(Portfolio.from_folder(spark, data_dir))
 
 
 def customer_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +123,14 @@ def payment_cadence(spark: SparkSession, data_dir: str, output_dir: str | None =
     return _written(spark, data_dir, output_dir, "payment_cadence")
 
 
+def review_sheets_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Export the products per segment and the loans' cadences as CSV, and read both back."""
+    portfolio = Portfolio.from_folder(spark, data_dir)
+    return write_review_sheets(portfolio, output_dir or scratch_folder(spark, "output"))
+
+
 def _written(spark: SparkSession, data_dir: str, output_dir: str | None, report: str) -> DataFrame:
     portfolio = Portfolio.from_folder(spark, data_dir)
     return write_report(portfolio, output_dir or scratch_folder(spark, "output"), report)

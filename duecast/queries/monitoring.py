@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.jobs.saved_model import load_model
-from duecast.plans import coverage, features, monitoring, scoring
+from duecast.plans import association, coverage, features, monitoring, scoring
 from duecast.sources.portfolio import Portfolio, read_table
 
 
@@ -45,6 +45,12 @@ def feature_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.feature_label_rates(features.counted_training_features(portfolio))
 
 
+def feature_association(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which features repeat each other: Pearson's chi-square and Cramér's V of every two."""
+    labelled = features.counted_training_features(Portfolio.from_folder(spark, data_dir))
+    return association.pairwise_association(labelled, features.FEATURES)
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loans to classify against the training rows, feature by feature."""
     portfolio = Portfolio.from_folder(spark, data_dir)

@@ -40,6 +40,11 @@ def trailing_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return repayment.trailing_totals(_payments(spark, data_dir))
 
 
+def arrears_ageing(spark: SparkSession, data_dir: str, report_date: int = 20231231) -> DataFrame:
+    """Each loan's unpaid installments by age, once its payments have settled the oldest bills."""
+    return repayment.arrears_ageing(_payments(spark, data_dir), report_date)
+
+
 def loan_share_of_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly bill against everything that its customer owes that month."""
     return repayment.share_of_customer(_payments(spark, data_dir))

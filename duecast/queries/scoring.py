@@ -4,11 +4,16 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from duecast.jobs.saved_model import load_model, score_with_saved_model, train_and_save
+from duecast.jobs.model_refresh import refresh_model
+from duecast.jobs.saved_model import (
+    export_with_saved_model,
+    load_model,
+    score_with_saved_model,
+    train_and_save,
+)
 from duecast.jobs.scoring_run import run_scoring
 from duecast.plans import scoring
-from duecast.sources.exports import export_predictions
-from duecast.sources.portfolio import Portfolio
+from duecast.sources.portfolio import Portfolio, read_table
 from duecast.sources.scratch import scratch_folder
 
 DEFAULT_RUN_DATE = datetime.date(2024, 2, 5)
@@ -36,6 +41,15 @@ def saved_model_scoring(
     return scored.select("seq", "id", "probability", "prediction")
 
 
+def model_refresh_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Retrain, compare with the stored scorecard on the latest month, and publish the better."""
+    portfolio = Portfolio.from_folder(spark, data_dir)
+    stored = read_table(spark, data_dir, "scorecard")
+    return refresh_model(portfolio, stored, output_dir or scratch_folder(spark, "model"))
+
+
 def apply_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the loans with the stored scorecard, without training."""
     return _scored(spark, data_dir).select("seq", "id", "logit", "probability", "prediction")
@@ -49,7 +63,8 @@ def predictions_export(
 ) -> DataFrame:
     """Write the scorecard's predictions as the dated answer file, and read it back."""
     folder = output_dir or scratch_folder(spark, "output")
-    return export_predictions(_scored(spark, data_dir), folder, run_date)
+    portfolio = Portfolio.from_folder(spark, data_dir)
+    return export_with_saved_model(portfolio, data_dir, folder, run_date)
 
 
 def prediction_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ returns a scan of what it wrote.
 """
 
 import datetime
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,29 +33,40 @@ def export_table(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def export_sheet(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
+def export_sheet(
+    rows: DataFrame, output_dir: str, name: str, keep_empty_text: bool = False
+) -> DataFrame:
     """Write a report as UTF-8 CSV files that each fit in a spreadsheet.
 
-    Text keeps its spaces, quotes and line breaks, and lists are written as JSON. Null and empty
-    text both become an empty field and are read back as null.
+    Text keeps its spaces, quotes and line breaks, and lists are written as JSON. Null becomes an
+    empty field. So does empty text, unless ``keep_empty_text`` has it written as two quotes.
     """
     path = f"{output_dir}/{name}"
     lists = {column: kind for column, kind in rows.dtypes if kind.startswith("array")}
-    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    texts = [column for column, kind in rows.dtypes if kind == "string" and not keep_empty_text]
     cells = rows.withColumns(
         {column: F.to_json(column) for column in lists}
         | {column: F.nullif(column, F.lit("")) for column in texts}
     )
     writer = cells.write.mode("overwrite").option("maxRecordsPerFile", SHEET_ROWS_PER_FILE)
     writer.csv(path, **_SHEET_FORMAT)
-    written = rows.sparkSession.read.csv(path, cells.schema, multiLine=True, **_SHEET_FORMAT)
+    # Given a spelling of null that no cell has, the reader takes only a bare empty field for null.
+    written = rows.sparkSession.read.csv(
+        path, cells.schema, multiLine=True, nullValue=uuid.uuid4().hex, **_SHEET_FORMAT
+    )
     return written.withColumns({name: F.from_json(name, kind) for name, kind in lists.items()})
 
 
 def export_predictions(
     predictions: DataFrame, output_dir: str, run_date: datetime.date
 ) -> DataFrame:
-    """Write ``id`` and ``prediction`` as the space-separated answer file of one run date."""
+    """Write ``id`` and ``prediction`` as the space-separated answer file of one run date.
+
+    A missing prediction is an error that leaves an earlier file in place. The check reads the
+    rows once more, so pass a stored table.
+    """
+    if not predictions.where(F.isnull("prediction")).isEmpty():
+        raise ValueError(f"Some loans have no prediction; the file of {run_date} was not written")
     name = PREDICTION_FILE.format(date=run_date)
     path = f"{output_dir}/{name}"
     answers = predictions.select("id", "prediction").toDF(*PREDICTION_HEADER)

@@ -23,7 +23,7 @@ from duecast.sources.scratch import materialize
 
 FILE = ["feed", "file"]
 STATUSES = ("accepted", "blank", "missing_column", "malformed", "bad_number")
-INFERRED_TYPES = ("bigint", "double", "string")
+LINES_PER_PAGE = 4096
 
 
 def lines_of_table(extract_lines: DataFrame) -> DataFrame:
@@ -41,22 +41,31 @@ def lines_of_folder(
 
     A feed is every file or folder in ``input_dir`` whose name starts with the feed's, unless
     ``patterns`` gives it another glob. An absent feed is an error if ``all_feeds`` are required.
-    Large files are read in parallel blocks, so a line's number is its place in its block plus
-    the lines of the blocks before.
     """
     globs = {feed: f"{input_dir}/{(patterns or {}).get(feed, feed + '*')}" for feed in FEED_TABLES}
     absent = [glob for glob in globs.values() if not glob_paths(spark, glob)]
     if absent and (all_feeds or len(absent) == len(globs)):
         raise FileNotFoundError(f"No extract matches {', '.join(absent)}")
+    return lines_of_files(spark, {feed: glob for feed, glob in globs.items() if glob not in absent})
+
+
+def lines_of_files(spark: SparkSession, globs: Mapping[str, str]) -> DataFrame:
+    """The lines of each feed's glob, numbered from 1 per feed in order of file path.
+
+    Large files are read in parallel blocks, so a line's number is its place in its block plus
+    the lines of the blocks before.
+    """
+    line = F.col("value")
     raw = union_all(
         spark.read.text(glob, lineSep="\n", recursiveFileLookup=True).select(
             F.lit(feed).alias("feed"),
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
-            F.rtrim("value", F.lit("\r")).alias("line_text"),
+            F.when(F.is_valid_utf8(line), F.rtrim(line, F.lit("\r")))
+            .otherwise(line)
+            .alias("line_text"),
         )
         for feed, glob in globs.items()
-        if glob not in absent
     )
     raw = materialize(raw.withColumn("serial", F.monotonically_increasing_id()), "lines")
 
@@ -79,6 +88,14 @@ def lines_of_folder(
     )
 
 
+def with_manifest_ids(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Give each line the ``line_id`` that its sender lists for its ``file`` and ``line_no``."""
+    key = ["file", "line_no"]
+    listed = lines.drop("line_id").join(manifest.select(*key, "line_id"), key, "left")
+    unlisted = F.raise_error(F.format_string("The manifest lacks %s, line %d", *key))
+    return listed.withColumn("line_id", F.coalesce("line_id", unlisted))
+
+
 @dataclass(frozen=True)
 class ParsedFeed:
     """Every line of one feed with its ``status`` and, where it is readable, its typed values."""
@@ -91,6 +108,24 @@ class ParsedFeed:
         accepted = self.lines.where(F.col("status") == "accepted")
         return accepted.select("line_id", *feed_columns(self.feed))
 
+    def renumbered(self, after: int = 0) -> DataFrame:
+        """``accepted``, with ids that count only accepted lines, so that no other line moves them.
+
+        The lines must be numbered from 1 without gaps. Each subtracts the lines skipped before it,
+        which it finds in a table with one row per page of lines, so the rows are not sorted.
+        """
+        line_id = F.col("line_id")
+        page = F.floor(line_id / LINES_PER_PAGE).alias("page")
+        skipped = F.when(F.col("status") != "accepted", line_id)
+        pages = self.lines.groupBy("feed", page).agg(
+            F.collect_list(skipped).alias("skipped"), F.count(skipped).alias("n")
+        )
+        pages = materialize(running_totals(pages, ["feed"], ["page"], ["n"]), "skipped-lines")
+        skipped_later = F.size(F.filter("skipped", lambda other: other > line_id))
+        place = line_id - (F.col("running_n") - skipped_later)
+        rows = self.accepted().select("*", page).join(pages, "page")
+        return rows.select((place + after).alias("line_id"), *feed_columns(self.feed))
+
     def rejected(self) -> DataFrame:
         """The lines set aside, with the reason and the columns at fault."""
         rejected = self.lines.where(~F.col("status").isin("header", "accepted"))
@@ -105,7 +140,6 @@ class ParsedFeed:
         return self.lines.groupBy(FILE).agg(
             *(F.count_if(status == name).alias(f"n_{name}") for name in STATUSES),
             F.max(lacking).alias("missing_columns"),
-            F.max("line_id").alias("last_line_id"),
         )
 
 
@@ -123,7 +157,7 @@ def parse_feeds(
 
     ``header_names`` gives the name in the files for columns that are called differently there.
     """
-    headers = _headers(lines.where(F.col("feed").isin(*feeds)))
+    headers = file_headers(lines.where(F.col("feed").isin(*feeds)))
 
     def parse(feed: str) -> ParsedFeed:
         of_feed = F.col("feed") == feed
@@ -135,42 +169,16 @@ def parse_feeds(
     return map_concurrently(lines.sparkSession, parse, feeds)
 
 
-def infer_column_types(lines: DataFrame) -> DataFrame:
-    """Per file and column, the narrowest type that holds all its values, and its null count.
-
-    A null makes an integer column ``double``, as it does in tools without nullable integers.
-    """
-    headers = _headers(lines)
-    widths = headers.select(*FILE, "header_id", F.size("names").alias("width"))
-    records = (
-        lookup_join(lines, widths, FILE, "inner")
-        .where((F.col("line_id") != F.col("header_id")) & (F.col("line_text") != ""))
-        .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
-    )
-    padding = F.col("width") - F.size("fields")
-    padded = F.when(padding >= 0, F.concat("fields", F.array_repeat(F.lit(""), padding)))
-    text = F.col("text")
-    type_no = (
-        F.when(csv_fields.read_digits(text).isNotNull(), 0)
-        .when(text.isNull() | csv_fields.read_double(text).isNotNull(), 1)
-        .otherwise(2)
-    )
-    seen = (
-        records.select(*FILE, F.posexplode(_values(padded)).alias("place", "text"))
-        .groupBy(*FILE, "place")
-        .agg(F.max(type_no).alias("type_no"), F.count_if(text.isNull()).alias("n_missing"))
-    )
-    columns = headers.select(*FILE, F.posexplode("names").alias("place", "column_name"))
-    return columns.join(seen, [*FILE, "place"], "left").select(
-        *FILE,
-        (F.col("place") + 1).alias("column_no"),
-        "column_name",
-        F.lit(list(INFERRED_TYPES))[F.coalesce("type_no", F.lit(2))].alias("inferred_type"),
-        F.coalesce("n_missing", F.lit(0)).alias("n_missing"),
-    )
+def accepted_rows(lines: DataFrame, feed: str) -> DataFrame:
+    """What ``ParsedFeed.accepted`` gives, parsed as it is read, for a caller that needs no more."""
+    lines, columns = lines.where(F.col("feed") == feed), feed_columns(feed)
+    typed = _parse(lines, file_headers(lines), columns, {})
+    # A filter would be pushed below the parsing, and repeat all of it for every use of its parts.
+    row = F.when(F.col("status") == "accepted", F.array(F.struct("line_id", *columns)))
+    return typed.select(F.inline(row))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame) -> DataFrame:
     """Each file's ``header_id`` and column ``names``, which are none if the header is unreadable.
 
     The table is written out so that its size is known before the lines are joined to it: while it
@@ -185,10 +193,6 @@ def _headers(lines: DataFrame) -> DataFrame:
     return materialize(headers, "headers")
 
 
-def _values(fields: Column) -> Column:
-    return F.transform(F.transform(fields, csv_fields.unquote), csv_fields.null_if_missing)
-
-
 def _parse(
     lines: DataFrame,
     headers: DataFrame,
@@ -215,7 +219,7 @@ def _parse(
         "line_no",
         "status",
         "at_fault",
-        F.when(F.col("status") != "accepted", F.col("line_text")).alias("line_text"),
+        F.when(F.col("status") != "accepted", F.make_valid_utf8("line_text")).alias("line_text"),
         *(values[name].alias(name) for name in columns),
     )
 
@@ -230,11 +234,12 @@ def _bind_fields(lines: DataFrame, headers: DataFrame, wanted: Column) -> DataFr
         F.array_except(wanted, "names").alias("missing"),
         places.alias("places"),
     )
+    chosen_fields = F.transform("places", lambda place: F.get("fields", place))
     return (
         lookup_join(lines, layouts, ["file"])
         .withColumn("missing", F.coalesce("missing", wanted))
         .withColumn("fields", csv_fields.split_fields(F.col("line_text")))
-        .withColumn("texts", _values(F.transform("places", lambda place: F.get("fields", place))))
+        .withColumn("texts", csv_fields.field_texts(chosen_fields))
     )
 
 
@@ -244,6 +249,7 @@ def _with_status(rows: DataFrame, wanted: Column) -> DataFrame:
         F.when(F.col("line_id") == F.col("header_id"), "header")
         .when(F.col("line_text") == "", "blank")
         .when(F.size("missing") > 0, "missing_column")
+        .when(~F.is_valid_utf8("line_text"), "malformed")
         .when(F.col("fields").isNull() | (F.size("fields") > F.col("width")), "malformed")
         .when(F.array_contains("is_unreadable", True), "bad_number")
         .otherwise("accepted")

@@ -6,14 +6,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from duecast.concurrency import map_concurrently
-from duecast.sources.schemas import FEED_TABLES, conform, require_columns
+from duecast.sources.schemas import FEED_TABLES, SCHEMAS, conform, require_columns
+from duecast.sources.stored import COMMIT, AppendTable
+from duecast.sources.warehouse import WarehouseTables
 
 TABLE_NAMES = tuple(FEED_TABLES.values())
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read and conform ``<data_dir>/<table>.parquet``."""
-    return conform(_read_parquet(spark, data_dir, table), table)
+    """Read and conform ``<data_dir>/<table>.parquet``, or the table that a job keeps there."""
+    return conform(_read_stored(spark, data_dir, table), table)
+
+
+def published_scorecards(spark: SparkSession, model_dir: str) -> AppendTable:
+    """Every scorecard published in a folder; the last commit is the one in use."""
+    return AppendTable(spark, f"{model_dir}/scorecard", f"weight_id bigint, {SCHEMAS['scorecard']}")
 
 
 class Portfolio:
@@ -30,8 +37,8 @@ class Portfolio:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, data_dir: str) -> "Portfolio":
-        """The portfolio stored as ``<data_dir>/<table>.parquet``."""
-        return cls(spark, partial(_read_parquet, spark, data_dir))
+        """The portfolio stored as ``<data_dir>/<table>.parquet``, or loaded there from extracts."""
+        return cls(spark, partial(_read_stored, spark, data_dir))
 
     def tables(self, names: Sequence[str] = TABLE_NAMES) -> dict[str, DataFrame]:
         """Tables by name, by default all five."""
@@ -74,5 +81,13 @@ class Portfolio:
         return self.table("loan_scores")
 
 
-def _read_parquet(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def _read_stored(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if table in TABLE_NAMES:
+        warehouse = WarehouseTables(spark, data_dir)
+        if loads := warehouse.register.commits():
+            return warehouse.read(table, loads)
+    elif table == "scorecard":
+        scorecards = published_scorecards(spark, data_dir)
+        if versions := scorecards.commits():
+            return scorecards.read(versions[-1:]).drop(COMMIT)
     return spark.read.parquet(f"{data_dir}/{table}.parquet")

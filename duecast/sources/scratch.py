@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,13 @@ def small_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFr
 
 def _default_root(spark: SparkSession) -> str:
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="duecast-"))
-    return context.getCheckpointDir()
+    if chosen := context.getCheckpointDir():
+        return chosen
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SCRATCH_SETTING} to a folder that all executors share")
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='duecast-')}"

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from duecast.jobs import exploration_run
-from duecast.plans import sketches
+from duecast.plans import audits, sketches
 from duecast.queries import exploration, payments
 from duecast.queries.sql import statement
 from duecast.sources.portfolio import TABLE_NAMES, read_table
-from tests.support import run_sql, table, values
+from tests.support import portfolio, run_sql, table, values
 
 
 def test_the_run_writes_every_report_and_a_rerun_replaces_them(spark, folders, tmp_path):
@@ -24,6 +24,54 @@ def test_the_run_writes_every_report_and_a_rerun_replaces_them(spark, folders, t
     assert manifest == {name: len(run_sql(statement(name), folders["messy"])) for name in manifest}
 
 
+def test_empty_review_sheets_are_written_with_their_headers(spark, folders, tmp_path):
+    exploration.review_sheets_export(spark, folders["empty"], str(tmp_path))
+    assert {path.parent.name: path.read_text() for path in tmp_path.glob("*/part-*.csv")} == {
+        "products_per_segment": "segment,products,n_products\n",
+        "payment_cadence": "customer_id,obligation_id,cutoffs,gap_months,cadence\n",
+    }
+
+
+def test_every_date_and_money_column_is_checked_for_impossible_values(spark):
+    amounts = "amount overdue principal total_debt installment paid_before_due month_paid".split()
+    faults = {
+        "scoring_loans": {"period_not_a_month": {"period": 202499}},
+        "loan_outcomes": {
+            "period_not_a_month": {"period": 20231201},
+            **{f"negative_{name}": {name: -0.01} for name in amounts},
+        },
+        "loan_payments": {
+            "cutoff_not_a_date": {"cutoff": 20230229},
+            "first_paid_on_not_a_date": {"first_paid_on": 20230230},
+            "last_paid_on_not_a_date": {"last_paid_on": 20231345},
+            "negative_installment": {"installment": -1.0},
+            "negative_payment": {"total_paid": -1.0},
+        },
+        "loan_scores": {"score_cutoff_not_a_month": {"score_cutoff": 202319}},
+    }
+    sound = {"period": 202312, "cutoff": 20240229, "last_paid_on": 20240229, "score_cutoff": 202301}
+    tables = portfolio(spark, **{name: [*rows.values(), sound] for name, rows in faults.items()})
+    flagged = audits.impossible_values(tables).where("n_rows > 0")
+    assert values(flagged, "table_name", "rule", "n_rows", "first_seq") == sorted(
+        (name, rule, 1, seq) for name, rules in faults.items() for seq, rule in enumerate(rules)
+    )
+
+
+def test_spelling_variants_are_found_in_all_eight_text_features(spark):
+    features = {
+        "loan_outcomes": ["product", "division", "segment"],
+        "loan_payments": ["bank_adjustment"],
+        "customer_profiles": ["customer_type", "party_status", "subsegment", "office_region"],
+    }
+    texts = ["NINGUNO", "NINGUNO", " ningúno", "OTRO", None]
+    rows = {name: [dict.fromkeys(own, text) for text in texts] for name, own in features.items()}
+    assert values(audits.spelling_variants(portfolio(spark, **rows))) == sorted(
+        (feature, " NINGÚNO" if name == "loan_outcomes" else " ningúno", 1, "NINGUNO", 2)
+        for name, own in features.items()
+        for feature in own
+    )
+
+
 def test_a_failed_report_fails_the_run(spark, folders, monkeypatch):
     reports = {"broken": lambda tables: tables.scoring.selectExpr("raise_error('no luck') || 'x'")}
     monkeypatch.setattr(exploration_run, "REPORTS", reports)
@@ -38,7 +86,7 @@ def test_empty_tables_are_profiled_with_zeros(spark, folders):
     ranked = values(exploration.null_ranking(spark, empty), "n_missing")
     assert ranked == [(0,)] * (4 + 2 * 32 + 2 * 13 + 13 + 7)
     assert values(exploration.explore_scoring_loans(spark, empty), "n") == [(0,)] * 7
-    assert values(exploration.impossible_value_audit(spark, empty), "n_rows") == [(0,)] * 11
+    assert values(exploration.impossible_value_audit(spark, empty), "n_rows") == [(0,)] * 22
     duplicates = values(exploration.duplicate_audit(spark, empty))
     assert duplicates == [(name, 0, 0, 0, 0, 0) for name in sorted(TABLE_NAMES)]
 

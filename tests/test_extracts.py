@@ -7,6 +7,8 @@ import pytest
 
 from duecast.jobs.extract_load import ExtractWarehouse
 from duecast.queries import loading
+from duecast.sources import extracts
+from duecast.sources.column_profiles import profile_folder
 from duecast.sources.extracts import STATUSES, feed_columns, lines_of_folder
 from duecast.sources.schemas import FEED_TABLES
 from duecast.sources.spanish_headers import SPANISH_HEADERS
@@ -126,6 +128,53 @@ def test_only_new_files_are_loaded_also_after_a_stop(spark, inbox, tmp_path, mon
     assert "scoring: column original_id is missing from 1 file(s)" in caplog.text
 
 
+def test_a_changed_file_under_an_old_name_is_loaded_and_an_identical_one_is_not(
+    spark, inbox, tmp_path
+):
+    warehouse = ExtractWarehouse(spark, str(tmp_path / "warehouse"))
+    for period in (202401, 202402, 202402):
+        (inbox / "scoring.csv").write_text(",".join(feed_columns("scoring")) + f"\n1,1,1,{period}")
+        warehouse.load_folder(str(inbox))
+    assert values(warehouse.portfolio().scoring, "seq", "period") == [(1, 202401), (2, 202402)]
+
+
+def test_undecodable_lines_are_rejected_and_no_rejected_line_moves_an_id(spark, inbox, monkeypatch):
+    monkeypatch.setattr(extracts, "LINES_PER_PAGE", 4)
+    lines = [",".join(feed_columns("payments")).encode()]
+    for customer in range(1, 9):
+        line = f"{customer},2,20230131,5,5,100,,Crédito,café"
+        lines += [line.encode("latin-1"), b"", b"x"][: customer % 4] + [line.encode()]
+    (inbox / "payments.csv").write_bytes(b"\r\n".join(lines))
+    numbered = lines_of_folder(spark, str(inbox), all_feeds=False)
+    [feed] = extracts.parse_feeds(numbered, ("payments",))
+    assert values(feed.renumbered(), "line_id", "customer_id", "product") == [
+        (n, n, "Crédito") for n in range(1, 9)
+    ]
+    undecodable = values(feed.rejected().where("reason = 'malformed'"), "line_text")
+    assert len(undecodable) == 6 and all("Cr\ufffddito" in text for (text,) in undecodable)
+
+
+def test_payment_lines_are_parsed_as_they_are_read(spark, folders):
+    files = loading.load_payment_files(spark, folders["messy"]).inputFiles()
+    assert all("/headers-" in path or path.endswith("extract_lines.parquet") for path in files)
+
+
+def test_a_folder_without_a_schema_is_profiled(spark, inbox, caplog):
+    (inbox / "bills").mkdir()
+    (inbox / "bills/1.csv").write_text('id,due,id\n1,2.5,x\n2,inf\n\n"open\n3,NA,x,surplus\n')
+    (inbox / "bills/2.csv").write_text("due\n-7\nNA\nsoon\n")
+    (inbox / "bills/3.csv").write_text("note,due\n")
+    (inbox / "bills/4.csv").write_text('"due\n99\n')
+    (inbox / "rates [1].csv").write_text("rate\n1\n")
+    assert values(profile_folder(spark, str(inbox))) == [
+        ("bills", "due", 3, 0, 5, 1, 3, 1, "string", ["double", "string"], -7.0, 2.5),
+        ("bills", "id", 1, 2, 2, 0, 2, 0, "bigint", ["bigint"], 1.0, 2.0),
+        ("bills", "note", 1, 2, 0, 0, 0, 0, "string", [], None, None),
+        ("rates [1].csv", "rate", 1, 0, 1, 0, 1, 0, "bigint", ["bigint"], 1.0, 1.0),
+    ]
+    assert "bills/4.csv has no readable header" in caplog.text
+
+
 def test_spanish_headers_bind_to_the_same_columns(spark, inbox, tmp_path):
     (inbox / "scores.csv").write_text(
         "fecha_corte,lote,nit_enmascarado,num_oblig_enmascarado,"
@@ -133,7 +182,7 @@ def test_spanish_headers_bind_to_the_same_columns(spark, inbox, tmp_path):
     )
     warehouse = ExtractWarehouse(spark, str(tmp_path / "warehouse"))
     warehouse.load_folder(str(inbox), header_names=SPANISH_HEADERS)
-    assert values(warehouse.portfolio().scores) == [(2, 7, 8, 202312, 1, 0.1, 0.2, 0.3)]
+    assert values(warehouse.portfolio().scores) == [(1, 7, 8, 202312, 1, 0.1, 0.2, 0.3)]
     declared = {name for feed in FEED_TABLES for name in feed_columns(feed)}
     assert declared ^ set(SPANISH_HEADERS) == {"ingestion_day"}
 

@@ -9,13 +9,18 @@ import pytest
 
 from duecast import MissingColumnsError, Portfolio
 from duecast.cli import main
-from duecast.jobs import table_updates
+from duecast.jobs import saved_model, table_updates
+from duecast.jobs.model_refresh import refresh_model
 from duecast.jobs.scoring_run import run_scoring
+from duecast.plans.modelling import labelled_point_in_time
 from duecast.queries import preparation, scoring
 from duecast.queries.sql import statement
+from duecast.reports import ReportError, run_reports
+from duecast.sources.portfolio import read_table
 from duecast.sources.schemas import FEED_TABLES
 from duecast.sources.spanish_headers import SPANISH_HEADERS
-from tests.plain_model import PlainModel, feature_rows
+from duecast.sources.stored import AppendTable
+from tests.plain_model import PlainModel, f1, feature_rows, labels
 from tests.support import answers, arrow_table, assert_matches_sql, run_sql, table, values
 
 
@@ -70,6 +75,8 @@ def test_csv_extracts_score_the_same_directly_and_through_a_warehouse(spark, fol
 
     extracts = f"--extracts {tmp_path}/csv --spanish-headers --pattern payments=cuotas*"
     run(f"score-files {extracts} --output {tmp_path}/direct --run-date 2024-02-05")
+    bills = tmp_path / "csv/cuotas.csv"
+    bills.write_text(bills.read_text().replace("\n", "\n\n", 40))
     run(f"load {extracts} --output {tmp_path}/store")
     run(f"score --warehouse {tmp_path}/store --output {tmp_path}/loaded --run-date 2024-02-05")
 
@@ -81,6 +88,49 @@ def test_csv_extracts_score_the_same_directly_and_through_a_warehouse(spark, fol
         (len(ids) + 2, "bad_number", "nit_enmascarado")
     ]
 
+    run(f"query customer_coverage latest_scores --warehouse {tmp_path}/store --output {tmp_path}")
+    coverage = spark.read.parquet(f"{tmp_path}/customer_coverage")
+    assert_matches_sql(coverage, statement("customer_coverage"), folders["sf0.001"])
+    run(f"profile-files --extracts {tmp_path}/csv --output {tmp_path} --format csv")
+    for name in ("latest_scores", "column_profile"):
+        assert (tmp_path / name / "_SUCCESS").exists()
+
+
+def test_an_unknown_or_failed_report_fails_the_run_by_name(spark, folders, tmp_path):
+    with pytest.raises(ReportError, match="no report named nothing"):
+        run_reports(spark, folders["empty"], ["latest_scores", "nothing"], str(tmp_path))
+    assert list(tmp_path.iterdir()) == []
+    with pytest.raises(ReportError, match="latest_scores has failed"):
+        run_reports(spark, str(tmp_path), ["latest_scores"], str(tmp_path))
+
+
+def test_the_better_model_is_published_whole_or_not_at_all(spark, folders, tmp_path, monkeypatch):
+    data, model_dir = folders["sf0.001"], str(tmp_path)
+    tables, never_accepts = Portfolio.from_folder(spark, data), table(spark, "scorecard", [])
+    rows = feature_rows("point_in_time_features", data)
+    last = max(row["period"] for row in rows)
+    latest = [row for row in rows if row["period"] == last]
+    exact = PlainModel([row for row in rows if row["period"] < last])
+    predicted = exact.probabilities(latest) > 0.5
+    comparison = refresh_model(tables, never_accepts, model_dir)
+    assert values(comparison, "model", "test_period", "n_test", "f1", "published") == [
+        ("candidate", last, len(latest), pytest.approx(f1(labels(latest), predicted)), True),
+        ("stored", last, len(latest), 0.0, False),
+    ]
+    test_rows = labelled_point_in_time(tables).where(f"period = {last}")
+    read_back = saved_model.load_model(spark, model_dir).score(test_rows)
+    assert [label for _, label in values(read_back, "seq", "prediction")] == predicted.tolist()
+
+    in_use, write = read_table(spark, model_dir, "scorecard"), AppendTable.write
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        failing = "raise_error('stopped by the test') IS NULL"
+        patch.setattr(AppendTable, "write", lambda to, rows, n: write(to, rows.where(failing), n))
+        saved_model.publish_model(in_use.limit(1), model_dir)
+    assert values(read_table(spark, model_dir, "scorecard")) == values(in_use)
+    tie = refresh_model(tables, in_use, model_dir)
+    assert values(tie, "model", "published") == [("candidate", False), ("stored", True)]
+    assert values(read_table(spark, model_dir, "scorecard")) == values(in_use)
+
 
 def test_a_trained_model_is_applied_later_in_batch_and_to_requests(spark, folders, tmp_path):
     data = folders["messy"]
@@ -146,3 +196,8 @@ def test_a_refresh_admits_and_removes_loans_and_can_be_repeated(spark, tmp_path)
     assert [row[0] for row in rows] == [111, 112, 310, 311, 312, 410, 411, 509, 510, 511]
     again = table_updates.refresh_payments(stored, history, load)
     assert set(values(again, "action")) == {("unchanged",)} and values(stored.read()) == rows
+
+    mended = table(spark, "loan_payments", bills({2: [11]}))
+    readmitted = table_updates.refresh_payments(stored, history.unionByName(load), mended)
+    assert (1, 2, 0, 4, "added") in values(readmitted)
+    assert [row[0] for row in values(stored.read()) if row[2] == 2] == [209, 210, 211, 212]

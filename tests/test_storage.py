@@ -27,6 +27,8 @@ def test_a_sheet_gives_back_exactly_what_was_written(spark, tmp_path_factory, ce
     sheet = spark.createDataFrame(rows, "seq long, a string, x double, b string").coalesce(1)
     written = export_sheet(sheet, str(tmp_path_factory.mktemp("sheet")), "sheet")
     assert values(written) == [(seq, a or None, x, b or None) for seq, a, x, b in rows]
+    folder = str(tmp_path_factory.mktemp("sheet"))
+    assert values(export_sheet(sheet, folder, "sheet", keep_empty_text=True)) == rows
 
 
 def test_a_sheet_holds_lists(spark, tmp_path):
@@ -42,6 +44,8 @@ def test_an_answer_file_replaces_only_its_own_date(spark, tmp_path):
     export(5, ("9#9#9", 0))
     export(6, ("4#5#6", 0))
     export(5, ("1#nan#3", 1), ("1#nan#3", 1))
+    with pytest.raises(ValueError, match="no prediction"):
+        export(6, ("7#8#9", None))
     assert {path.parent.name: path.read_text() for path in tmp_path.glob("*/part-*")} == {
         "respuesta_corrida_2024_2_5.txt": "ID var_rpta_alt\n1#nan#3 1\n1#nan#3 1\n",
         "respuesta_corrida_2024_2_6.txt": "ID var_rpta_alt\n4#5#6 0\n",
@@ -106,7 +110,9 @@ def test_only_a_local_session_may_fall_back_to_a_temporary_folder(master):
     )
     session_without_setting = SimpleNamespace(conf={}, sparkContext=context)
     if master == "local[2]":
-        assert scratch_folder(session_without_setting, "x").startswith(tempfile.gettempdir())
+        folder = scratch_folder(session_without_setting, "x")
+        assert folder.startswith(f"file:{tempfile.gettempdir()}")
+        assert chosen == [None]
     else:
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
             scratch_folder(session_without_setting, "x")
