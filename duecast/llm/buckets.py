@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from duecast.operators.joins import lookup_join
+from duecast.llm.salting import salted_join, salts_seen, with_salt
 from duecast.sources.scratch import materialize
 
 BUCKET = ["table", "bucket"]
@@ -56,13 +56,14 @@ def compare_in_tiles(
     ``entries`` has the integers ``table`` and ``bucket``, a ``node`` that is unique within a
     bucket, and whatever ``compare`` needs. A tile has about twice ``chunk_rows`` rows at most.
     """
+    salted = with_salt(entries, "node")
     crowded = (
-        entries.groupBy(BUCKET)
-        .agg(F.ceil(F.count("*") / chunk_rows).cast("int").alias("n_chunks"))
+        salted.groupBy(BUCKET)
+        .agg(F.ceil(F.count("*") / chunk_rows).cast("int").alias("n_chunks"), salts_seen())
         .where(F.col("n_chunks") > 1)
     )
     n_chunks = F.coalesce("n_chunks", F.lit(1))
-    dealt = lookup_join(entries, materialize(crowded, "crowded-buckets"), BUCKET).select(
+    dealt = salted_join(salted, materialize(crowded, "crowded-buckets"), BUCKET, "left").select(
         *entries.columns,
         F.pmod(F.xxhash64("node"), n_chunks).cast("int").alias("chunk"),
         F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("other"),

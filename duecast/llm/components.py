@@ -4,8 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duecast.llm.salting import salted_join, salts_seen, with_salt
 from duecast.operators.graphs import connected_components
-from duecast.operators.joins import lookup_join
 
 
 class Forest:
@@ -36,6 +36,10 @@ def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``nodes`` has each ``node`` once, with its ``first_id``; ``links`` joins nodes ``a`` and ``b``.
     """
-    labelled = connected_components(nodes, links)
-    firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return lookup_join(labelled, firsts, ["component"]).drop("first_id")
+    whole_rows = nodes.select("node", F.struct("*").alias("row"))
+    labelled = with_salt(connected_components(whole_rows, links), "node")
+    firsts = labelled.groupBy("component").agg(
+        F.min("row.first_id").alias("component_id"), salts_seen()
+    )
+    named = salted_join(labelled, firsts, ["component"], "left")
+    return named.select("row.*", "component", "component_id")

@@ -18,8 +18,8 @@ from duecast.llm.binary_codes import CODE_WORDS, HammingTables, Quantizer
 from duecast.llm.buckets import Tiles, compare_in_tiles
 from duecast.llm.columns import wide_hash
 from duecast.llm.components import Forest, with_component_ids
+from duecast.llm.salting import salted_join, salts_seen, with_salt
 from duecast.llm.vectors import is_finite, rescaled, to_matrix, unit_rows
-from duecast.operators.joins import lookup_join
 from duecast.sources.scratch import materialize
 
 # Bounds the covariance matrix that the codes are learned from. Cosines use all dimensions.
@@ -60,18 +60,18 @@ def embedding_groups(
         F.col(id_col).alias("id"),
         F.when(usable, _digest(vector)).alias("node"),
         vector.alias("vector"),
-    )
+    ).transform(with_salt, "id")
     nodes = materialize(
         rows.where(F.col("node").isNotNull())
         .groupBy("node", "vector")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies")),
+        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), salts_seen()),
         "distinct-vectors",
     )
     found = _search(nodes, min_cosine, recall, sample_rows, chunk_rows, seed)
     partners = found.groupBy(F.col("a").alias("node")).agg(F.sum("partners").alias("partners"))
     groups = with_component_ids(nodes.drop("vector"), found).join(partners, "node", "left")
     component_id = F.coalesce("component_id", "id")
-    return lookup_join(rows.drop("vector"), groups, ["node"]).select(
+    return salted_join(rows.drop("vector"), groups, ["node"], "left").select(
         F.col("id").alias(id_col),
         (F.coalesce("copies", F.lit(1)) - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"),
         component_id.alias("component_id"),

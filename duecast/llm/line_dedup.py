@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm.columns import let, named, packed, unpacked, wide_hash
+from duecast.llm.salting import salted_join, salts_seen, with_salt
 from duecast.sources.scratch import materialize
 
-# One per bit of a bigint, so that the salts under which a line occurs aggregate as a bit mask.
-SALTS = 64
 DOC_KEY = ["doc_1", "doc_2"]
 LINE_KEY = ["line_1", "line_2"]
 
@@ -63,24 +62,17 @@ def _line_key(line: Column) -> Column:
 
 
 def _common_positions(occurrences: DataFrame, min_docs: int) -> DataFrame:
-    """Per document that has common lines, their positions as ``dropped``.
-
-    The join is salted by document, so a line found everywhere is spread over many tasks, and a
-    common line is copied only to the salts under which it occurs.
-    """
-    salted = occurrences.withColumn("salt", F.pmod("doc_1", F.lit(SALTS)).cast("int"))
-    every_salt = F.sequence(F.lit(0), F.lit(SALTS - 1))
-    own_salts = F.filter(every_salt, lambda salt: F.getbit("salts", salt) == 1)
+    """Per document that has common lines, their positions as ``dropped``."""
+    salted = with_salt(occurrences, *DOC_KEY)
     common = (
-        salted.select(*LINE_KEY, *DOC_KEY, "salt")
+        salted.drop("position")
         .distinct()
         .groupBy(LINE_KEY)
-        .agg(F.count("*").alias("n_docs"), F.bit_or(F.expr("shiftleft(1L, salt)")).alias("salts"))
+        .agg(F.count("*").alias("n_docs"), salts_seen())
         .where(F.col("n_docs") >= min_docs)
-        .select(*LINE_KEY, F.explode(own_salts).alias("salt"))
     )
     return (
-        salted.join(common, [*LINE_KEY, "salt"], "left_semi")
+        salted_join(salted, common, LINE_KEY, "left_semi")
         .groupBy(DOC_KEY)
         .agg(F.collect_set("position").alias("dropped"))
     )

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from duecast.llm.bit_slices import close_pairs
 from duecast.llm.buckets import Tiles, compare_in_tiles
-from duecast.llm.columns import packed, unpacked, wide_hash
+from duecast.llm.columns import named, packed, unpacked, wide_hash
 from duecast.llm.components import Forest, with_component_ids
+from duecast.llm.salting import salted_join, salts_seen, with_salt
 from duecast.llm.shingles import shingle_hashes
-from duecast.operators.joins import lookup_join
 from duecast.operators.records import first_per_key
 from duecast.sources.scratch import materialize
 
@@ -61,8 +61,7 @@ def simhash_groups(
     Equal fingerprints are searched once, and a bucket of more than ``chunk_rows`` is split.
     """
     prints = docs.select(F.col(id_col).alias("id"), simhash(text_col, shingle_words).alias("node"))
-    grouped = _with_components(materialize(prints, "fingerprints"), max_distance, chunk_rows)
-    return grouped.select(
+    return _with_components(prints, max_distance, chunk_rows).select(
         F.col("id").alias(id_col), F.col("node").alias("fingerprint"), "component_id"
     )
 
@@ -80,12 +79,8 @@ def drop_near_duplicates(
     It is the one with the smallest id; hashes of the rows decide among equal or null ids.
     """
     identity = wide_hash("doc", id_col, text_col)
-    prints = docs.select(
-        F.col(id_col).alias("id"),
-        simhash(text_col, shingle_words).alias("node"),
-        *(column.alias(name) for name, column in identity.items()),
-    )
-    grouped = _with_components(materialize(prints, "fingerprints"), max_distance, chunk_rows)
+    prints = docs.select(named(id=F.col(id_col), node=simhash(text_col, shingle_words), **identity))
+    grouped = _with_components(prints, max_distance, chunk_rows)
     firsts = grouped.where(F.col("id").eqNullSafe(F.col("component_id")))
     keepers = first_per_key(firsts, ["component"], list(identity)).select(*identity)
     distinct = first_per_key(packed(docs, **identity), list(identity), [F.lit(0)])
@@ -107,11 +102,13 @@ def table_masks(n_fingerprints: int, radius: int) -> list[int]:
 
 def _with_components(prints: DataFrame, radius: int, chunk_rows: int) -> DataFrame:
     """Add the group to rows of an ``id`` and its fingerprint, ``node``."""
-    nodes = prints.groupBy("node").agg(F.min("id").alias("first_id"))
-    keys = (F.col("node").bitwiseAND(mask) for mask in table_masks(prints.count(), radius))
+    prints = materialize(with_salt(prints, F.monotonically_increasing_id()), "fingerprints")
+    nodes = prints.groupBy("node").agg(F.min("id").alias("first_id"), salts_seen())
+    nodes = materialize(nodes, "distinct-fingerprints")
+    keys = (F.col("node").bitwiseAND(mask) for mask in table_masks(nodes.count(), radius))
     entries = nodes.select("node", F.posexplode(F.array(*keys)).alias("table", "bucket"))
     links = compare_in_tiles(entries, partial(_link, radius), "a bigint, b bigint", chunk_rows)
-    return lookup_join(prints, with_component_ids(nodes, links), ["node"])
+    return salted_join(prints, with_component_ids(nodes, links), ["node"], "left")
 
 
 def _link(radius: int, tiles: Tiles) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,6 @@ shards, which prune against it from the start and return only what beats it.
 """
 
 import math
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -60,7 +59,9 @@ def top_k(
     n_shards = max(math.ceil(n_points / shard_rows), min(cores, n_points // leaf_rows), 1)
     points = points.select("id", "vector", F.pmod("digest", F.lit(n_shards)).alias("shard"))
     home = F.pmod("query", F.lit(n_shards))
-    search_cell = partial(_search_cell, k, skip_own_id, leaf_rows)
+
+    def search_cell(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search_cell(block, shard, k, skip_own_id, leaf_rows)
 
     def search(routed: DataFrame, queries_per_shard: float) -> DataFrame:
         n_blocks = max(math.ceil(queries_per_shard / block_rows), 1)
@@ -68,7 +69,7 @@ def top_k(
         copies = points.withColumn("block", _each_below(n_blocks))
         cells = blocks.groupBy(CELL).cogroup(copies.groupBy(CELL))
         schema = ", ".join(f"{name} bigint" for name in HITS.names)
-        return cells.applyInArrow(lambda left, right: search_cell(left, right), schema)
+        return cells.applyInArrow(search_cell, schema)
 
     no_bar = {"bar_score": F.lit(LOWEST), "bar_id": F.lit(HIGHEST)}
     at_home = search(asked.withColumns({"shard": home, **no_bar}), n_queries / n_shards)
@@ -109,7 +110,7 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _search_cell(
-    k: int, skip_own_id: bool, leaf_rows: int, queries: pa.Table, shard: pa.Table
+    queries: pa.Table, shard: pa.Table, k: int, skip_own_id: bool, leaf_rows: int
 ) -> pa.Table:
     if not len(queries) or not len(shard):
         return HITS.empty_table()

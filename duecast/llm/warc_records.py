@@ -77,6 +77,7 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
     """Write the column ``record`` into a new folder, as one WARC file per partition.
 
     Spark's text writer passes the bytes through unchanged, and commits each task's file whole.
+    The files have its names, ``part-*.txt.gz``, and each is compressed as one stream.
     """
     data = records.where(F.col("record").isNotNull())
     # The writer ends every row itself, with the second half of the record's closing blank line.
