@@ -18,7 +18,9 @@ from duecast.llm.toxicity import ENGLISH_ABUSE, Lexicon, weight_per_word
 from duecast.sources.scratch import materialize
 
 STEM_LENGTHS = range(3, 9)
-MIN_PRECISION = 0.75
+# How far from chance to certainty a term's toxic share must be. Long clean texts hold many a rare
+# word once, and dividing by length excuses them, so this need not be high.
+MIN_PRECISION = 0.5
 SIGNATURE_WORDS = 5
 TEXT_BYTES_PER_STEP = 1 << 22
 
