@@ -30,11 +30,10 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, library_enc
     rows += ["unlabelled grrx grrx", clean[0].upper(), None, ""]
     folder = write_corpus(tmp_path, rows, [1] * 20 + [0] * 150)
     docs = with_extra_columns(spark.read.parquet(f"{folder}/documents.parquet"), "epoch", "n_lines")
-    results = {}
+    results = [docs]
     for name, stage in corpus_pipeline.STAGES:
-        result = materialize(stage(spark, [docs, *results.values()][-1], folder), name)
-        results[name] = result
-    polite, trimmed, distinct, mixed, tokenized = results.values()
+        results.append(materialize(stage(spark, results[-1], folder), name))
+    _, polite, trimmed, distinct, mixed, tokenized = results
 
     assert all(rows.dtypes == docs.dtypes for rows in (polite, trimmed, distinct, mixed))
     assert [n for n, in values(polite, "doc_id")] == [*range(20, 170), 171, 172, 173]
@@ -43,8 +42,8 @@ def test_every_stage_acts_on_what_the_last_one_kept(spark, tmp_path, library_enc
     ]
     assert [n for n, in values(distinct, "doc_id")] == [*range(20, 170), 172]
     copies = values(mixed, "doc_id", "text", "source")
-    sources = Counter(source for *_, source in copies)
-    assert sources["books"] > 50 and sources["web"] < 100
+    # Three quarters of the way to equal entropy, the books' share rises from 13.3% to 30.9%.
+    assert Counter(source for _, text, source in copies if text) == {"books": 46, "web": 103}
     assert values(tokenized, "doc_id", "token_ids") == [
         (n, library_encoder(text or "")) for n, text, _ in copies
     ]
