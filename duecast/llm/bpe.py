@@ -3,11 +3,12 @@
 A text is split into pieces by a pattern, and each piece starts as its single bytes. A segment tree
 over the byte positions holds the leftmost pair of lowest rank at its root. Merging that pair
 changes three leaves, so a piece of n bytes takes O(n log n). A task merges each distinct piece of
-a batch once, and advances the trees of thousands of pieces in step.
+a batch once. It advances the trees of thousands of short pieces in step, and long ones in turn.
 """
 
 import base64
 from collections.abc import Callable, Iterator, Mapping
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +20,14 @@ from pyspark.sql import functions as F
 
 from duecast.llm.batches import offsets_of, slabs
 from duecast.llm.columns import text_or_empty
+from duecast.llm.segment_trees import NO_PAIR, TreesInStep, TreesInTurn
 
 # The split pattern of GPT-2's vocabulary and its relatives.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TEXT_BYTES_PER_STEP = 1 << 22
 POSITIONS_PER_FOREST = 1 << 16
-NO_PAIR = (1 << 30) - 1
+# One step over arrays costs about as much as this many single merges.
+FEWEST_TREES_IN_STEP = 12
 GAP = -1
 
 
@@ -142,54 +145,42 @@ class _Codec:
         positions = np.arange(rows.size).reshape(rows.shape)
         after, before = (np.roll(positions, shift, axis=1).ravel() for shift in (-1, 1))
         ids = rows.ravel()
-        trees = _SegmentTrees(self._ranks(ids, ids[after]).reshape(rows.shape))
-        while True:
-            merged, left = trees.leftmost_minima()
-            if not len(left):
-                return ids.reshape(rows.shape)
-            previous, right = before[left], after[left]
-            following = after[right]
-            ids[left], ids[right] = merged, GAP
-            after[left], before[following] = following, left
-            trees.update(right, NO_PAIR)
-            trees.update(left, self._ranks(merged, ids[following]))
-            trees.update(previous, self._ranks(ids[previous], merged))
+        leaves = self._ranks(ids, ids[after]).reshape(rows.shape)
+        if len(rows) >= FEWEST_TREES_IN_STEP:
+            _apply_merges(TreesInStep(leaves), self._ranks, ids, after, before)
+        else:
+            _apply_merges(TreesInTurn(leaves), self._rank, *map(memoryview, (ids, after, before)))
+        return ids.reshape(rows.shape)
 
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys = left << 32 | right
         found = self._pair_keys.searchsorted(keys)
         return np.where(self._pair_keys[found] == keys, self._pair_ranks[found], NO_PAIR)
 
-
-class _SegmentTrees:
-    """One minimum tree per row of pair ranks, whose width is a power of two.
-
-    Positions are numbered through all rows. A node packs a rank above its position, so that the
-    minimum is also the leftmost of equal ranks.
-    """
-
-    def __init__(self, ranks: np.ndarray):
-        self._width = ranks.shape[1]
-        levels = [ranks << 32 | np.arange(ranks.size).reshape(ranks.shape)]
-        while levels[0].shape[1] > 1:
-            levels.insert(0, np.minimum(levels[0][:, ::2], levels[0][:, 1::2]))
-        # Heap order: node 1 is the root, and node 0 only fills the row.
-        self._nodes = np.hstack([levels[0], *levels]).ravel()
-        self._heights = np.arange(len(levels))[:, None]
-
-    def leftmost_minima(self) -> tuple[np.ndarray, np.ndarray]:
-        """The lowest rank, and its position, of each row that still has a pair."""
-        roots = self._nodes[1 :: 2 * self._width]
-        roots = roots[roots < NO_PAIR << 32]
-        return roots >> 32, roots & 0xFFFFFFFF
-
-    def update(self, positions: np.ndarray, ranks: np.ndarray | int) -> None:
-        """Set at most one leaf per row. Each ancestor is the least of it and the siblings below."""
-        within = positions & (self._width - 1)
-        path = 2 * (positions - within) + ((self._width + within) >> self._heights)
-        values = np.empty_like(path)
-        values[0], values[1:] = ranks << 32 | positions, self._nodes[path[:-1] ^ 1]
-        self._nodes[path] = np.minimum.accumulate(values)
+    def _rank(self, left: int, right: int) -> int:
+        return self._rank_by_key.get(left << 32 | right, NO_PAIR)
+
+    @cached_property
+    def _rank_by_key(self) -> dict[int, int]:
+        return dict(zip(self._pair_keys.tolist(), self._pair_ranks.tolist()))
+
+
+def _apply_merges(
+    trees: TreesInStep | TreesInTurn,
+    rank_of: Callable,
+    ids: np.ndarray | memoryview,
+    after: np.ndarray | memoryview,
+    before: np.ndarray | memoryview,
+) -> None:
+    """Merge ``ids`` in place; ``after`` and ``before`` lead to each position's live neighbours."""
+    for merged, left in trees.minima():
+        previous, right = before[left], after[left]
+        following = after[right]
+        ids[left], ids[right] = merged, GAP
+        after[left], before[following] = following, left
+        trees.update(right, NO_PAIR)
+        trees.update(previous, rank_of(ids[previous], merged))
+        trees.update(left, rank_of(merged, ids[following]))
 
 
 def _without_gaps(rows: np.ndarray) -> pa.ListArray:

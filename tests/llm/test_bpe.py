@@ -43,6 +43,15 @@ def test_awkward_texts_equal_tiktoken(spark, tokenizer, library_encoder, monkeyp
     assert encoded(spark, tokenizer, texts) == list(map(library_encoder, texts))
 
 
+@pytest.mark.parametrize("n_pieces, length", [(1, 300_000), (5, 900), (60, 900)])
+def test_unbroken_pieces_equal_tiktoken_however_many_share_a_length(
+    spark, tokenizer, library_encoder, n_pieces, length
+):
+    rng = random.Random(n_pieces)
+    text = " ".join("".join(rng.choices("aaeehnrst", k=length)) for _ in range(n_pieces))
+    assert encoded(spark, tokenizer, [text]) == [library_encoder(text)]
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_left(spark):
     tokenizer = BytePairTokenizer(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 300})
     assert encoded(spark, tokenizer, ["aaa", "aab", "abcab"]) == [[258, 97], [97, 257], [300, 257]]
