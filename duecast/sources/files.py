@@ -9,6 +9,16 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or []]
 
 
+def change_suffixes(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Rename the files of a folder just written, since Spark's writers choose their own endings."""
+    file_system, path = _resolve(spark, folder)
+    for file in (status.getPath() for status in file_system.listStatus(path)):
+        if (name := file.toString()).endswith(old):
+            _, renamed = _resolve(spark, name.removesuffix(old) + new)
+            if not file_system.rename(file, renamed):
+                raise OSError(f"Could not rename {name}")
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
