@@ -14,13 +14,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from duecast.llm.batches import offsets_of, slabs
 from duecast.llm.columns import text_or_empty
 from duecast.llm.segment_trees import NO_PAIR, TreesInStep, TreesInTurn
+from duecast.llm.splitting import Splitter
 
 # The split pattern of GPT-2's vocabulary and its relatives.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -37,7 +37,7 @@ class BytePairTokenizer:
     Ids equal those of the tiktoken library without special tokens. A null text is encoded as the
     empty one, to no ids, and bytes that are not UTF-8 as U+FFFD. Texts and pieces of any length are
     encoded whole. Rows are independent, so there is no shuffle, repeated rows give equal ids and an
-    empty table stays empty. What counts as a letter follows the ``regex`` module's Unicode version.
+    empty table stays empty.
     """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -105,11 +105,10 @@ class _Codec:
         self._pair_keys, self._pair_ranks = np.array([*pairs, (1 << 62, NO_PAIR)]).T.copy()
         self._tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
-        self._pattern = regex.compile(pattern)
+        self._splitter = Splitter(pattern)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        matches = (self._pattern.findall(text, concurrent=False) for text in texts.to_pylist())
-        split = [pa.array(found, pa.string()) for found in matches]
+        split = [pa.array(found, pa.string()) for found in self._splitter.split(texts)]
         pieces = pa.concat_arrays(split).cast(pa.binary()).dictionary_encode()
         by_piece = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         first_pieces = offsets_of([len(text) for text in split])

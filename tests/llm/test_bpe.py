@@ -2,6 +2,8 @@
 
 import hashlib
 import random
+import sys
+from itertools import batched
 
 import pytest
 
@@ -52,6 +54,14 @@ def test_unbroken_pieces_equal_tiktoken_however_many_share_a_length(
     assert encoded(spark, tokenizer, [text]) == [library_encoder(text)]
 
 
+def test_every_code_point_is_split_as_by_tiktoken(spark, tokenizer, library_encoder):
+    # The ending is a token of its own after a letter or a number, but not after a sign.
+    characters = map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])
+    texts = ["'s".join(run) for run in batched(characters, 20_000)]
+    pairs = zip(texts, encoded(spark, tokenizer, texts), strict=True)
+    assert [hex(ord(text[0])) for text, ids in pairs if ids != library_encoder(text)] == []
+
+
 def test_the_lowest_rank_merges_first_and_ties_go_left(spark):
     tokenizer = BytePairTokenizer(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 300})
     assert encoded(spark, tokenizer, ["aaa", "aab", "abcab"]) == [[258, 97], [97, 257], [300, 257]]
