@@ -1,6 +1,7 @@
 """The WARC record format (ISO 28500), and WARC files as tables of one record per row."""
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator, Mapping
@@ -10,6 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duecast.sources.files import change_suffixes
+
 BLANK_LINE = b"\r\n\r\n"
 VERSION_PREFIX = b"WARC/1."
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
@@ -74,15 +77,22 @@ def digest_matches(declared: str | None, data: bytes) -> bool | None:
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the column ``record`` into a new folder, as one WARC file per partition.
+    """Write the column ``record``, but for nulls, into a new folder, one WARC file per partition.
 
-    Spark's text writer passes the bytes through unchanged, and commits each task's file whole.
-    The files have its names, ``part-*.txt.gz``, and each is compressed as one stream.
+    With ``gzip`` every record is a gzip member of its own, as the standard recommends, so that an
+    index can point into a ``.warc.gz`` file. With ``none`` the files end in ``.warc``. Spark's text
+    writer passes the bytes through unchanged, and commits each task's file whole.
     """
-    data = records.where(F.col("record").isNotNull())
-    # The writer ends every row itself, with the second half of the record's closing blank line.
-    trimmed = data.select(F.substring("record", 1, F.length("record") - 2).cast("string"))
-    trimmed.write.text(path, compression=compression, lineSep="\r\n")
+    if compression not in ("gzip", "none"):
+        raise ValueError("WARC files take the compression gzip or none")
+    data = records.select(F.col("record").cast("binary")).dropna()
+    suffix, ending = ".warc", "\r\n"
+    if compression == "gzip":
+        data, suffix, ending = data.mapInArrow(_gzip_each, "record binary"), ".warc.gz", "\0"
+    # The writer puts a separator after every row, so it is left to add the rows' common ending.
+    trimmed = F.substring("record", 1, F.length("record") - len(ending)).cast("string")
+    data.select(trimmed).write.text(path, compression="none", lineSep=ending)
+    change_suffixes(records.sparkSession, path, ".txt", suffix)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -99,6 +109,20 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return pieces.mapInArrow(_rejoin, "record binary")
 
 
+def _gzip_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The records as gzip members that end in a zero byte.
+
+    That byte is the highest of the record's length. From 16 MiB on, an empty member supplies it.
+    """
+
+    def compressed(record: pa.Scalar) -> bytes:
+        member = gzip.compress(record.as_py(), compresslevel=6, mtime=0)
+        return member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0)
+
+    for batch in batches:
+        yield pa.record_batch({"record": pa.array(map(compressed, batch["record"]), pa.binary())})
+
+
 def _rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def whole(parts: list[bytes]) -> bytes:
         data = BLANK_LINE.join(parts)

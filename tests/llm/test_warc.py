@@ -146,6 +146,25 @@ def test_files_hold_exactly_the_records_and_give_them_back(spark, tmp_path, comp
     assert [row.record for row in read_warc(spark, f"{tmp_path}/archive").collect()] == records
 
 
+def test_every_record_of_a_gzipped_file_can_be_unpacked_alone(spark, tmp_path):
+    records = [response(1, PAGE), response(2, b"long " * (1 << 22)), response(3, b"")]
+    write_warc(table_of(spark, [*records, None]).coalesce(1), f"{tmp_path}/archive")
+    [rest] = (path.read_bytes() for path in tmp_path.glob("archive/part-*.warc.gz"))
+    members = []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(rest))
+        rest = member.unused_data
+    assert list(filter(None, members)) == records
+    read_back = read_warc(spark, f"{tmp_path}/archive/*.warc.gz").collect()
+    assert [row.record for row in read_back] == records
+
+
+def test_an_empty_table_is_written_as_an_archive_without_records(spark, tmp_path):
+    write_warc(table_of(spark, []), f"{tmp_path}/archive")
+    assert read_warc(spark, f"{tmp_path}/archive").count() == 0
+
+
 def test_split_files_and_files_gzipped_by_record_are_read(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": 4096})
     records = [response(n, PAGE) for n in range(100, 160)]
