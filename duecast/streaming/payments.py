@@ -20,7 +20,11 @@ BILL = [*LOAN, "cutoff"]
 
 
 class PaymentIngest(DeliveryStream):
-    """Appends cleaned payments to a table partitioned by month, and sets keyless rows aside."""
+    """Appends cleaned payments to a table partitioned by month, and sets keyless rows aside.
+
+    Late rows would leave a sliver of every month in every task, so a delivery is regrouped by
+    month. Adaptive execution splits a large month over tasks, and a small one becomes one file.
+    """
 
     def result(self) -> DataFrame:
         schema = f"{SCHEMAS['loan_payments']}, bill_month bigint"
@@ -34,8 +38,9 @@ class PaymentIngest(DeliveryStream):
 
     def _writers(self) -> dict[str, DataStreamWriter]:
         payments = self._arriving("loan_payments")
+        bills = _dated_bills(payments).hint("rebalance", "bill_month")
         writers = {
-            "payments": _dated_bills(payments).writeStream.partitionBy("bill_month"),
+            "payments": bills.writeStream.partitionBy("bill_month"),
             "quarantine": payments.where(~all_present(*BILL)).writeStream,
         }
         return {

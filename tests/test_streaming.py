@@ -74,6 +74,20 @@ def test_ingest_stores_quarantines_or_drops_each_row_once(spark, inbox):
     assert (inbox.output / "payments/bill_month=201901").is_dir()
 
 
+def test_ingest_gathers_late_rows_in_one_file_and_splits_a_dominant_month(spark, inbox, settings):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+    for _ in range(6):
+        inbox.deliver("loan_payments", {"cutoff": 20230131}, *[{"cutoff": 20231231}] * 3000)
+    job = streaming.PaymentIngest(spark, *inbox.folders)
+    job.catch_up()
+    late, dominant = (
+        list(inbox.output.glob(f"payments/bill_month={month}/*.parquet"))
+        for month in (202301, 202312)
+    )
+    assert len(late) == 1 and len(dominant) > 1
+    assert values(job.result(), "seq") == [(seq,) for seq in range(6 * 3001)]
+
+
 def test_a_late_bill_mends_a_cadence_and_only_changed_loans_are_published(
     spark, inbox, crash, settings
 ):
