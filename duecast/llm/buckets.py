@@ -2,7 +2,8 @@
 
 A crowded bucket is dealt into chunks, and each chunk meets itself and every other chunk in a tile
 of its own. So every pair of a bucket is in exactly one tile, tiles spread over all tasks, and no
-pair is ever a row.
+pair is ever a row. The chunks of a clique, whose rows the caller knows to link, do not meet each
+other, so its work grows only with its size.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -18,6 +19,7 @@ from duecast.sources.scratch import materialize
 
 BUCKET = ["table", "bucket"]
 TILE = [*BUCKET, "low_chunk", "high_chunk"]
+NO_CLIQUE = -1
 
 
 class Tiles(NamedTuple):
@@ -55,20 +57,9 @@ def compare_in_tiles(
 
     ``entries`` has the integers ``table`` and ``bucket``, a ``node`` that is unique within a
     bucket, and whatever ``compare`` needs. A tile has about twice ``chunk_rows`` rows at most.
+    If there is a column ``clique``, pairs within a crowded bucket's largest one are left out.
     """
-    salted = with_salt(entries, "node")
-    crowded = (
-        salted.groupBy(BUCKET)
-        .agg(F.ceil(F.count("*") / chunk_rows).cast("int").alias("n_chunks"), salts_seen())
-        .where(F.col("n_chunks") > 1)
-    )
-    n_chunks = F.coalesce("n_chunks", F.lit(1))
-    dealt = salted_join(salted, materialize(crowded, "crowded-buckets"), BUCKET, "left").select(
-        *entries.columns,
-        F.pmod(F.xxhash64("node"), n_chunks).cast("int").alias("chunk"),
-        F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("other"),
-    )
-    tiled = dealt.withColumns(
+    tiled = _deal(entries, chunk_rows).withColumns(
         {"low_chunk": F.least("chunk", "other"), "high_chunk": F.greatest("chunk", "other")}
     ).drop("other")
 
@@ -80,6 +71,42 @@ def compare_in_tiles(
     return ordered.mapInArrow(compare_all, schema)
 
 
+def _deal(entries: DataFrame, chunk_rows: int) -> DataFrame:
+    """Each entry with its ``chunk``, once for every ``other`` chunk that it is to meet."""
+    clique = F.col("clique") if "clique" in entries.columns else F.lit(NO_CLIQUE)
+    salted = with_salt(entries, "node").withColumn("clique", clique)
+    n_loose, n_linked = F.coalesce("n_loose", F.lit(1)), F.coalesce("n_linked", F.lit(0))
+    is_linked, draw = F.col("clique") == F.col("largest_clique"), F.xxhash64("node")
+    chunk = F.when(is_linked, n_loose + F.pmod(draw, n_linked)).otherwise(F.pmod(draw, n_loose))
+    n_met = F.when(is_linked, n_loose).otherwise(n_loose + n_linked)
+    return salted_join(salted, _crowded_buckets(salted, chunk_rows), BUCKET, "left").select(
+        *entries.columns,
+        chunk.cast("int").alias("chunk"),
+        F.explode(F.when(n_met > 0, F.sequence(F.lit(0), n_met - 1))).alias("other"),
+    )
+
+
+def _crowded_buckets(salted: DataFrame, chunk_rows: int) -> DataFrame:
+    """Per bucket to split, its ``largest_clique``, that one's chunks and those of the rest."""
+    largest = F.max(F.when(F.col("clique") != NO_CLIQUE, F.struct("n", "clique")))
+    in_largest = F.coalesce("largest.n", F.lit(0))
+    crowded = (
+        salted.groupBy(*BUCKET, "clique")
+        .agg(F.count("*").alias("n"), salts_seen())
+        .groupBy(BUCKET)
+        .agg(F.sum("n").alias("n"), F.bit_or("salts").alias("salts"), largest.alias("largest"))
+        .where(F.col("n") > chunk_rows)
+        .select(
+            *BUCKET,
+            "salts",
+            F.col("largest.clique").alias("largest_clique"),
+            F.ceil(in_largest / chunk_rows).cast("int").alias("n_linked"),
+            F.ceil((F.col("n") - in_largest) / chunk_rows).cast("int").alias("n_loose"),
+        )
+    )
+    return materialize(crowded, "crowded-buckets")
+
+
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[Tiles]:
     """Hold back each batch's last tile, which may go on in the next batch."""
     held = []
@@ -97,7 +124,11 @@ def _tiles(rows: pa.Table) -> Tiles:
     starts = _run_starts(rows, TILE)
     chunk_edges = np.append(_run_starts(rows, [*TILE, "chunk"]), len(rows))
     splits = chunk_edges[np.searchsorted(chunk_edges, starts, side="right")]
-    return Tiles(rows.combine_chunks(), starts, splits, np.append(starts[1:], len(rows)))
+    ends = np.append(starts[1:], len(rows))
+    low, high = (rows[name].to_numpy()[starts] for name in ("low_chunk", "high_chunk"))
+    # A chunk whose counterpart drew no row must not be paired with itself a second time.
+    splits = np.where((splits == ends) & (low != high), starts, splits)
+    return Tiles(rows.combine_chunks(), starts, splits, ends)
 
 
 def _run_starts(rows: pa.Table, columns: list[str]) -> np.ndarray:

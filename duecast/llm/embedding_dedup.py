@@ -2,7 +2,8 @@
 
 The tables are searched twice. The first search moves only the 32-byte codes and finds the rows that
 have a candidate at all. The second moves the vectors of just those rows and reranks their pairs.
-Pairs are counted and merged into groups where they are found, and never become rows.
+Pairs are counted and merged into groups where they are found, and never become rows. The
+pairs inside a large clique of near copies need no comparison at all.
 """
 
 from collections.abc import Iterator
@@ -15,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duecast.llm.binary_codes import CODE_WORDS, HammingTables, Quantizer
-from duecast.llm.buckets import Tiles, compare_in_tiles
-from duecast.llm.columns import wide_hash
+from duecast.llm.buckets import NO_CLIQUE, Tiles, compare_in_tiles
+from duecast.llm.cliques import Cliques, clique_links
+from duecast.llm.columns import named, wide_hash
 from duecast.llm.components import Forest, with_component_ids
 from duecast.llm.salting import salted_join, salts_seen, with_salt
 from duecast.llm.vectors import is_finite, rescaled, to_matrix, unit_rows
@@ -45,7 +47,8 @@ def embedding_groups(
     The codes are learned from at most ``sample_rows`` distinct vectors, drawn by hash; every row is
     indexed. The tables are sized to find the share ``recall`` of the pairs that lie right on the
     threshold, and closer pairs more surely. Equal vectors always link and are searched once. A
-    bucket of more than ``chunk_rows`` is split, not cut.
+    bucket of more than ``chunk_rows`` is split, not cut. In a larger group of near copies, those
+    within half the threshold's angle of its centre are compared only with the other rows.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing.
     A shorter vector counts as filled up with zeros. Repeated rows link with each other and are all
@@ -92,9 +95,13 @@ def _search(
     n_nodes = nodes.count()
     if n_nodes < 2:
         return nodes.sparkSession.createDataFrame([], schema).limit(0)
-    quantizer, tables = _learn_index(nodes, n_nodes, min_cosine, recall, sample_rows, seed)
-    codes = materialize(nodes.select("node", _code(quantizer).alias("code")), "binary-codes")
-    entries = codes.select("*", F.posexplode(_buckets(tables)).alias("table", "bucket"))
+    sample = _sample(nodes, n_nodes, sample_rows)
+    quantizer, tables, cliques = _learn_index(sample, n_nodes, min_cosine, recall, chunk_rows, seed)
+    codes = nodes.select("node", "copies", *named(code=_code(quantizer), clique=_clique(cliques)))
+    codes = materialize(codes, "binary-codes")
+    entries = codes.select(
+        "node", "code", "clique", F.posexplode(_buckets(tables)).alias("table", "bucket")
+    )
     retrieved = compare_in_tiles(
         entries, partial(_retrieve, tables, entries.columns), entries.schema.toDDL(), chunk_rows
     )
@@ -102,39 +109,45 @@ def _search(
         nodes.select("node", "vector", "copies"), "node"
     )
     links = compare_in_tiles(with_vectors, partial(_rerank, tables, min_cosine), schema, chunk_rows)
-    return materialize(links, "embedding-links")
+    return materialize(links.unionByName(clique_links(codes)), "embedding-links")
+
+
+def _sample(nodes: DataFrame, n_nodes: int, sample_rows: int) -> DataFrame:
+    # Thinned by hash first, so that not every task sends `sample_rows` vectors.
+    stride = max(n_nodes // max(2 * sample_rows, 64), 1)
+    thinned = nodes.where(F.pmod(F.xxhash64("node"), F.lit(stride)) == 0)
+    return thinned.orderBy("node").limit(sample_rows).select("vector")
 
 
 def _learn_index(
-    nodes: DataFrame, n_nodes: int, min_cosine: float, recall: float, sample_rows: int, seed: int
-) -> tuple[Quantizer, HammingTables]:
+    drawn: DataFrame, n_nodes: int, min_cosine: float, recall: float, chunk_rows: int, seed: int
+) -> tuple[Quantizer, HammingTables, Cliques]:
     """Fit in the task that holds the sample; only the model comes back."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(seed)
-        drawn = pc.list_slice(pa.Table.from_batches(batches)["vector"], 0, MAX_CODED_DIMENSIONS)
-        sample = unit_rows(to_matrix(drawn))
+        coded = pc.list_slice(pa.Table.from_batches(batches)["vector"], 0, MAX_CODED_DIMENSIONS)
+        sample = unit_rows(to_matrix(coded))
         quantizer = Quantizer.fit(sample, rng)
         tables = HammingTables.calibrate(quantizer, sample, n_nodes, min_cosine, recall, rng)
+        centres = Cliques.find(sample, min_cosine, chunk_rows / n_nodes).centres
         model = {
             "centre": quantizer.centre,
             "projection": list(quantizer.projection),
             "masks": list(tables.masks.view(np.int64)),
             "radius": tables.radius,
+            "centres": pa.scalar(list(centres), pa.list_(pa.list_(pa.float64()))),
         }
         yield pa.RecordBatch.from_pylist([model])
 
-    # Thinned by hash first, so that not every task sends `sample_rows` vectors.
-    stride = max(n_nodes // max(2 * sample_rows, 64), 1)
-    thinned = nodes.where(F.pmod(F.xxhash64("node"), F.lit(stride)) == 0)
-    sample = thinned.orderBy("node").limit(sample_rows).select("vector")
     schema = (
         "centre array<double>, projection array<array<double>>,"
-        " masks array<array<bigint>>, radius bigint"
+        " masks array<array<bigint>>, radius bigint, centres array<array<double>>"
     )
-    [(centre, projection, masks, radius)] = sample.mapInArrow(fit, schema).collect()
+    [(centre, projection, masks, radius, centres)] = drawn.mapInArrow(fit, schema).collect()
     quantizer = Quantizer(np.array(centre), np.array(projection))
-    return quantizer, HammingTables(np.array(masks).view(np.uint64), radius)
+    tables = HammingTables(np.array(masks).view(np.uint64), radius)
+    return quantizer, tables, Cliques(np.array(centres), min_cosine)
 
 
 def _code(quantizer: Quantizer) -> Column:
@@ -145,6 +158,13 @@ def _code(quantizer: Quantizer) -> Column:
     return F.arrow_udf(encode, "array<bigint>")("vector")
 
 
+def _clique(cliques: Cliques) -> Column:
+    def assign(vectors: pa.Array) -> pa.Array:
+        return pa.array(cliques.assign(to_matrix(vectors)), pa.int32())
+
+    return F.arrow_udf(assign, "int")("vector")
+
+
 def _buckets(tables: HammingTables) -> Column:
     def bucket(mask: Column) -> Column:
         return F.xxhash64(*(F.col("code")[w].bitwiseAND(mask[w]) for w in range(CODE_WORDS)))
@@ -154,14 +174,15 @@ def _buckets(tables: HammingTables) -> Column:
 
 
 def _candidates(tables: HammingTables, tiles: Tiles) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per tile, the pairs of rows within the radius that have met in no earlier table."""
+    """Per tile, the pairs of rows within the radius that share no earlier table or clique."""
     codes = to_matrix(tiles.rows["code"]).view(np.uint64)
-    table = tiles.rows["table"].to_numpy()
+    table, clique = (tiles.rows[name].to_numpy() for name in ("table", "clique"))
     for left, right in tiles.sides():
         distance = np.zeros((left.stop - left.start, right.stop - right.start), np.int16)
         for word in codes.T:
             distance += np.bitwise_count(word[left, None] ^ word[right])
-        i, j = np.nonzero(distance <= tables.radius)
+        known = (clique[left, None] == clique[right]) & (clique[right] != NO_CLIQUE)
+        i, j = np.nonzero((distance <= tables.radius) & ~known)
         ordered = i + left.start < j + right.start
         i, j = i[ordered] + left.start, j[ordered] + right.start
         if len(i) and len(new := tables.first_meet_in(table[left.start], codes[i] ^ codes[j])):

@@ -3,13 +3,14 @@
 from itertools import combinations
 
 import pyarrow as pa
+import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from duecast.llm.buckets import compare_in_tiles
+from duecast.llm.buckets import NO_CLIQUE, compare_in_tiles
 
 
-def test_a_crowded_bucket_is_spread_and_loses_no_pair(spark, as_if_large):
+def pairs_met(entries, chunk_rows: int) -> list:
     def list_pairs(tiles):
         nodes, largest = tiles.rows["node"].to_pylist(), int(max(tiles.ends - tiles.starts))
         pairs = [
@@ -20,12 +21,26 @@ def test_a_crowded_bucket_is_spread_and_loses_no_pair(spark, as_if_large):
         ]
         return [pa.RecordBatch.from_pylist(pairs)] if pairs else []
 
+    schema = "pair array<long>, task long, largest_tile long"
+    return compare_in_tiles(entries, list_pairs, schema, chunk_rows).collect()
+
+
+def test_a_crowded_bucket_is_spread_and_loses_no_pair(spark, as_if_large):
     node = F.col("id")
     bucket = F.when(node < 100, 0).otherwise(F.floor(node / 2))
     entries = spark.range(300).withColumns({"node": node, "table": F.lit(0), "bucket": bucket})
-    schema = "pair array<long>, task long, largest_tile long"
-    found = compare_in_tiles(entries, list_pairs, schema, chunk_rows=10).collect()
+    found = pairs_met(entries, chunk_rows=10)
     expected = [*combinations(range(100), 2), *((n, n + 1) for n in range(100, 300, 2))]
     assert sorted(tuple(row.pair) for row in found) == expected
     assert max(row.largest_tile for row in found) < 40
     assert len({row.task for row in found if row.pair[0] < 100}) == 8
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 10])
+def test_only_the_pairs_within_the_largest_clique_are_left_out(spark, chunk_rows):
+    cliques = [7] * 40 + [3] * 12 + [NO_CLIQUE] * 45
+    rows = [(node, 0, 0, clique) for node, clique in enumerate(cliques)]
+    rows += [(node, 0, 1, 7) for node in range(100, 130)]
+    entries = spark.createDataFrame(rows, "node long, table int, bucket long, clique int")
+    found = sorted(tuple(row.pair) for row in pairs_met(entries, chunk_rows))
+    assert found == [(a, b) for a, b in combinations(range(len(cliques)), 2) if b >= 40]

@@ -5,6 +5,8 @@ import pytest
 
 from duecast.llm import binary_codes, queries
 from duecast.llm.binary_codes import Quantizer
+from duecast.llm.buckets import NO_CLIQUE
+from duecast.llm.cliques import Cliques
 from duecast.llm.embedding_dedup import embedding_groups
 from duecast.llm.vectors import unit_rows
 from tests.llm.support import embeddings, smallest_reachable, with_extra_columns
@@ -45,6 +47,34 @@ def test_crowds_copies_and_chains_are_counted_exactly(spark, as_if_large):
     assert values(groups) == plain_groups(vectors)
 
 
+def test_a_clique_keeps_its_links_to_a_fringe_that_is_only_partly_linked(spark, as_if_large):
+    rng = np.random.default_rng(11)
+    others = unit_rows(rng.standard_normal((200, 32)))
+    spread = np.append(np.full(200, 0.998), rng.uniform(0.93, 0.985, 100))
+    crowd = at_cosine(np.repeat(others[:1], len(spread), axis=0), spread, rng)
+    vectors = rng.permutation(np.vstack([others, crowd, crowd[190:210]]))
+    groups = embedding_groups(embeddings(spark, enumerate(vectors)), recall=0.9999, chunk_rows=32)
+    assert values(groups) == plain_groups(vectors)
+
+
+def test_a_group_with_a_billion_links_is_counted_without_comparing_them(spark):
+    rng, size = np.random.default_rng(12), 45_000
+    centre, *others = unit_rows(rng.standard_normal((500, 64)))
+    crowd = at_cosine(np.tile(centre, (size, 1)), np.full(size, 0.99), rng)
+    groups = embedding_groups(embeddings(spark, enumerate([*crowd, *others])))
+    assert values(groups.groupBy("component_id", "n_links").count()) == [
+        (0, size - 1, size),
+        *((n, 0, 1) for n in range(size, size + len(others))),
+    ]
+
+
+def test_a_clique_ends_at_half_the_angle_measured_on_whole_vectors():
+    half = np.arccos(0.9) / 2
+    vectors = [[np.cos(angle), np.sin(angle), 0] for angle in (0.999 * half, -1.001 * half)]
+    cliques = Cliques(np.array([[0.0, 1.0], [1.0, 0.0]]), 0.9)
+    assert list(cliques.assign(np.array([*vectors, [1, 0, 1]]))) == [1, NO_CLIQUE, NO_CLIQUE]
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, -0.0], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 0.0]]
     rows = [(10, [1e300, 0.0]), (11, [1e-300]), (None, [1.0, 0.01, 0.0]), *[(12, [0.0, 2.0])] * 2]
