@@ -7,6 +7,8 @@ import zlib
 from contextlib import suppress
 from typing import NamedTuple
 
+import zstandard
+
 # A body that inflates beyond this is taken for a compression bomb and reported as unreadable.
 MAX_INFLATED_BYTES = 1 << 27
 HTML_TYPES = ("text/html", "application/xhtml+xml")
@@ -15,6 +17,18 @@ BLOCK_TAGS = (
     " header hr li main nav ol option p pre section table td th title tr ul"
 ).split()
 
+# Python's codecs that browsers replace by a wider one, after the WHATWG Encoding Standard.
+WIDER_CHARSETS = {
+    "ascii": "windows-1252",
+    "big5": "big5hkscs",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "windows-1252",
+    "iso8859-9": "windows-1254",
+    "shift_jis": "cp932",
+}
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
 _UNSEEN = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|(script|style|noscript|template)(?=[\s>]).*?(?:</\1\s*>|\Z))",
@@ -42,9 +56,11 @@ def read_page(body: bytes, headers: dict[str, str]) -> Page | None:
     media_type = content_type.partition(";")[0].strip().lower()
     if media_type not in (*HTML_TYPES, "text/plain", ""):
         return None
-    content = _inflated(without_chunks(body, headers), headers.get("content-encoding", "").lower())
-    if content is None:
-        return None
+    content = without_chunks(body, headers)
+    for encoding in reversed(headers.get("content-encoding", "").lower().split(",")):
+        content = _inflated(content, encoding.strip())
+        if content is None:
+            return None
     text, charset = _decoded(content, content_type)
     if media_type == "text/plain":
         return Page(text, charset, None, [])
@@ -65,6 +81,9 @@ def without_chunks(body: bytes, headers: dict[str, str]) -> bytes:
 def _inflated(body: bytes, encoding: str) -> bytes | None:
     if encoding in ("", "identity"):
         return body
+    if encoding == "zstd":
+        with suppress(zstandard.ZstdError):
+            return _from_zstd(body)
     # With a gzip or zlib header, and for `deflate` also bare, as some servers send it.
     for window in {"gzip": [47], "x-gzip": [47], "deflate": [47, -15]}.get(encoding, []):
         with suppress(zlib.error):
@@ -73,18 +92,37 @@ def _inflated(body: bytes, encoding: str) -> bytes | None:
     return None
 
 
+def _from_zstd(body: bytes) -> bytes | None:
+    frames = zstandard.ZstdDecompressor().stream_reader(body, read_across_frames=True)
+    content = bytearray()
+    while part := frames.read(zstandard.DECOMPRESSION_RECOMMENDED_OUTPUT_SIZE):
+        content += part
+        if len(content) > MAX_INFLATED_BYTES:
+            return None
+    return bytes(content)
+
+
 def _decoded(content: bytes, content_type: str) -> tuple[str, str]:
     """By byte-order mark, then the header, then the page's own declaration, and else as UTF-8."""
     if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return content.decode("utf-16", "replace"), "utf-16"
     if not content.startswith(codecs.BOM_UTF8):
-        for declared in _CHARSET.finditer(content_type.encode() + b" " + content[:1024]):
-            charset = declared[1].decode().lower()
+        for charset in _declared_charsets(content, content_type):
             with suppress(LookupError, ValueError):
-                return content.decode(charset, "replace").encode(errors="replace").decode(), charset
+                codec = WIDER_CHARSETS.get(codecs.lookup(charset).name, charset)
+                return content.decode(codec, "replace").encode(errors="replace").decode(), charset
     return content.decode("utf-8-sig", "replace"), "utf-8"
 
 
+def _declared_charsets(content: bytes, content_type: str) -> list[str]:
+    in_header, in_page = (
+        [label.decode().lower() for label in _CHARSET.findall(place)]
+        for place in (content_type.encode(), content[:1024])
+    )
+    # A page whose declaration could be read as ASCII is not in UTF-16 or UTF-32, whatever it says.
+    return in_header + [label for label in in_page if not re.match("utf-?(?:16|32)", label)]
+
+
 def _from_html(markup: str, charset: str) -> Page:
     visible = _OVERLONG_ENTITY.sub("\ufffd", _UNSEEN.sub("", markup)).replace("\n", " ")
     lines = html.unescape(_ANY_TAG.sub("", _BLOCK_TAG.sub("\n", visible))).split("\n")
