@@ -22,11 +22,11 @@ _DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if a quoted field is not properly closed."""
+    """The fields of a line, unquoted; null if a quoted field is not properly closed."""
     terminated = F.concat(line, F.lit(","))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
         terminated.rlike(rf"\A(?:{_FIELD},)++\z"),
-        F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")),
+        F.transform(F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")), unquote),
     )
 
 
@@ -41,8 +41,8 @@ def null_if_missing(text: Column) -> Column:
 
 
 def field_texts(fields: Column) -> Column:
-    """An array of fields unquoted, with null for every spelling of a missing value."""
-    return F.transform(F.transform(fields, unquote), null_if_missing)
+    """An array of fields with null for every spelling of a missing value."""
+    return F.transform(fields, null_if_missing)
 
 
 def read_double(text: Column) -> Column:
@@ -58,25 +58,34 @@ def read_digits(text: Column) -> Column:
 def read_whole_number(text: Column) -> Column:
     """A whole number in any decimal notation, such as ``3.0`` or ``1.2E+06``; otherwise null.
 
+    The rare notations are read in a lambda. Spark gives each column of a projection that holds one
+    a small method of its own; a single method for many columns outgrows what the JVM compiles.
+    """
+    plain = F.substring_index(text, ".", 1).try_cast("bigint")
+    rare = F.transform(F.array(text), _decimal_if_whole)[0]
+    return F.when(text.rlike(_PLAINLY_WHOLE), plain).when(text.rlike(_DECIMAL), rare)
+
+
+def read_value(field: Column, data_type: str) -> Column:
+    """A field as ``string``, ``double``, ``bigint`` or ``int``; null if missing or unreadable."""
+    if data_type == "string":
+        return null_if_missing(field)
+    # No spelling of a missing value reads as a number, so numbers need no look at that list.
+    if data_type == "double":
+        return read_double(field)
+    return read_whole_number(field).try_cast(data_type)
+
+
+def _decimal_if_whole(text: Column) -> Column:
+    """A decimal number as ``bigint``; null if it has a fraction or does not fit.
+
     Exponents go through a decimal, as a double would corrupt long ids. That cast drops fractions,
     which shows as a change in the significant digits.
     """
     digits = _significant_digits(text)
     nearest = text.try_cast("decimal(20,0)").try_cast("bigint")
     exact = F.when(_significant_digits(nearest.cast("string")) == digits, nearest)
-    return (
-        F.when(text.rlike(_PLAINLY_WHOLE), F.substring_index(text, ".", 1).try_cast("bigint"))
-        .when(~text.rlike(_DECIMAL), None)
-        .when(digits == "", 0)
-        .when(F.abs(text.try_cast("double")).between(1, 1e19), exact)
-    )
-
-
-def read_numbers(texts: Column, data_type: str) -> Column:
-    """An array of texts as ``double``, ``bigint`` or ``int``, with null for those that are not."""
-    if data_type == "double":
-        return F.transform(texts, read_double)
-    return F.transform(texts, lambda text: read_whole_number(text).try_cast(data_type))
+    return F.when(digits == "", 0).when(F.abs(text.try_cast("double")).between(1, 1e19), exact)
 
 
 def _significant_digits(number: Column) -> Column:

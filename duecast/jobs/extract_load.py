@@ -39,9 +39,7 @@ class ExtractWarehouse:
 
     def load(self, lines: DataFrame, header_names: Mapping[str, str] | None = None) -> None:
         """Load the new files among ``lines``; every row keeps its ``line_id``."""
-        files = self._new_files(lines)
-        new_lines = lookup_join(lines, files, FILE, "left_semi")
-        self._commit(parse_feeds(new_lines, header_names=header_names), files, ParsedFeed.accepted)
+        self._load_with_ids(lines, self._new_files(lines), header_names)
 
     def load_folder(
         self,
@@ -57,10 +55,14 @@ class ExtractWarehouse:
         read to compare their content, so give each large delivery its own folder.
         """
         lines = lines_of_folder(self._spark, input_dir, patterns, all_feeds=False)
+        files = self._new_files(lines)
         if manifest is not None:
-            self.load(materialize(with_manifest_ids(lines, manifest), "lines"), header_names)
+            lines = with_manifest_ids(lines, manifest)
+            if self._stored.register.commits():
+                # Files loaded before are not parsed, so only this read shows their unlisted lines.
+                lookup_join(lines, files, FILE, "left_anti").agg(F.max("line_id")).collect()
+            self._load_with_ids(lines, files, header_names)
             return
-        files = self._new_files(lines)
         ends = running_totals(files, ["feed"], ["file"], ["n_lines"])
         line_id = F.col("running_n_lines") - F.col("n_lines") + F.col("line_no")
         new_lines = lookup_join(lines, materialize(ends, "new-files"), FILE, "inner")
@@ -89,6 +91,12 @@ class ExtractWarehouse:
         )
         return materialize(files.join(self.files(), [*FILE, "fingerprint"], "left_anti"), "files")
 
+    def _load_with_ids(
+        self, lines: DataFrame, files: DataFrame, header_names: Mapping[str, str] | None
+    ) -> None:
+        new_lines = lookup_join(lines, files, FILE, "left_semi")
+        self._commit(parse_feeds(new_lines, header_names=header_names), files, ParsedFeed.accepted)
+
     def _commit(
         self, parsed: list[ParsedFeed], files: DataFrame, rows_of: Callable[[ParsedFeed], DataFrame]
     ) -> None:

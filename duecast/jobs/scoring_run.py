@@ -74,7 +74,7 @@ def run_scoring_from_files(
     """
     lines = lines_of_folder(spark, input_dir, patterns)
     if manifest is not None:
-        lines = materialize(with_manifest_ids(lines, manifest), "lines")
+        lines = with_manifest_ids(lines, manifest)
     parsed = parse_feeds(lines, header_names=header_names)
     rejected = union_all(feed.rejected() for feed in parsed)
     export_table(rejected, output_dir, f"quarantine_{run_date}")

@@ -1,6 +1,7 @@
 """Reading and loading CSV extracts. The broken lines here are made up for the tests."""
 
 import gzip
+import re
 from collections import Counter
 
 import pytest
@@ -10,11 +11,12 @@ from duecast.queries import loading
 from duecast.sources import extracts
 from duecast.sources.column_profiles import profile_folder
 from duecast.sources.extracts import STATUSES, feed_columns, lines_of_folder
+from duecast.sources.files import LISTING_TASKS_SETTING
 from duecast.sources.schemas import FEED_TABLES
 from duecast.sources.spanish_headers import SPANISH_HEADERS
 from duecast.sources.stored import AppendTable
 from tests import plain_csv
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, executed_plan, values
 
 with_and_without_odd_lines = pytest.mark.parametrize("data", ["sf0.01", "messy", "empty"])
 
@@ -159,6 +161,55 @@ def test_payment_lines_are_parsed_as_they_are_read(spark, folders):
     assert all("/headers-" in path or path.endswith("extract_lines.parquet") for path in files)
 
 
+def test_each_field_is_read_once_and_not_in_an_interpreted_loop(spark, folders, settings):
+    settings({"spark.sql.debug.maxToStringFields": 1000})
+    plan = executed_plan(loading.load_payment_files(spark, folders["messy"]))
+    assert not re.findall(r"zip_with\(|slice\(|transform\(places", plan)
+    assert plan.count("regexp_extract_all(") == 1
+    assert plan.count("substring_index(") == list(feed_columns("payments").values()).count("bigint")
+
+
+def test_no_path_is_shuffled_to_join_a_manifest(spark, inbox):
+    (inbox / "scores.csv").write_text("header\nfirst\n")
+    (inbox / "scoring.csv").write_text("header\nsecond\n")
+    lines = lines_of_folder(spark, str(inbox), all_feeds=False)
+    manifest = lines.selectExpr("file", "line_no", "10 - line_no AS line_id")
+    scores = extracts.with_manifest_ids(lines, manifest).where("feed = 'scores'")
+    assert values(scores, "line_id", "line_text") == [(8, "first"), (9, "header")]
+    keys = re.findall(r"Exchange hashpartitioning\((.*?)\)", executed_plan(scores))
+    assert keys and not any("file#" in key for key in keys)
+
+
+def test_a_manifest_gives_the_ids_and_has_to_list_every_line(spark, inbox, tmp_path):
+    (inbox / "scoring.csv").write_text(",".join(feed_columns("scoring")) + "\n1,1,1,1\nx\n2,2,2,2")
+    lines = lines_of_folder(spark, str(inbox), all_feeds=False)
+    manifest = lines.selectExpr("file", "line_no", "10 - line_no AS line_id")
+    warehouse = ExtractWarehouse(spark, str(tmp_path / "warehouse"))
+    for _ in range(2):
+        with pytest.raises(Exception, match=r"The manifest lacks \S*scoring.csv, line 3"):
+            warehouse.load_folder(str(inbox), manifest=manifest.where("line_no != 3"))
+        warehouse.load_folder(str(inbox), manifest=manifest)
+        assert values(warehouse.portfolio().scoring, "seq", "customer_id") == [(6, 2), (8, 1)]
+        assert values(warehouse.quarantine(), "line_id", "line_no") == [(7, 3)]
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, inbox):
+    context = spark.sparkContext
+    n_folders = 40 + 4 * context.defaultParallelism
+    for day in range(n_folders):
+        (inbox / f"scores/{day}").mkdir(parents=True)
+        (inbox / f"scores/{day}/all.csv").write_text("header\n")
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    lines = lines_of_folder(spark, str(inbox), all_feeds=False)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.count() == n_folders
+
+    tracker = context.statusTracker()
+    [listing] = tracker.getJobInfo(min(tracker.getJobIdsForGroup("listing"))).stageIds
+    assert tracker.getStageInfo(listing).numTasks == 4 * context.defaultParallelism
+    assert spark.conf.get(LISTING_TASKS_SETTING, None) is None
+
+
 def test_a_folder_without_a_schema_is_profiled(spark, inbox, caplog):
     (inbox / "bills").mkdir()
     (inbox / "bills/1.csv").write_text('id,due,id\n1,2.5,x\n2,inf\n\n"open\n3,NA,x,surplus\n')
