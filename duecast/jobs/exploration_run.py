@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duecast.concurrency import map_concurrently
+from duecast.operators.joins import union_all
 from duecast.plans import audits, billing, cleaning, coverage, exploration
 from duecast.sources.exports import export_sheet, export_table
 from duecast.sources.portfolio import Portfolio
-from duecast.sources.scratch import small_table
+from duecast.sources.scratch import materialize, small_table
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +40,15 @@ SPREADSHEET_EXPORTS = {
 }
 
 
-def write_report(portfolio: Portfolio, output_dir: str, report: str) -> DataFrame:
-    """Write one of ``REPORTS`` under its name, replacing an earlier one, and read it back."""
+def write_report(
+    portfolio: Portfolio, output_dir: str, report: str, rows: DataFrame | None = None
+) -> DataFrame:
+    """Write one of ``REPORTS`` under its name, replacing an earlier one, and read it back.
+
+    A caller that has planned the report's ``rows`` already may pass them in.
+    """
     export = SPREADSHEET_EXPORTS.get(report, export_table)
-    return export(REPORTS[report](portfolio), output_dir, report)
+    return export(REPORTS[report](portfolio) if rows is None else rows, output_dir, report)
 
 
 def write_review_sheets(portfolio: Portfolio, output_dir: str) -> DataFrame:
@@ -59,11 +65,33 @@ def run_exploration(portfolio: Portfolio, output_dir: str) -> DataFrame:
     """Write every report and return how many rows each one holds. A failed report fails the run."""
     portfolio.check_schemas()
     spark = portfolio.spark
+    planned = _payment_reports(portfolio)
 
-    def write_and_count(report: str) -> int:
-        n_rows = write_report(portfolio, output_dir, report).count()
-        log.info("%s: wrote %d rows", report, n_rows)
-        return n_rows
+    def write(report: str) -> DataFrame:
+        written = write_report(portfolio, output_dir, report, planned.get(report))
+        return written.select(F.lit(report).alias("report"))
 
-    counts = map_concurrently(spark, write_and_count, REPORTS)
+    read_back = union_all(map_concurrently(spark, write, REPORTS))
+    sizes = dict(read_back.groupBy("report").count().collect())
+    counts = [sizes.get(report, 0) for report in REPORTS]
+    for report, n_rows in zip(REPORTS, counts):
+        log.info("%s: wrote %d rows", report, n_rows)
     return small_table(spark, "report string, n_rows bigint", report=list(REPORTS), n_rows=counts)
+
+
+def _payment_reports(portfolio: Portfolio) -> dict[str, DataFrame]:
+    """The ``REPORTS`` that can share two passes over the payments, by far the largest table."""
+    payments = portfolio.payments
+    counted, cadence = map_concurrently(
+        portfolio.spark,
+        partial(materialize, purpose="exploration"),
+        [exploration.counted_payments(payments), billing.payment_cadence(payments)],
+    )
+    return {
+        "null_ranking": exploration.null_ranking(portfolio, counted),
+        "explore_payments": exploration.explore_payments(payments, counted, cadence),
+        "amounts_without_payment_date": audits.amounts_without_date(counted),
+        "payment_status_audit": audits.payment_status_audit(counted),
+        "products_per_segment": exploration.products_per_segment(counted),
+        "payment_cadence": cadence,
+    }

@@ -13,9 +13,16 @@ from duecast.sources.scratch import small_table
 
 # The item of a measure that counts over the whole table.
 ALL = "all"
+# The column in which a counted table says how many alike rows each of its rows stands for.
+COPIES = "_copies"
 NUMERIC_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 
+def row_weight(table: DataFrame) -> Column:
+    """A counted table's ``COPIES``, otherwise 1, also if an extract has a column named copies."""
+    return F.col(COPIES) if COPIES in table.columns else F.lit(1)
+
+
 def totals(table: DataFrame, /, **aggregates: Column) -> DataFrame:
     """One measure per whole-table count, under the item ``all``, also for an empty table."""
     wide = table.agg(*(value.alias(name) for name, value in aggregates.items()))
@@ -33,7 +40,7 @@ def with_zero_totals(counts: DataFrame, *measures: str) -> DataFrame:
 
 def value_counts(table: DataFrame, /, **items: Column) -> DataFrame:
     """For each named expression, the rows per non-null value, all in one scan."""
-    return _count_items(_items(table, items, []))
+    return _count_items(_items(table.withColumn(COPIES, row_weight(table)), items, [COPIES]))
 
 
 def distinct_counts(table: DataFrame, unit: str, /, **items: Column) -> DataFrame:
@@ -49,7 +56,8 @@ def repeated_rows(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def null_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The measure ``nulls``, with one item per column."""
-    wide = table.agg(*((F.count("*") - F.count(name)).alias(name) for name in columns))
+    weight = row_weight(table)
+    wide = table.agg(*(sum_or_zero(F.when(F.isnull(name), weight)).alias(name) for name in columns))
     return wide.unpivot([], list(columns), "item", "n").select(
         F.lit("nulls").alias("measure"), "item", "n"
     )
@@ -91,4 +99,4 @@ def _items(table: DataFrame, items: Mapping[str, Column], kept: list[str]) -> Da
 
 
 def _count_items(items: DataFrame) -> DataFrame:
-    return items.groupBy("measure", "item").agg(F.count("*").alias("n"))
+    return items.groupBy("measure", "item").agg(F.sum(row_weight(items)).alias("n"))

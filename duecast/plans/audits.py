@@ -10,7 +10,7 @@ from duecast.functions.text import plain_spelling
 from duecast.model.categories import category_counts
 from duecast.operators.joins import lookup_join, union_all
 from duecast.operators.ordering import number_rows
-from duecast.operators.profiling import key_conflicts
+from duecast.operators.profiling import key_conflicts, row_weight
 from duecast.operators.records import latest_per_key
 from duecast.plans.cleaning import active_payments, all_present, clean_outcomes
 from duecast.sources.portfolio import Portfolio
@@ -42,25 +42,33 @@ def duplicate_audit(portfolio: Portfolio) -> DataFrame:
     )
 
 
+def lacks_payment_date() -> Column:
+    return ~all_present("first_paid_on", "last_paid_on")
+
+
+def is_paid_exactly() -> Column:
+    return (F.col("total_paid") == F.col("installment")) & (F.col("total_paid") != 0)
+
+
 def amounts_without_date(payments: DataFrame) -> DataFrame:
     """The amounts paid on rows that lack a payment date; all 0 if no date means no payment."""
+    kept = ["total_paid", row_weight(payments).alias("copies")]
     return (
         active_payments(payments)
-        .where(~all_present("first_paid_on", "last_paid_on"))
-        .unpivot("total_paid", ["first_paid_on", "last_paid_on"], "date_column", "paid_on")
+        .where(lacks_payment_date())
+        .unpivot(kept, ["first_paid_on", "last_paid_on"], "date_column", "paid_on")
         .where(F.col("paid_on").isNull())
         .groupBy("date_column", "total_paid")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum("copies").alias("n_rows"))
     )
 
 
 def payment_status_audit(payments: DataFrame) -> DataFrame:
     """What the billing systems report for bills that were paid exactly, most frequent first."""
-    paid_exactly = (F.col("total_paid") == F.col("installment")) & (F.col("total_paid") != 0)
     counts = (
-        payments.where(paid_exactly & F.col("reported_status").isNotNull())
+        payments.where(is_paid_exactly() & F.col("reported_status").isNotNull())
         .groupBy("reported_status")
-        .agg(F.count("*").alias("n_rows"))
+        .agg(F.sum(row_weight(payments)).alias("n_rows"))
     )
     return number_rows(counts, [F.desc("n_rows"), "reported_status"], "place").rows.select(
         *counts.columns,

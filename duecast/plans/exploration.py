@@ -11,7 +11,7 @@ from duecast.operators import profiling
 from duecast.operators.joins import union_all
 from duecast.operators.profiling import ALL
 from duecast.operators.quantiles import summarize
-from duecast.plans import cleaning
+from duecast.plans import audits, cleaning
 from duecast.plans.billing import payment_cadence
 from duecast.sources.portfolio import Portfolio
 from duecast.sources.schemas import content_columns
@@ -21,6 +21,9 @@ QUARTILES = {"q1": 0.25, "q2": 0.5, "q3": 0.75}
 PREVIEW_ROWS = 5
 YEAR_END_LOAD = datetime.date(2023, 12, 31)
 
+# The payment columns whose values ``counted_payments`` keeps apart.
+PAYMENT_CATEGORIES = ["cutoff", "product", "segment", "source_app", "bank_adjustment"]
+
 # The outcome columns that analysts check in a spreadsheet, in their order there.
 REVIEW_COLUMNS = """
     customer_id original_id obligation_id period label label_type division segment product amount
@@ -63,11 +66,46 @@ def explore_outcomes(outcomes: DataFrame) -> DataFrame:
     return profiling.with_zero_totals(union_all(counts), "rows", "customers", "complete_rows")
 
 
-def explore_payments(payments: DataFrame) -> DataFrame:
-    """Size with and without idle rows, cut-offs, category frequencies and cadences."""
+def counted_payments(payments: DataFrame) -> DataFrame:
+    """The payments for reports that only count them: alike rows are one, with their lowest ``seq``.
+
+    Such reports see the ``PAYMENT_CATEGORIES``, which values are missing, whether a bill was idle
+    or paid exactly, the status of an exact payment and the amount of an undated one. Nothing else
+    can be read from the result: other values are blanked, and the amounts are any one row's.
+    """
+    amounts, is_exact = ["installment", "total_paid"], audits.is_paid_exactly()
+    kind_of_amounts = [
+        *map(F.isnull, amounts),
+        cleaning.is_idle_payment(),
+        is_exact,
+        F.when(audits.lacks_payment_date(), F.col("total_paid")),
+    ]
+    others = payments.drop("seq", *PAYMENT_CATEGORIES, *amounts).columns
+    blanked = {name: F.when(F.isnotnull(name), "") for name in others}
+    status = F.when(is_exact, F.col("reported_status")).otherwise(blanked["reported_status"])
+    return (
+        payments.withColumns(blanked | {"reported_status": status})
+        .groupBy(*PAYMENT_CATEGORIES, *others, *kind_of_amounts)
+        .agg(
+            F.min("seq").alias("seq"),
+            F.count("*").alias(profiling.COPIES),
+            *(F.first(name).alias(name) for name in amounts),
+        )
+        .select(*payments.columns, profiling.COPIES)
+    )
+
+
+def explore_payments(
+    payments: DataFrame, counted: DataFrame | None = None, cadence: DataFrame | None = None
+) -> DataFrame:
+    """Size with and without idle rows, cut-offs, category frequencies and cadences.
+
+    A caller that has the ``counted_payments`` or the ``payment_cadence`` may pass them in.
+    """
+    cadence = payment_cadence(payments) if cadence is None else cadence
     if_active = partial(F.when, ~cleaning.is_idle_payment())
     frequencies = profiling.value_counts(
-        payments,
+        payments if counted is None else counted,
         rows=F.lit(ALL),
         cutoff=F.col("cutoff"),
         active_rows=if_active(ALL),
@@ -76,7 +114,7 @@ def explore_payments(payments: DataFrame) -> DataFrame:
         **{name: if_active(F.col(name)) for name in ("segment", "source_app", "bank_adjustment")},
     )
     customers = _customer_counts(payments, segment_customers=if_active(F.col("segment")))
-    cadences = profiling.value_counts(payment_cadence(payments), cadence=F.col("cadence"))
+    cadences = profiling.value_counts(cadence, cadence=F.col("cadence"))
     counts = union_all([frequencies, customers, cadences])
     return profiling.with_zero_totals(counts, "rows", "customers", "active_rows")
 
@@ -89,10 +127,12 @@ def explore_profiles(profiles: DataFrame, load_date: datetime.date = YEAR_END_LO
         & (F.col("ingestion_day") == load_date.day)
     )
     latest = cleaning.latest_profiles(profiles)
+    # The rows without a customer have one newest snapshot among them.
+    has_unknown = F.count_if(F.isnull("customer_id")) > 0
+    n_latest = F.count_distinct("customer_id") + has_unknown.cast("int")
     return union_all(
         [
-            _size(profiles, load_rows=F.count_if(in_load)),
-            profiling.totals(profiles.select("customer_id").distinct(), latest_rows=F.count("*")),
+            _size(profiles, load_rows=F.count_if(in_load), latest_rows=n_latest),
             profiling.value_counts(latest, office_region=F.col("office_region")),
         ]
     )
@@ -157,13 +197,18 @@ def describe_numeric(portfolio: Portfolio) -> DataFrame:
     return columns.join(summary, "column_no", "left").fillna(0, ["n"]).drop("column_no")
 
 
-def null_ranking(portfolio: Portfolio) -> DataFrame:
-    """Each table's columns ranked by missing values, as stored and after cleaning."""
+def null_ranking(portfolio: Portfolio, counted: DataFrame | None = None) -> DataFrame:
+    """Each table's columns ranked by missing values, as stored and after cleaning.
+
+    A caller that has the ``counted_payments`` may pass them in.
+    """
     stages = {(name, "raw"): rows for name, rows in portfolio.tables().items()}
+    payments = portfolio.payments if counted is None else counted
+    stages["loan_payments", "raw"] = payments
     stages["loan_outcomes", "cleaned"] = cleaning.complete_outcomes(portfolio.outcomes)
-    stages["loan_payments", "cleaned"] = cleaning.active_payments(portfolio.payments)
+    stages["loan_payments", "cleaned"] = cleaning.active_payments(payments)
     counts = union_all(
-        profiling.null_counts(rows, content_columns(rows))
+        profiling.null_counts(rows, content_columns(portfolio.table(name)))
         .select(F.lit(name), F.lit(stage), "item", "n")
         .toDF("table_name", "stage", "column_name", "n_missing")
         for (name, stage), rows in stages.items()

@@ -7,13 +7,15 @@ from collections import defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from duecast import Portfolio
 from duecast.jobs import exploration_run
 from duecast.plans import audits, sketches
 from duecast.queries import exploration, payments
 from duecast.queries.sql import statement
 from duecast.sources.portfolio import TABLE_NAMES, read_table
-from tests.support import portfolio, run_sql, table, values
+from tests.support import assert_same_rows, portfolio, run_sql, table, values
 
 
 def test_the_run_writes_every_report_and_a_rerun_replaces_them(spark, folders, tmp_path):
@@ -24,6 +26,44 @@ def test_the_run_writes_every_report_and_a_rerun_replaces_them(spark, folders, t
     assert manifest == {name: len(run_sql(statement(name), folders["messy"])) for name in manifest}
 
 
+def test_the_run_reads_the_payments_at_most_seven_times(spark, folders, tmp_path):
+    stored = Portfolio.from_folder(spark, folders["messy"]).tables()
+    rows, n_read = stored["loan_payments"], spark.sparkContext.accumulator(0)
+
+    def tallied(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    stored["loan_payments"] = rows.mapInArrow(tallied, rows.schema)
+    exploration_run.run_exploration(Portfolio(spark, stored.get), str(tmp_path))
+    assert 0 < n_read.value <= 7 * rows.count()
+
+
+@pytest.mark.parametrize("data", ["messy", "empty"])
+def test_reports_that_share_passes_equal_those_made_alone(spark, folders, data):
+    stored = Portfolio.from_folder(spark, folders[data]).tables()
+    extra = {"copies": F.lit(3), "notes": F.when(F.col("seq") % 2 == 0, F.array("product"))}
+    rows = stored["loan_payments"].withColumns(extra)
+    # With one value per category, rows differ in little but their amounts and missing values.
+    alike = rows.withColumns(
+        dict.fromkeys(["product", "segment", "source_app", "bank_adjustment"], F.lit("a"))
+        | {"cutoff": F.lit(20240131)}
+    )
+    stored["loan_payments"] = rows.union(rows).union(alike)
+    tables = Portfolio(spark, stored.get)
+    for name, shared in exploration_run._payment_reports(tables).items():
+        alone = exploration_run.REPORTS[name](tables)
+        assert shared.dtypes == alone.dtypes
+        assert_same_rows(values(shared), values(alone))
+
+
+def test_an_empty_report_is_listed_with_no_rows(spark, folders):
+    manifest = dict(values(exploration.exploration_run(spark, folders["empty"])))
+    assert len(manifest) == 14 and manifest["explore_payments"] == 3
+    assert manifest["first_scores"] == manifest["payment_cadence"] == 0
+
+
 def test_empty_review_sheets_are_written_with_their_headers(spark, folders, tmp_path):
     exploration.review_sheets_export(spark, folders["empty"], str(tmp_path))
     assert {path.parent.name: path.read_text() for path in tmp_path.glob("*/part-*.csv")} == {
