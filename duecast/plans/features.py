Stop shuffling history that point-in-time features cannot use

Symptom: point_in_time_features shuffled 358 MB for 0.10 GB of input.
Evidence: Every month of payments, scores and profiles went through two shuffles, and each outcome then took its loan's whole payment and score history into the profile join, 82 MB for that step alone.
Fix: Before the first shuffle, drop records from the last outcome month on and treat all months before the first as one; choose the payment and score before joining the profile. Nothing new is broadcast, and a dominant loan is still reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 568 -> 391 s, shuffle 3.65 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.89 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 378 -> 268 MB; at 6 GB of input CPU 2028 -> 1413 s, shuffle 21.81 -> 13.43 GB, spill 0.00 -> 0.00 GB, read 4.98 -> 5.37 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 436 -> 538 MB; with hot keys, at 1 GB of input CPU 578 -> 522 s, shuffle 3.32 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.87 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 281 -> 268 MB.

@@ -141,41 +141,47 @@ def counted_scoring_features(scoring: DataFrame, latest: LatestRecords) -> DataF
 
 
 def point_in_time_features(portfolio: Portfolio) -> DataFrame:
-    """Features per loan and outcome month, from records dated before that month only."""
+    """Features per loan and outcome month, from records dated before that month only.
+
+    Each source is cut down, before it is shuffled, to the months that some outcome can choose.
+    A joined timeline is resolved at once, so no outcome takes a whole history into the next join.
+    """
     portfolio.check_schemas(HISTORY_TABLES)
     outcomes = cleaning.clean_outcomes(portfolio.outcomes).where(all_present(*LOAN, "period"))
     rows = first_per_key(outcomes, [*LOAN, "period"], ["seq"])
     rows = rows.select("seq", *LOAN, "period", "label", *OUTCOME_ATTRIBUTES)
+    periods = outcomes.agg(F.min("period"), F.max("period")).first()
 
     payments = _monthly_timeline(
         cleaning.active_payments(portfolio.payments).withColumn("month", month_of(F.col("cutoff"))),
+        periods,
         keys=LOAN,
-        day=["cutoff"],
+        dates=["cutoff"],
         columns=["paid_pct", "bank_adjustment"],
         source="payment",
     )
     scores = _monthly_timeline(
         portfolio.scores.withColumn("month", F.col("score_cutoff")),
+        periods,
         keys=LOAN,
-        day=[],
+        dates=["score_cutoff"],
         columns=PROBABILITIES,
         source="score",
     )
+    loads = portfolio.profiles.withColumn("month", pack_date("ingestion_year", "ingestion_month"))
     profiles = _monthly_timeline(
-        portfolio.profiles.withColumn("month", pack_date("ingestion_year", "ingestion_month")),
+        loads.withColumn("load_month", F.col("month")),
+        periods,
         keys=["customer_id"],
-        day=["ingestion_day"],
+        dates=["load_month", "ingestion_day"],
         columns=["age", *PROFILE_FEATURES],
         source="profile",
     )
-    rows = rows.join(payments, LOAN, "left").join(scores, LOAN, "left")
-    rows = lookup_join(rows, profiles, ["customer_id"])
-
-    sources = ("payment", "score", "profile")
-    known = {source: latest_before(source, "month", F.col("period")) for source in sources}
-    flat = rows.withColumns(known).select("*", *(f"{source}.*" for source in sources))
-    chosen_rows = [f"{source}_seq" for source in sources]
-    return flat.select("seq", *LOAN, "period", "label", *chosen_rows, *feature_columns())
+    rows = _as_of_period(rows.join(payments, LOAN, "left"), "payment")
+    rows = _as_of_period(rows.join(scores, LOAN, "left"), "score")
+    rows = _as_of_period(lookup_join(rows, profiles, ["customer_id"]), "profile")
+    chosen_rows = ["payment_seq", "score_seq", "profile_seq"]
+    return rows.select("seq", *LOAN, "period", "label", *chosen_rows, *feature_columns())
 
 
 def _with_loan_records(loans: DataFrame, latest: LatestRecords) -> DataFrame:
@@ -188,9 +194,27 @@ def _with_loan_records(loans: DataFrame, latest: LatestRecords) -> DataFrame:
 
 
 def _monthly_timeline(
-    records: DataFrame, keys: list[str], day: list[str], columns: list[str], source: str
+    records: DataFrame,
+    periods: tuple[int | None, int | None],
+    keys: list[str],
+    dates: list[str],
+    columns: list[str],
+    source: str,
 ) -> DataFrame:
-    """Per key, the newest record of each month, in an array column named ``source``."""
-    versions = latest_per_key(records.where(all_present(*keys, "month")), [*keys, "month"], day)
+    """Per key, the record with the newest ``dates`` of each month, in an array named ``source``.
+
+    It serves only the months from the first to the last of ``periods``. Records of the last month
+    or later precede none of them, and all months before the first count as one.
+    """
+    first, last = (F.lit(period).cast("bigint") for period in periods)
+    earlier = records.where(all_present(*keys) & (F.col("month") < last))
+    earlier = earlier.withColumn("month", F.greatest("month", F.try_subtract(first, F.lit(1))))
+    versions = latest_per_key(earlier, [*keys, "month"], dates)
     versions = versions.withColumnRenamed("seq", f"{source}_seq")
     return timeline(versions, keys, "month", [f"{source}_seq", *columns], source)
+
+
+def _as_of_period(rows: DataFrame, source: str) -> DataFrame:
+    """Replace the timeline ``source`` by the columns of its newest record before ``period``."""
+    known = rows.withColumn(source, latest_before(source, "month", F.col("period")))
+    return known.select("*", f"{source}.*").drop(source, "month")

@@ -160,3 +160,28 @@ def test_integers_stored_as_floats_are_conformed_and_extra_columns_kept(spark):
     columns = ["seq", "customer_id", "original_id", "obligation_id", "period", "note"]
     stored = spark.createDataFrame([(1, 2.0, NAN, 3, "202401", "x")], columns)
     assert values(conform(stored, "scoring_loans")) == [(1, 2, None, 3, 202401, "x")]
+
+
+@pytest.mark.parametrize("stray", [None, 190001, 999912, -(2**63), 2**63 - 1])
+def test_an_outcome_finds_its_earlier_records_whatever_other_periods_exist(spark, stray):
+    outcomes = [{"period": period} for period in (202401, 202403, 202403, None)]
+    outcomes += [{"customer_id": None, "period": 202401}, {"customer_id": 2, "period": 202401}]
+    outcomes += [{"customer_id": 3, "period": stray}]
+    cutoffs = [20230131, 20230605, 20230605, None, 20240229, 20240301]
+    loads = [(2022, 12, 31), (2023, 2, None), (2023, 2, 1), (2024, 2, None), (2024, None, 1)]
+    date_columns = ["ingestion_year", "ingestion_month", "ingestion_day"]
+    tables = portfolio(
+        spark,
+        loan_outcomes=outcomes,
+        loan_payments=[{"cutoff": cutoff} for cutoff in cutoffs]
+        + [{"customer_id": None, "cutoff": 20231231}],
+        loan_scores=[{"score_cutoff": month} for month in (202201, 202305, 202401, 202403, None)],
+        customer_profiles=[dict(zip(date_columns, load)) for load in loads],
+    )
+    rows = features.point_in_time_features(tables).where("customer_id IS DISTINCT FROM 3")
+    assert values(rows, "seq", "payment_seq", "score_seq", "profile_seq") == [
+        (0, 1, 1, 2),
+        (1, 4, 2, 3),
+        (5, None, None, None),
+    ]
+    assert set(values(rows, "payment_status", "age_band")) == {("PAGO_MAS", "ADULTO_JOVEN")}

@@ -12,7 +12,7 @@ from duecast.plans import billing, features, repayment
 from duecast.queries import catalog
 from duecast.sources.schemas import LOAN
 from duecast.sources.scratch import materialize
-from tests.support import executed_plan
+from tests.support import executed_plan, portfolio, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -97,6 +97,35 @@ def test_the_latest_row_is_chosen_before_the_shuffle_too(spark, folders):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .* Partial", plan)
 
 
+def test_an_outcome_takes_no_history_into_the_profile_join(spark, monkeypatch):
+    shuffled, join = {}, features.lookup_join
+
+    def recorded(rows, lookup, keys):
+        shuffled.update(rows.dtypes)
+        return join(rows, lookup, keys)
+
+    monkeypatch.setattr(features, "lookup_join", recorded)
+    features.point_in_time_features(portfolio(spark))
+    assert shuffled and not [name for name, kind in shuffled.items() if kind.startswith("array")]
+
+
+def test_a_timeline_holds_only_the_records_that_an_outcome_can_choose(spark, monkeypatch):
+    versions, build = {}, features.timeline
+
+    def recorded(rows, keys, month, columns, name):
+        versions[name] = rows
+        return build(rows, keys, month, columns, name)
+
+    monkeypatch.setattr(features, "timeline", recorded)
+    tables = portfolio(
+        spark,
+        loan_outcomes=[{"period": 202309}, {"period": 202310}],
+        loan_payments=[{"cutoff": 20230015 + 100 * month} for month in range(1, 13)],
+    )
+    features.point_in_time_features(tables)
+    assert values(versions["payment"], "cutoff") == [(20230815,), (20230915,)]
+
+
 def test_a_dominant_customer_is_spread_over_tasks(skewed):
     tables = skewed("customer_id")
     latest = features.LatestRecords.of(tables)
