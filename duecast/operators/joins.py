Keep narrowing the history when the list of loans to score is long

Symptom: For ten times the rows (0.10 to 1.32 GB), predictions_export shuffled 39 times as much and took 17 times the CPU.
Evidence: Above 500,000 listed loans the list is too long to broadcast and the history was not filtered at all, so 18.8 M payment groups and 10.1 M scores were shuffled to score 707,000 loans.
Fix: A longer list now filters the history at the scan through Spark's own Bloom filters, at most 8 MB each. The exact joins that follow drop the few extra rows that pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 442 -> 384 s, shuffle 1.46 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.90 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 194 -> 182 MB; at 6 GB of input CPU 1747 -> 941 s, shuffle 9.70 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 5.34 -> 5.43 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 268 -> 197 MB; with hot keys, at 1 GB of input CPU 536 -> 395 s, shuffle 1.67 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.88 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 191 -> 177 MB.

@@ -1,11 +1,13 @@
 """Joins and unions."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duecast.operators.bloom import might_be_among
+
 MAX_PREFILTER_KEYS = 500_000
 
 
@@ -33,14 +35,18 @@ def lookup_join(
     )
 
 
-def prefilter(tables: Iterable[DataFrame], wanted: DataFrame) -> list[DataFrame]:
+def prefilter(
+    tables: Iterable[DataFrame], wanted: DataFrame, approximate: bool = False
+) -> list[DataFrame]:
     """Drop, at the scan, the rows that match no row of ``wanted`` in the columns they share.
 
     This only saves work for a join that follows. It broadcasts ``wanted``, so if that has more
-    than ``MAX_PREFILTER_KEYS`` rows the tables are returned whole.
+    than ``MAX_PREFILTER_KEYS`` rows the tables are returned whole, unless ``approximate`` lets a
+    Bloom filter of bounded size take over. That keeps every matching row and some of the others.
     """
-    if wanted.count() > MAX_PREFILTER_KEYS:
-        return list(tables)
+    n_keys = wanted.count()
+    if n_keys > MAX_PREFILTER_KEYS:
+        return _prefilter_approximately(tables, wanted, n_keys) if approximate else list(tables)
     keys = F.broadcast(wanted)
     return [
         rows.join(keys, [name for name in wanted.columns if name in rows.columns], "left_semi")
@@ -50,3 +56,17 @@ def prefilter(tables: Iterable[DataFrame], wanted: DataFrame) -> list[DataFrame]
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda union, part: union.unionByName(part), parts)
+
+
+def _prefilter_approximately(
+    tables: Iterable[DataFrame], wanted: DataFrame, n_keys: int
+) -> list[DataFrame]:
+    @cache
+    def might_match(*names: str) -> Column:
+        return might_be_among(wanted.select(*names), n_keys)
+
+    # Equal values of different types hash differently, so such columns are not compared.
+    return [
+        rows.where(might_match(*(key for key, kind in wanted.dtypes if (key, kind) in rows.dtypes)))
+        for rows in tables
+    ]

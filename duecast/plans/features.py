@@ -55,7 +55,7 @@ class LatestRecords(NamedTuple):
         """The records of all loans, or at least of the loans in ``needed_for``."""
         history = portfolio.tables(HISTORY_TABLES).values()
         if needed_for is not None:
-            history = prefilter(history, needed_for.select(LOAN))
+            history = prefilter(history, needed_for.select(LOAN), approximate=True)
         outcomes, payments, scores, profiles = history
         return cls(
             outcomes=cleaning.latest_outcomes(outcomes).drop("seq"),

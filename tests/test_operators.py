@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from duecast.operators import joins
+from duecast.operators import bloom, joins
 from duecast.operators.graphs import connected_components, follow_parents
 from duecast.operators.joins import lookup_join, prefilter
 from duecast.operators.ordering import number_rows, running_max, running_totals
@@ -155,6 +155,35 @@ def test_a_prefilter_applies_only_while_its_keys_are_few(spark, monkeypatch, lim
     assert values(narrowed) == kept
 
 
+def test_an_approximate_prefilter_keeps_every_match_and_few_other_rows(spark):
+    rows = spark.range(20_000).withColumn("other", F.nullif(F.col("id") % 7, F.lit(0)))
+    wanted = rows.where("id % 10 = 0")
+    odd = spark.createDataFrame([(None, 1), (None, None)], "id long, other long")
+    listed = wanted.union(wanted.limit(100)).union(odd)
+    for narrowed in prefilter([rows, rows.select("id")], listed, approximate=True):
+        assert values(narrowed.where("id % 10 = 0"), "id") == values(wanted, "id")
+        assert narrowed.count() < 3000
+
+
+def test_an_approximate_prefilter_loses_no_key_of_another_type(spark):
+    wanted = spark.range(50).select(F.col("id").cast("int"))
+    (narrowed,) = prefilter([spark.range(50)], wanted, approximate=True)
+    assert narrowed.count() == 50
+
+
+def test_an_approximate_prefilter_without_keys_keeps_nothing(spark):
+    (narrowed,) = prefilter([spark.range(50)], spark.range(0), approximate=True)
+    assert narrowed.isEmpty()
+
+
+@pytest.mark.parametrize(("max_bits", "is_built"), [(4096, True), (1024, False)])
+def test_a_bloom_filter_at_its_largest_size_loses_no_match(spark, settings, max_bits, is_built):
+    settings({bloom.MAX_BITS_SETTING: max_bits})
+    (narrowed,) = prefilter([spark.range(5000)], spark.range(1000), approximate=True)
+    assert narrowed.where("id < 1000").count() == 1000
+    assert (narrowed.count() < 5000) == is_built
+
+
 def test_a_lookup_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError, match="same types"):
         lookup_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), ["id"])

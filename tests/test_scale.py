@@ -126,6 +126,13 @@ def test_a_timeline_holds_only_the_records_that_an_outcome_can_choose(spark, mon
     assert values(versions["payment"], "cutoff") == [(20230815,), (20230915,)]
 
 
+def test_a_list_too_long_to_broadcast_still_narrows_the_history(spark, folders):
+    tables = Portfolio.from_folder(spark, folders["sf0.01"])
+    needed = features.LatestRecords.of(tables, needed_for=tables.scoring)
+    for narrowed, whole in zip(needed, features.LatestRecords.of(tables)):
+        assert 0 < narrowed.count() < whole.count() / 2
+
+
 def test_a_dominant_customer_is_spread_over_tasks(skewed):
     tables = skewed("customer_id")
     latest = features.LatestRecords.of(tables)
